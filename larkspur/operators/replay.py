@@ -59,10 +59,15 @@ def replay_loads(
     *,
     guarded: bool = True,
     cluster: Column | None = None,
+    update_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stored rows after applying every load of ``feed`` in ascending ``load`` order to an
     empty table keyed on ``keys``.
 
+    ``update_columns`` (default: every non-key column) are the columns an update sets;
+    the others keep the value of the first load.  To apply loads onto a stored table,
+    give its rows a load number below the first batch.
+
     ``columns`` are the table's columns in order.  ``cluster`` optionally names a
     coarser expression of the key to shuffle on (for example the trimmed id that the
     staging step groups by); it is kept in the output as ``_cluster`` so that a
@@ -71,6 +76,7 @@ def replay_loads(
     rest = [c for c in columns if c not in keys]
     tie = [c for c in rest if c != version]
     keep = [*columns, *([CLUSTER] if cluster is not None else [])]
+    updated = set(rest if update_columns is None else update_columns)
 
     null_keyed = feed.filter(_any_null(keys))
     if cluster is not None:
@@ -97,7 +103,10 @@ def replay_loads(
     if guarded and version:
         take = take & F.col(version).isNotNull() & (F.col("_best._v") >= F.col(version))
     out = x.select(
-        *[F.col(c) if c in keys else F.when(take, F.col(f"_best.{c}")).otherwise(F.col(c)).alias(c) for c in columns],
+        *[
+            F.when(take, F.col(f"_best.{c}")).otherwise(F.col(c)).alias(c) if c in updated else F.col(c)
+            for c in columns
+        ],
         *([F.col(CLUSTER)] if cluster is not None else []),
     )
     return out.unionByName(null_keyed)

@@ -141,16 +141,22 @@ def metrics_daily(fact: DataFrame, weather: DataFrame) -> DataFrame:
     return totals.join(w, ["city", "date"], "left").select(*METRICS_COLUMNS)
 
 
-def anomalies_daily(metrics: DataFrame, rows: int = 30, threshold: float = 3.0) -> DataFrame:
-    """Each city-day's total scored against the city's previous ``rows`` rows.
+def scored_metrics(metrics: DataFrame, rows: int = 30, threshold: float = 3.0,
+                   by: Sequence[str] = ("city",)) -> DataFrame:
+    """Metric rows plus ma30, sd30, zscore and is_anomaly, scoring each city-day's total
+    against the city's previous ``rows`` rows (rows, not days; NULL dates last).
 
-    The frame counts rows, not days.  The window runs after aggregation, on one row per
-    city-day, so its per-city partitions stay small however many bookings there are.
+    The window runs after aggregation, on one row per city-day, so its per-city
+    partitions stay small however many bookings there are.
     """
-    scored = trailing_zscores(
-        metrics, "bookings_total", ["city"], "date", rows, threshold, mean_name="ma30", sd_name="sd30"
+    return trailing_zscores(
+        metrics, "bookings_total", list(by), "date", rows, threshold, mean_name="ma30", sd_name="sd30"
     )
-    return scored.select(*ANOMALY_COLUMNS)
+
+
+def anomalies_daily(metrics: DataFrame, rows: int = 30, threshold: float = 3.0) -> DataFrame:
+    """The anomalies mart: each city-day's score and flag."""
+    return scored_metrics(metrics, rows, threshold).select(*ANOMALY_COLUMNS)
 
 
 # ---------------------------------------------------------------- dashboard aggregates
