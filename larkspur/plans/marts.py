@@ -76,7 +76,7 @@ def dim_worker_current(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fact
 
 
-def fact_bookings(stg: DataFrame) -> DataFrame:
+def fact_bookings(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged bookings plus two durations, two status flags and the request date.
 
     Minutes count minute boundaries crossed; minutes_to_complete runs from assignment to
@@ -91,6 +91,7 @@ def fact_bookings(stg: DataFrame) -> DataFrame:
         F.when(F.col("status") == "completed", 1).otherwise(0).alias("is_completed"),
         F.when(F.col("status") == "canceled", 1).otherwise(0).alias("is_canceled"),
         F.to_date("requested_at").alias("requested_date"),
+        *keep,
     )
 
 

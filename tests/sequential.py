@@ -72,3 +72,41 @@ def snapshots(rows: list[dict], key: str, columns: Sequence[str], version: str =
                 current["valid_to"] = s[version]
                 versions.append(dict(s, valid_from=s[version], valid_to=None))
     return [v for vs in history.values() for v in vs]
+
+
+def staged(stored: list[dict], columns: Sequence[str], key: str = "booking_id", version: str = "updated_at") -> list[dict]:
+    """Staging rules: trim ids (spaces only), lower-case status, newest row per trimmed id."""
+    cleaned = []
+    for r in stored:
+        r = dict(r)
+        for c in ("booking_id", "customer_id", "worker_id"):
+            if r.get(c) is not None:
+                r[c] = r[c].strip(" ")
+        if r.get("status") is not None:
+            r["status"] = r["status"].lower()
+        cleaned.append(r)
+    rest = [c for c in columns if c not in (key, version)]
+    groups: dict = {}
+    for r in cleaned:
+        groups.setdefault(r[key], []).append(r)
+    return [_order(g, version, rest)[0] for g in groups.values()]
+
+
+def daily_counts(stg: list[dict]) -> dict:
+    out: dict = {}
+    for r in stg:
+        g = (r["requested_at"].date(), r["city"])
+        t = out.setdefault(g, [0, 0, 0])
+        t[0] += 1
+        t[1] += r["status"] == "completed"
+        t[2] += r["status"] == "canceled"
+    return out
+
+
+def counts_after_each_load(rows: list[dict], columns: Sequence[str], load: str = "load_no") -> dict:
+    stored: list[dict] = []
+    out = {}
+    for n in sorted({r[load] for r in rows}):
+        stored = apply_load(stored, [r for r in rows if r[load] == n], "booking_id", columns)
+        out[n] = daily_counts(staged(stored, columns))
+    return out
