@@ -15,7 +15,8 @@ VALID_TO = "valid_to"
 
 
 def history_from_sources(
-    sources: DataFrame, columns: Sequence[str], keys: Sequence[str], version: str, load: str
+    sources: DataFrame, columns: Sequence[str], keys: Sequence[str], version: str, load: str,
+    *, opened_at: str | None = None,
 ) -> DataFrame:
     """History rows from the source seen after each load (see ``source_after_each_load``).
 
@@ -34,6 +35,7 @@ def history_from_sources(
         *columns,
         F.col(version).alias(VALID_FROM),
         F.lead(version).over(w2).alias(VALID_TO),
+        *([F.col(load).alias(opened_at), F.lead(load).over(w2).alias(f"{opened_at}_next")] if opened_at else []),
     )
 
 
@@ -43,11 +45,17 @@ def history_from_loads(
     keys: Sequence[str],
     version: str = "updated_at",
     load: str = "load_no",
+    *,
+    opened_at: str | None = None,
 ) -> DataFrame:
     """History after snapshotting the replayed table once after every load, computed in
-    one keyed pass.  Rows with a NULL key cannot be tracked and are left out."""
+    one keyed pass.  Rows with a NULL key cannot be tracked and are left out.
+
+    With ``opened_at`` each version also carries the load after which it opened and,
+    as ``<opened_at>_next``, the load that opened the next version.
+    """
     sources = source_after_each_load(feed, columns, keys, version, load)
-    return history_from_sources(sources, columns, keys, version, load)
+    return history_from_sources(sources, columns, keys, version, load, opened_at=opened_at)
 
 
 def snapshot_step(

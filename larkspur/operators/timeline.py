@@ -155,3 +155,57 @@ def expand_loads(intervals: DataFrame, loads: Sequence[int], name: str = "load_n
     lits = F.array(*[F.lit(int(n)) for n in sorted(set(loads))])
     covered = F.filter(lits, lambda L: (L >= F.col(FROM)) & (F.col(TO).isNull() | (L < F.col(TO))))
     return intervals.withColumn(name, F.explode(covered)).drop(FROM, TO)
+
+
+def _events(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+    """+weight at ``_from`` and -weight at ``_to`` for every interval row."""
+    w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    plus = F.struct(F.col(FROM).alias("_k"), w.alias("_d"))
+    minus = F.struct(F.col(TO).alias("_k"), (-w).alias("_d"))
+    return rows.select(F.explode(F.filter(F.array(plus, minus), lambda e: e["_k"].isNotNull())).alias("_e")).select(
+        "_e.*"
+    )
+
+
+def count_by_load(events: DataFrame, loads: Sequence[int], name: str = "load_no") -> DataFrame:
+    """Running sum of (``_k``, ``_d``) deltas at every load in ``loads``.
+
+    The deltas are summed per load first, so the final running sum runs over one row
+    per load.
+    """
+    spark = events.sparkSession
+    per = events.groupBy("_k").agg(F.sum("_d").alias("_d"))
+    cal = spark.createDataFrame([(int(n),) for n in sorted(set(loads))], f"{name} int")
+    j = cal.join(per, cal[name] == per["_k"], "left").select(name, F.coalesce("_d", F.lit(0)).alias("_d"))
+    w = Window.orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
+    return j.select(name, F.sum("_d").over(w).cast("bigint").alias("failures"))
+
+
+def not_null_events(rows: DataFrame, column: str) -> DataFrame:
+    """Interval rows whose ``column`` is NULL, as deltas per load."""
+    return _events(rows.filter(F.col(column).isNull()))
+
+
+def unique_events(rows: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values held by more than one row, as deltas per load."""
+    counts = delta_totals(rows.filter(F.col(column).isNotNull()), [column], {"_n": F.lit(1)})
+    return _events(counts.filter(F.col("_n") > 1))
+
+
+def relationship_events(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL value has no parent row yet, as deltas per load.
+
+    Parent rows are never deleted, so a value is present from the first load holding
+    it on.  Child rows are first reduced to counts per (value, interval), so a value
+    behind many rows reaches the join as a handful of rows.
+    """
+    first = parent.filter(F.col(field).isNotNull()).groupBy(F.col(field).alias("_v")).agg(F.min(FROM).alias("_seen"))
+    c = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"), FROM, TO).agg(
+        F.count(F.lit(1)).alias("_w")
+    )
+    j = c.join(first, "_v", "left")
+    end = F.when(
+        F.col("_seen").isNull(), F.col(TO)
+    ).when(F.col(TO).isNull(), F.col("_seen")).otherwise(F.least(F.col(TO), F.col("_seen")))
+    orphan = j.withColumn(TO, end).filter(F.col(TO).isNull() | (F.col(TO) > F.col(FROM)))
+    return _events(orphan, F.col("_w"))

@@ -15,16 +15,18 @@ from larkspur.schemas import BOOKING_COLUMNS, CSV_TABLES, DECLARED_CHECKS, RAW_B
 from larkspur.sources.feeds import LANDED, LOAD, read_feed
 
 
-def model_tables(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
-    """Every table the declared checks read, computed from the landed feeds."""
-    fact = marts.fact_from_feeds(spark, landing)
-    history = marts.dim_worker_history(marts.worker_snapshot(spark, landing))
+def model_tables(spark: SparkSession, landing: str, up_to_load: int | None = None) -> dict[str, DataFrame]:
+    """Every table the declared checks read, computed from the landed feeds (after
+    load ``up_to_load``, or after all loads)."""
+    k = up_to_load
+    fact = marts.fact_from_feeds(spark, landing, up_to_load=k)
+    history = marts.dim_worker_history(marts.worker_snapshot(spark, landing, up_to_load=k))
     return {
-        "raw.customers": raw_table(spark, landing, CSV_TABLES[0]),
-        "raw.workers": raw_table(spark, landing, CSV_TABLES[1]),
-        "raw.bookings": raw_table(spark, landing, CSV_TABLES[2]),
-        "dim_customer": marts.dim_customer(staged_customers(spark, landing)),
-        "dim_worker": marts.dim_worker(staged_workers(spark, landing)),
+        "raw.customers": raw_table(spark, landing, CSV_TABLES[0], up_to_load=k),
+        "raw.workers": raw_table(spark, landing, CSV_TABLES[1], up_to_load=k),
+        "raw.bookings": raw_table(spark, landing, CSV_TABLES[2], up_to_load=k),
+        "dim_customer": marts.dim_customer(staged_customers(spark, landing, up_to_load=k)),
+        "dim_worker": marts.dim_worker(staged_workers(spark, landing, up_to_load=k)),
         "fact_bookings": fact,
         "metrics_daily": marts.metrics_daily(fact, raw_weather(spark, landing)),
         "dim_worker_history": history,

@@ -142,3 +142,72 @@ def build_weekly_anomaly_digests(spark: SparkSession, landing: str) -> DataFrame
     totals = daily_totals_timeline(spark, landing)
     weather = weather_timeline(read_feed(spark, landing, "weather_payloads"), calendar)
     return weekly_anomaly_digests(totals, weather, calendar)
+
+
+# ---------------------------------------------------------------- data checks after every load
+
+
+def _stg_timeline(raw_tl: DataFrame, key: str, columns, prepare) -> DataFrame:
+    return latest_timeline(raw_tl, trim_spaces(key), "updated_at", columns, prepare=prepare)
+
+
+def weekly_check_report(spark: SparkSession, landing: str) -> DataFrame:
+    """The 22 declared checks on the tables as they stood after every weekly load.
+
+    Each table is an interval timeline; each check becomes +/- deltas at interval ends
+    summed per load, so the report costs one pass over the rows however many loads.
+    """
+    from larkspur.operators.history import history_from_loads
+    from larkspur.operators.timeline import count_by_load, not_null_events, relationship_events, unique_events
+    from larkspur.schemas import CSV_TABLES, CUSTOMER_COLUMNS, DECLARED_CHECKS, WORKER_COLUMNS
+
+    loads = [n for n, _ in calendar_of(spark, landing)]
+    raw = {t.name: replay_timeline(feed_rows(spark, landing, t), t.columns, t.keys) for t in CSV_TABLES}
+
+    def trim_key(key):
+        return lambda df: df.withColumn(key, F.col("_g"))
+
+    dim_c = _stg_timeline(raw["raw.customers"], "customer_id", CUSTOMER_COLUMNS,
+                          lambda df: trim_key("customer_id")(df).withColumn("email", F.lower("email")))
+    dim_w = _stg_timeline(raw["raw.workers"], "worker_id", WORKER_COLUMNS, trim_key("worker_id"))
+    stg_b = staged_bookings_timeline(feed_rows(spark, landing, RAW_BOOKINGS))
+    fact = marts.fact_bookings(stg_b, keep=(FROM, TO))
+    totals = totals_timeline(fact).filter(F.col("bookings_total") > 0)
+    history = history_from_loads(feed_rows(spark, landing, CSV_TABLES[1]), WORKER_COLUMNS, ["worker_id"],
+                                 opened_at=FROM)
+    hist_rows = history.withColumn(TO, F.lit(None).cast("int"))
+    current = history.withColumn(TO, F.col(f"{FROM}_next"))
+    tables = {
+        **raw,
+        "dim_customer": dim_c,
+        "dim_worker": dim_w,
+        "fact_bookings": fact,
+        "metrics_daily": totals,
+        "dim_worker_history": hist_rows,
+        "dim_worker_current": current,
+    }
+    # Each timeline feeds several checks: materialise it once in the checkpoint folder.
+    tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    parts = []
+    for c in DECLARED_CHECKS:
+        rows = tables[c.table]
+        if c.kind == "not_null":
+            ev = not_null_events(rows, c.column)
+        elif c.kind == "unique":
+            ev = unique_events(rows, c.column)
+        else:
+            ev = relationship_events(rows, c.column, tables[c.parent], c.parent_column)
+        parts.append(count_by_load(ev, loads).select(
+            LOAD, F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
+            F.lit(c.kind).alias("check_kind"), "failures"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
+    """One check report per weekly load, kept in ``ops.weekly_check_reports``."""
+    from larkspur.sources.tables import Warehouse
+
+    return Warehouse(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")

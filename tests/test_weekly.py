@@ -51,3 +51,15 @@ def test_last_digest_matches_the_final_marts(spark, small_dir):
     want = anomaly_digest(marts.anomalies_daily(metrics), landed.date(), 7).first().digest
     got = digests.filter(F.col("load_no") == last_load).first().digest
     assert got == want
+
+
+def test_check_report_after_each_load_matches_a_rebuild(spark, small_dir):
+    from larkspur.plans.quality import data_check_report, model_tables
+
+    report = weekly.weekly_check_report(spark, small_dir).collect()
+    loads = sorted({r.load_no for r in report})
+    for k in (loads[0], loads[len(loads) // 2], loads[-1]):
+        got = {(r.table_name, r.column_name, r.check_kind): r.failures for r in report if r.load_no == k}
+        want = {(r.table_name, r.column_name, r.check_kind): r.failures
+                for r in data_check_report(model_tables(spark, small_dir, up_to_load=k)).collect()}
+        assert got == want, k
