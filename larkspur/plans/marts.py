@@ -135,11 +135,14 @@ def metrics_daily(fact: DataFrame, weather: DataFrame) -> DataFrame:
     Aggregation runs before the join, so the join sees one row per city-day.  A NULL
     city or date matches nothing; a repeated weather day repeats the row.
     """
-    totals = booking_totals(fact).withColumn(
-        "fill_rate_pct", percent("bookings_completed", "bookings_total")
-    )
+    return metrics_daily_from_totals(booking_totals(fact), weather)
+
+
+def metrics_daily_from_totals(totals: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily totals with the fill rate, left-joined to that day's weather."""
+    t = totals.withColumn("fill_rate_pct", percent("bookings_completed", "bookings_total"))
     w = weather.select("city", "date", "temp_max", "temp_min", "precipitation", "windspeed_max")
-    return totals.join(w, ["city", "date"], "left").select(*METRICS_COLUMNS)
+    return t.join(w, ["city", "date"], "left").select(*METRICS_COLUMNS)
 
 
 def scored_metrics(metrics: DataFrame, rows: int = 30, threshold: float = 3.0,

@@ -17,12 +17,21 @@ from larkspur.schemas import NAMESPACES, RAW_TABLES, WATERMARKS_DDL
 from larkspur.session import new_run_folder
 
 
+def _plain(path: str) -> str:
+    """A folder path without its ``file:`` scheme, for comparing locations."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            return path[len(prefix):]
+    return path
+
+
 class Warehouse:
     """Namespaces ``raw``, ``staging``, ``marts`` and ``ops`` rooted in one folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_run_folder(spark, "warehouse")).rstrip("/")
+        self._owned: set[str] = set()
 
     def location(self, name: str) -> str:
         db, table = self._split(name)
@@ -44,7 +53,21 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """Whether ``name`` is a table of this warehouse.
+
+        Catalog names are shared by the whole session; an entry left by another
+        warehouse (another root folder) does not count, so each warehouse starts from
+        its own tables.
+        """
+        q = self.qualified(name)
+        if q in self._owned:
+            return True
+        if not self.spark.catalog.tableExists(q):
+            return False
+        if _plain(self.current_folder(name)).startswith(_plain(self.root) + "/"):
+            self._owned.add(q)
+            return True
+        return False
 
     def ensure_table(self, name: str, ddl: str) -> None:
         """Create an empty table with a fixed schema if absent; existing data is kept."""
@@ -88,11 +111,12 @@ class Warehouse:
     def point(self, name: str, folder: str) -> None:
         """Make catalog entry ``name`` read the Parquet rows in ``folder``."""
         q = self.qualified(name)
-        if self.exists(name):
+        if self.spark.catalog.tableExists(q):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
             self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{folder}'")
+        self._owned.add(q)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
