@@ -92,3 +92,23 @@ def build_anomaly_alert(spark: SparkSession, landing: str) -> DataFrame:
     metrics = wh.replace(marts.metrics_from_feeds(spark, landing), "marts.metrics_daily")
     stored = wh.replace(marts.anomalies_daily(metrics), "marts.anomalies_daily")
     return anomaly_digest(stored, ALERT_AS_OF, ALERT_LOOKBACK_DAYS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from larkspur.plans.marts import ANOMALIES_DAILY_SQL
+
+RECENT_ANOMALIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY date DESC, abs(zscore) DESC, city ASC NULLS LAST) AS INTEGER) AS position,
+  date, city, bookings_total, zscore
+FROM ({ANOMALIES_DAILY_SQL})
+WHERE is_anomaly AND date >= DATE '{ALERT_AS_OF:%Y-%m-%d}' - INTERVAL {ALERT_LOOKBACK_DAYS} DAY"""
+
+ANOMALY_ALERT_SQL = f"""
+SELECT CASE WHEN count(*) = 0 THEN 'No anomalies in the last {ALERT_LOOKBACK_DAYS} day(s).'
+  ELSE '{HEADER}' || chr(10) || string_agg(
+    '- ' || strftime(date, '%Y-%m-%d') || ' | ' || coalesce(city, 'None') || ' | bookings=' || bookings_total
+    || ' | z=' || CAST(CAST(zscore AS DECIMAL(12,2)) AS VARCHAR),
+    chr(10) ORDER BY date DESC, abs(zscore) DESC, city ASC NULLS LAST) END AS digest
+FROM ({ANOMALIES_DAILY_SQL})
+WHERE is_anomaly AND date >= DATE '{ALERT_AS_OF:%Y-%m-%d}' - INTERVAL {ALERT_LOOKBACK_DAYS} DAY"""

@@ -242,3 +242,112 @@ def approx_assign_minutes_quantiles(fact: DataFrame, accuracy: int = 10_000) ->
 
 def build_approx_assign_minutes_quantiles(spark: SparkSession, landing: str) -> DataFrame:
     return approx_assign_minutes_quantiles(marts.fact_from_feeds(spark, landing))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from larkspur.plans.marts import FACT_BOOKINGS_SQL, METRICS_DAILY_SQL, _pct_sql
+from larkspur.plans.staging import STG_CUSTOMERS_SQL, STG_WORKERS_SQL
+
+CUSTOMER_BOOKING_SUMMARY_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}), d AS ({STG_CUSTOMERS_SQL}),
+per AS (
+  SELECT customer_id, count(*) AS bookings, CAST(sum(is_completed) AS BIGINT) AS completed,
+    CAST(sum(is_canceled) AS BIGINT) AS canceled,
+    sum(CASE WHEN is_completed = 1 THEN price END) AS spend,
+    min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+  FROM f WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT d.customer_id, d.full_name, d.city, coalesce(p.bookings, 0) AS bookings,
+  coalesce(p.completed, 0) AS completed, coalesce(p.canceled, 0) AS canceled,
+  CAST(coalesce(p.spend, 0) AS DECIMAL(20,2)) AS completed_spend, p.first_requested_at, p.last_requested_at
+FROM d LEFT JOIN per p ON d.customer_id = p.customer_id
+UNION ALL
+SELECT p.customer_id, NULL, NULL, p.bookings, p.completed, p.canceled, CAST(coalesce(p.spend, 0) AS DECIMAL(20,2)),
+  p.first_requested_at, p.last_requested_at
+FROM per p WHERE p.customer_id NOT IN (SELECT customer_id FROM d WHERE customer_id IS NOT NULL)"""
+
+WORKER_PERFORMANCE_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}), d AS ({STG_WORKERS_SQL}),
+per AS (
+  SELECT worker_id, count(*) AS jobs, sum(is_completed) AS completed, sum(is_canceled) AS canceled,
+    avg(minutes_to_complete) AS avg_minutes_to_complete
+  FROM f WHERE worker_id IS NOT NULL GROUP BY worker_id)
+SELECT d.worker_id, d.worker_type, d.city, d.is_active, coalesce(p.jobs, 0) AS jobs,
+  CAST(coalesce(p.completed, 0) AS BIGINT) AS completed, CAST(coalesce(p.canceled, 0) AS BIGINT) AS canceled,
+  p.avg_minutes_to_complete,
+  {_pct_sql('coalesce(p.completed, 0)', 'coalesce(p.jobs, 0)')} AS completion_rate_pct
+FROM d LEFT JOIN per p ON d.worker_id = p.worker_id"""
+
+TOP_CUSTOMERS_BY_CITY_SQL = f"""
+SELECT city, CAST(rank AS INTEGER) AS rank, customer_id, bookings, completed FROM (
+  SELECT city, customer_id, count(*) AS bookings, CAST(sum(is_completed) AS BIGINT) AS completed,
+    row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, sum(is_completed) DESC, customer_id ASC) AS rank
+  FROM ({FACT_BOOKINGS_SQL}) WHERE customer_id IS NOT NULL AND city IS NOT NULL
+  GROUP BY city, customer_id) WHERE rank <= 10"""
+
+CUSTOMER_COHORT_ACTIVITY_SQL = f"""
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', requested_date) AS DATE) AS m
+           FROM ({FACT_BOOKINGS_SQL}) WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM f GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, f.m AS activity_month,
+  CAST(date_diff('month', c.cohort_month, f.m) AS INTEGER) AS months_since,
+  count(DISTINCT f.customer_id) AS active_customers, count(*) AS bookings, s.cohort_size
+FROM f JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY c.cohort_month, f.m, s.cohort_size"""
+
+WEATHER_BOOKING_CORRELATION_SQL = f"""
+WITH m AS ({METRICS_DAILY_SQL}),
+c AS (
+  SELECT city,
+    count(*) FILTER (WHERE precipitation IS NOT NULL OR temp_max IS NOT NULL OR windspeed_max IS NOT NULL) AS days_with_weather,
+    count(precipitation) AS n_p, var_pop(precipitation) AS vx_p, var_pop(CASE WHEN precipitation IS NOT NULL THEN bookings_total END) AS vy_p,
+    corr(bookings_total, precipitation) AS c_p,
+    count(temp_max) AS n_t, var_pop(temp_max) AS vx_t, var_pop(CASE WHEN temp_max IS NOT NULL THEN bookings_total END) AS vy_t,
+    corr(bookings_total, temp_max) AS c_t,
+    count(windspeed_max) AS n_w, var_pop(windspeed_max) AS vx_w, var_pop(CASE WHEN windspeed_max IS NOT NULL THEN bookings_total END) AS vy_w,
+    corr(bookings_total, windspeed_max) AS c_w
+  FROM m WHERE city IS NOT NULL GROUP BY city)
+SELECT city, days_with_weather,
+  CASE WHEN n_p >= 3 AND vx_p > 0 AND vy_p > 0 THEN c_p END AS corr_precipitation,
+  CASE WHEN n_t >= 3 AND vx_t > 0 AND vy_t > 0 THEN c_t END AS corr_temp_max,
+  CASE WHEN n_w >= 3 AND vx_w > 0 AND vy_w > 0 THEN c_w END AS corr_windspeed_max
+FROM c"""
+
+ANOMALIES_WITH_WEATHER_SQL = f"""
+WITH m AS ({METRICS_DAILY_SQL}),
+s AS (
+  SELECT *, avg(bookings_total) OVER w AS ma30, stddev_samp(bookings_total) OVER w AS sd30
+  FROM m WINDOW w AS (PARTITION BY city ORDER BY date ASC NULLS LAST ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT date, city, bookings_total, ma30, (bookings_total - ma30) / sd30 AS zscore, fill_rate_pct,
+  temp_max, temp_min, precipitation, windspeed_max
+FROM s WHERE sd30 IS NOT NULL AND sd30 <> 0 AND abs((bookings_total - ma30) / sd30) >= 3"""
+
+from larkspur.plans.marts import DIM_WORKER_HISTORY_SQL
+
+WORKER_HISTORY_CHANGES_SQL = f"""
+WITH h AS (
+  SELECT *, row_number() OVER (PARTITION BY worker_id ORDER BY valid_from) AS n,
+    lag(city) OVER (PARTITION BY worker_id ORDER BY valid_from) AS p_city,
+    lag(worker_type) OVER (PARTITION BY worker_id ORDER BY valid_from) AS p_type,
+    lag(is_active) OVER (PARTITION BY worker_id ORDER BY valid_from) AS p_active
+  FROM ({DIM_WORKER_HISTORY_SQL}))
+SELECT worker_id, count(*) AS versions,
+  count(*) FILTER (WHERE n > 1 AND city IS DISTINCT FROM p_city) AS city_changes,
+  count(*) FILTER (WHERE n > 1 AND worker_type IS DISTINCT FROM p_type) AS type_changes,
+  count(*) FILTER (WHERE n > 1 AND is_active IS DISTINCT FROM p_active) AS active_changes,
+  min(valid_from) AS first_valid_from
+FROM h GROUP BY worker_id"""
+
+BOOKINGS_WITH_WORKER_AS_OF_SQL = f"""
+SELECT booking_id, worker_id, requested_at, worker_type, worker_city, worker_active, version_from FROM (
+  SELECT f.booking_id, f.worker_id, f.requested_at, h.worker_type, h.city AS worker_city,
+    h.is_active AS worker_active, h.valid_from AS version_from,
+    row_number() OVER (PARTITION BY f.booking_id
+      ORDER BY h.valid_from DESC NULLS LAST, h.worker_type ASC NULLS LAST, h.city ASC NULLS LAST,
+               h.is_active ASC NULLS LAST) AS rn
+  FROM ({FACT_BOOKINGS_SQL}) f
+  LEFT JOIN ({DIM_WORKER_HISTORY_SQL}) h
+    ON trim(h.worker_id, ' ') = f.worker_id AND h.valid_from <= f.requested_at
+       AND (h.valid_to IS NULL OR f.requested_at < h.valid_to))
+WHERE rn = 1"""

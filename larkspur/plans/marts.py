@@ -336,3 +336,14 @@ FROM ({FACT_BOOKINGS_SQL}) GROUP BY 1, city"""
 
 DIM_CUSTOMER_SQL = STG_CUSTOMERS_SQL
 DIM_WORKER_SQL = STG_WORKERS_SQL
+
+from larkspur.plans.sql import WORKER_SNAPSHOT_SQL
+
+DIM_WORKER_HISTORY_SQL = f"""
+SELECT worker_id, worker_name, worker_type, city, is_active, valid_from, valid_to,
+  CAST(CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_current
+FROM ({WORKER_SNAPSHOT_SQL})"""
+
+DIM_WORKER_CURRENT_SQL = f"""
+SELECT worker_id, worker_name, worker_type, city, is_active, valid_from
+FROM ({DIM_WORKER_HISTORY_SQL}) WHERE is_current = 1"""

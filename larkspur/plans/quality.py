@@ -191,3 +191,98 @@ def raw_tables(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
 
 def build_source_freshness(spark: SparkSession, landing: str) -> DataFrame:
     return source_freshness(raw_tables(spark, landing), FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_DAYS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+from larkspur.plans.marts import FACT_BOOKINGS_SQL, METRICS_DAILY_SQL
+from larkspur.plans.sql import RAW_BOOKINGS_SQL, RAW_CUSTOMERS_SQL, RAW_WORKERS_SQL
+from larkspur.plans.staging import STG_BOOKINGS_SQL, STG_CUSTOMERS_SQL, STG_WORKERS_SQL
+
+RAW_DUPLICATE_KEYS_SQL = f"""
+SELECT 'raw.customers' AS table_name, customer_id AS key_value, count(*) AS occurrences
+FROM ({RAW_CUSTOMERS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw.workers', worker_id, count(*) FROM ({RAW_WORKERS_SQL})
+WHERE worker_id IS NOT NULL GROUP BY worker_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw.bookings', booking_id, count(*) FROM ({RAW_BOOKINGS_SQL})
+WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING count(*) > 1"""
+
+RAW_BOOKINGS_NULL_VERSIONS_SQL = f"""
+SELECT *, CASE WHEN booking_id IS NULL THEN 'booking_id not_null' ELSE 'updated_at not_null' END AS failed_check
+FROM ({RAW_BOOKINGS_SQL}) WHERE booking_id IS NULL OR updated_at IS NULL"""
+
+ORPHAN_BOOKING_CUSTOMERS_SQL = f"""
+SELECT booking_id, customer_id, requested_date FROM ({FACT_BOOKINGS_SQL}) f
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({STG_CUSTOMERS_SQL}) d WHERE d.customer_id = f.customer_id)"""
+
+ORPHAN_BOOKING_WORKERS_SQL = f"""
+SELECT booking_id, worker_id, requested_date FROM ({FACT_BOOKINGS_SQL}) f
+WHERE worker_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({STG_WORKERS_SQL}) d WHERE d.worker_id = f.worker_id)"""
+
+STATUS_VALUE_PROFILE_SQL = f"""
+SELECT status, count(*) AS bookings, coalesce(status IN ('completed', 'canceled', 'pending'), FALSE) AS recognised
+FROM ({STG_BOOKINGS_SQL}) GROUP BY status"""
+
+WEATHER_COVERAGE_BY_CITY_SQL = f"""
+SELECT city, count(*) AS metric_rows,
+  count(*) FILTER (WHERE temp_max IS NULL AND temp_min IS NULL AND precipitation IS NULL AND windspeed_max IS NULL) AS rows_without_weather,
+  min(date) FILTER (WHERE temp_max IS NULL AND temp_min IS NULL AND precipitation IS NULL AND windspeed_max IS NULL) AS first_date,
+  max(date) FILTER (WHERE temp_max IS NULL AND temp_min IS NULL AND precipitation IS NULL AND windspeed_max IS NULL) AS last_date
+FROM ({METRICS_DAILY_SQL}) GROUP BY city"""
+
+LATE_BOOKING_ROWS_BY_LOAD_SQL = """
+SELECT CAST(load_no AS INTEGER) AS load_no, count(*) AS row_count,
+  count(*) FILTER (WHERE updated_at < landed_at - INTERVAL 7 DAY) AS late_rows,
+  count(*) FILTER (WHERE updated_at IS NULL) AS null_version_rows,
+  CAST(max(floor(epoch_us(landed_at - updated_at) / 86400000000.0)) AS BIGINT) AS max_lag_days
+FROM booking_feed GROUP BY load_no"""
+
+QUARANTINE_BOOKING_ROWS_SQL = """
+SELECT booking_id, CAST(load_no AS INTEGER) AS load_no, updated_at, 'null_booking_id' AS reason FROM booking_feed WHERE booking_id IS NULL
+UNION ALL
+SELECT booking_id, CAST(load_no AS INTEGER), updated_at, 'null_updated_at' FROM booking_feed WHERE updated_at IS NULL
+UNION ALL
+SELECT booking_id, CAST(load_no AS INTEGER), updated_at, 'padded_booking_id' FROM booking_feed
+WHERE booking_id IS NOT NULL AND booking_id <> trim(booking_id, ' ')"""
+
+from larkspur.plans.marts import DIM_WORKER_CURRENT_SQL, DIM_WORKER_HISTORY_SQL
+from larkspur.plans.sql import RAW_WEATHER_SQL
+
+
+def _check_sql(table: str, column: str, kind: str, source: str, parent: str | None = None, field: str | None = None) -> str:
+    if kind == "not_null":
+        failures = f"(SELECT count(*) FROM ({source}) WHERE {column} IS NULL)"
+    elif kind == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {column} FROM ({source}) WHERE {column} IS NOT NULL "
+                    f"GROUP BY {column} HAVING count(*) > 1))")
+    else:
+        failures = (f"(SELECT count(*) FROM ({source}) c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM ({parent}) p WHERE p.{field} = c.{column}))")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS check_kind, "
+            f"CAST({failures} AS BIGINT) AS failures")
+
+
+_SOURCES = {
+    "raw.customers": RAW_CUSTOMERS_SQL, "raw.workers": RAW_WORKERS_SQL, "raw.bookings": RAW_BOOKINGS_SQL,
+    "dim_customer": STG_CUSTOMERS_SQL, "dim_worker": STG_WORKERS_SQL, "fact_bookings": FACT_BOOKINGS_SQL,
+    "metrics_daily": METRICS_DAILY_SQL, "dim_worker_history": DIM_WORKER_HISTORY_SQL,
+    "dim_worker_current": DIM_WORKER_CURRENT_SQL,
+}
+
+DATA_CHECK_REPORT_SQL = "SELECT *, failures = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    _check_sql(c.table, c.column, c.kind, _SOURCES[c.table],
+               _SOURCES.get(c.parent) if c.parent else None, c.parent_column)
+    for c in DECLARED_CHECKS
+) + "\n)"
+
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, max(updated_at) AS latest_updated_at,
+  date_diff('minute', date_trunc('minute', max(updated_at)), TIMESTAMP '{FRESHNESS_AS_OF:%Y-%m-%d %H:%M:%S}') AS age_minutes,
+  coalesce(date_diff('minute', date_trunc('minute', max(updated_at)), TIMESTAMP '{FRESHNESS_AS_OF:%Y-%m-%d %H:%M:%S}')
+           > {FRESHNESS_MAX_AGE_DAYS * 1440}, TRUE) AS is_stale
+FROM ({sql})"""
+    for name, sql in (("raw.customers", RAW_CUSTOMERS_SQL), ("raw.workers", RAW_WORKERS_SQL),
+                      ("raw.bookings", RAW_BOOKINGS_SQL), ("raw.weather", RAW_WEATHER_SQL))
+)

@@ -115,3 +115,45 @@ def latest_sql(source: str, columns: Sequence[str], key_expr: str, key: str, ver
 SELECT {_csv(columns)} FROM (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
   FROM (SELECT * REPLACE ({key_expr} AS {key}) FROM ({source}))) WHERE rn = 1"""
+
+
+def history_sql(feed: str, columns: Sequence[str], key: str, version: str = "updated_at") -> str:
+    """Type-2 history after a snapshot following every load, from the feed in one pass:
+    the snapshot's source after load L is the first-load winner unless a later winner's
+    version (the greatest so far, latest load on ties) reaches every first-load copy."""
+    rest = [c for c in columns if c != key]
+    tie = [c for c in columns if c not in (key, version)]
+    order = ", ".join([f"{version} DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in tie])
+    struct = ", ".join(f"{c} := {c}" for c in rest)
+    pick = ", ".join(
+        f"CASE WHEN best IS NOT NULL AND vmax IS NOT NULL AND vmax <= best.{version} THEN best.{c} ELSE init.{c} END AS {c}"
+        for c in rest
+    )
+    return f"""
+SELECT {_csv(columns)}, valid_from, valid_to FROM (
+  WITH f AS (SELECT {_csv(columns)}, load_no FROM {feed} WHERE {key} IS NOT NULL),
+  k AS (
+    SELECT *, min(load_no) OVER (PARTITION BY {key}) AS first_load,
+           row_number() OVER (PARTITION BY {key}, load_no ORDER BY {order}) AS rn
+    FROM f),
+  vm AS (SELECT {key}, max({version}) AS vmax FROM k WHERE load_no = first_load GROUP BY {key}),
+  w AS (
+    SELECT *,
+      arg_max(struct_pack({struct}),
+              CASE WHEN load_no > first_load AND {version} IS NOT NULL
+                   THEN epoch_us({version}) * 1000 + load_no END)
+        OVER (PARTITION BY {key} ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best,
+      first_value(struct_pack({struct})) OVER (PARTITION BY {key} ORDER BY load_no) AS init
+    FROM k WHERE rn = 1),
+  src AS (SELECT w.{key}, w.load_no, {pick} FROM w JOIN vm USING ({key})),
+  opened AS (
+    SELECT *, lag({version}) OVER (PARTITION BY {key} ORDER BY load_no) AS prev,
+              row_number() OVER (PARTITION BY {key} ORDER BY load_no) AS n
+    FROM src)
+  SELECT {_csv(columns)}, {version} AS valid_from,
+         lead({version}) OVER (PARTITION BY {key} ORDER BY load_no) AS valid_to
+  FROM opened WHERE n = 1 OR (prev IS NOT NULL AND {version} > prev)
+)"""
+
+
+WORKER_SNAPSHOT_SQL = history_sql("worker_feed", WORKER_COLUMNS, "worker_id")
