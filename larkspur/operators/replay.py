@@ -62,7 +62,26 @@ def replay_loads(
     update_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stored rows after applying every load of ``feed`` in ascending ``load`` order to an
-    empty table keyed on ``keys``.
+    empty table keyed on ``keys`` (see ``replay_parts``)."""
+    keyed, null_keyed = replay_parts(feed, columns, keys, version, load, guarded=guarded, cluster=cluster,
+                                     update_columns=update_columns)
+    return keyed.unionByName(null_keyed)
+
+
+def replay_parts(
+    feed: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    version: str | None = "updated_at",
+    load: str = "load_no",
+    *,
+    guarded: bool = True,
+    cluster: Column | None = None,
+    update_columns: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Stored rows after applying every load, as two parts: rows with a non-NULL key
+    (hash-partitioned on the key, or on ``cluster``) and rows with a NULL key, which
+    match nothing and pass through untouched.
 
     ``update_columns`` (default: every non-key column) are the columns an update sets;
     the others keep the value of the first load.  To apply loads onto a stored table,
@@ -109,7 +128,7 @@ def replay_loads(
         ],
         *([F.col(CLUSTER)] if cluster is not None else []),
     )
-    return out.unionByName(null_keyed)
+    return out, null_keyed
 
 
 def source_after_each_load(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions import trim_spaces
 from larkspur.operators.dedupe import latest_per_key
-from larkspur.operators.replay import CLUSTER, replay_loads
+from larkspur.operators.replay import CLUSTER, replay_loads, replay_parts
 from larkspur.plans.sql import (
     RAW_BOOKINGS_SQL,
     RAW_CUSTOMERS_SQL,
@@ -109,17 +109,35 @@ def stg_weather(raw: DataFrame) -> DataFrame:
     )
 
 
+def staged_from_feed(spark: SparkSession, landing: str, table: RawTable, stage, *,
+                     up_to_load: int | None = None) -> DataFrame:
+    """A staging model straight from a feed with one shuffle for the keyed rows.
+
+    The replay shuffles on the trimmed key, so staging the keyed rows reuses that
+    partitioning.  Rows with a NULL key form one staging group of their own; staging
+    them separately keeps them out of that shuffle, and their top-1 runs partially
+    before its own small exchange however many there are.
+    """
+    feed = feed_rows(spark, landing, table)
+    if up_to_load is not None:
+        feed = feed.filter(F.col(LOAD) <= up_to_load)
+    key = table.keys[0]
+    keyed, null_keyed = replay_parts(feed, table.columns, table.keys, table.version, LOAD,
+                                     cluster=trim_spaces(key))
+    return stage(keyed).unionByName(stage(null_keyed.drop(CLUSTER)))
+
+
 def staged_bookings(spark: SparkSession, landing: str, *, up_to_load: int | None = None) -> DataFrame:
-    """stg_bookings straight from the booking feed, with one shuffle on the trimmed id."""
-    return stg_bookings(raw_table(spark, landing, RAW_BOOKINGS, up_to_load=up_to_load, cluster_on_trimmed=True))
+    """stg_bookings straight from the booking feed."""
+    return staged_from_feed(spark, landing, RAW_BOOKINGS, stg_bookings, up_to_load=up_to_load)
 
 
 def staged_customers(spark: SparkSession, landing: str, *, up_to_load: int | None = None) -> DataFrame:
-    return stg_customers(raw_table(spark, landing, RAW_CUSTOMERS, up_to_load=up_to_load, cluster_on_trimmed=True))
+    return staged_from_feed(spark, landing, RAW_CUSTOMERS, stg_customers, up_to_load=up_to_load)
 
 
 def staged_workers(spark: SparkSession, landing: str, *, up_to_load: int | None = None) -> DataFrame:
-    return stg_workers(raw_table(spark, landing, RAW_WORKERS, up_to_load=up_to_load, cluster_on_trimmed=True))
+    return staged_from_feed(spark, landing, RAW_WORKERS, stg_workers, up_to_load=up_to_load)
 
 
 def build_stg_customers(spark: SparkSession, landing: str) -> DataFrame:

@@ -211,3 +211,55 @@ def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
     from larkspur.sources.tables import Warehouse
 
     return Warehouse(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")
+
+
+# ---------------------------------------------------------------- reference SQL (brute force)
+
+
+def _per_load_replay_sql() -> str:
+    """Raw bookings after every load k, recomputed from scratch for each k."""
+    cols = list(BOOKING_COLUMNS)
+    tie = [c for c in cols if c not in ("booking_id", "updated_at")]
+    order = ", ".join(["updated_at DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in tie])
+    take = "b.booking_id IS NOT NULL AND i.updated_at IS NOT NULL AND b.updated_at >= i.updated_at"
+    picks = ", ".join(
+        "i.booking_id" if c == "booking_id" else f"CASE WHEN {take} THEN b.{c} ELSE i.{c} END AS {c}" for c in cols
+    )
+    all_cols = ", ".join(cols)
+    return f"""
+  loads AS (SELECT DISTINCT load_no AS k FROM booking_feed),
+  f AS (SELECT l.k, b.* FROM booking_feed b JOIN loads l ON b.load_no <= l.k),
+  kk AS (
+    SELECT *, min(load_no) OVER (PARTITION BY k, booking_id) AS first_load,
+           row_number() OVER (PARTITION BY k, booking_id, load_no ORDER BY {order}) AS rn
+    FROM f WHERE booking_id IS NOT NULL),
+  best AS (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY k, booking_id ORDER BY updated_at DESC, load_no DESC) AS r2
+      FROM kk WHERE rn = 1 AND load_no > first_load AND updated_at IS NOT NULL) WHERE r2 = 1),
+  raw AS (
+    SELECT i.k, {picks} FROM kk i LEFT JOIN best b ON i.k = b.k AND i.booking_id = b.booking_id
+    WHERE i.load_no = i.first_load
+    UNION ALL SELECT k, {all_cols} FROM f WHERE booking_id IS NULL),
+  cleaned AS (
+    SELECT * REPLACE (trim(booking_id, ' ') AS booking_id, trim(customer_id, ' ') AS customer_id,
+                      trim(worker_id, ' ') AS worker_id, lower(status) AS status) FROM raw),
+  stg AS (
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY k, booking_id ORDER BY {order}) AS rn FROM cleaned) WHERE rn = 1),
+  tot AS (
+    SELECT k, CAST(requested_at AS DATE) AS date, city, count(*) AS t,
+      CAST(sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END) AS BIGINT) AS c,
+      CAST(sum(CASE WHEN status = 'canceled' THEN 1 ELSE 0 END) AS BIGINT) AS x
+    FROM stg GROUP BY ALL)"""
+
+
+METRICS_RESTATEMENTS_SQL = f"""
+WITH {_per_load_replay_sql().strip()},
+  nxt AS (SELECT k, lead(k) OVER (ORDER BY k) AS k2 FROM loads)
+SELECT CAST(nxt.k2 AS INTEGER) AS load_no, p.date, p.city,
+  p.t AS old_total, coalesce(n.t, 0) AS new_total, p.c AS old_completed, coalesce(n.c, 0) AS new_completed,
+  p.x AS old_canceled, coalesce(n.x, 0) AS new_canceled
+FROM tot p JOIN nxt ON nxt.k = p.k AND nxt.k2 IS NOT NULL
+LEFT JOIN tot n ON n.k = nxt.k2 AND n.date = p.date AND n.city IS NOT DISTINCT FROM p.city
+WHERE p.t <> coalesce(n.t, 0) OR p.c <> coalesce(n.c, 0) OR p.x <> coalesce(n.x, 0)"""
