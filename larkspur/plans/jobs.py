@@ -67,7 +67,6 @@ def refresh_marts(wh: Warehouse) -> DataFrame:
 def seed_raw_from_feeds(spark: SparkSession, wh: Warehouse, landing: str) -> None:
     """Store the raw tables as all weekly loads leave them, and the worker history as a
     snapshot after every load leaves it."""
-    wh.ensure_raw_tables()
     for t in CSV_TABLES:
         wh.replace(raw_table(spark, landing, t), t.name)
     wh.replace(raw_weather(spark, landing), RAW_WEATHER.name)

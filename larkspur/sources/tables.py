@@ -74,8 +74,11 @@ class Warehouse:
         self.ensure_namespaces()
         if self.exists(name):
             return
-        empty = self.spark.createDataFrame([], ddl)
-        self.replace(empty, name)
+        q = self.qualified(name)
+        if self.spark.catalog.tableExists(q):
+            self.spark.sql(f"DROP TABLE {q}")
+        self.spark.sql(f"CREATE TABLE {q} ({ddl}) USING parquet LOCATION '{self.new_folder(name)}'")
+        self._owned.add(q)
 
     def ensure_raw_tables(self) -> None:
         """The four raw tables and the watermarks table, each only if absent."""

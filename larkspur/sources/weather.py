@@ -106,18 +106,15 @@ def latest_fetch_per_day(days: DataFrame) -> DataFrame:
     (greatest ``fetched_at``, then ``fetch_id``), plus every row with a NULL date, which
     matches nothing.  Equals applying the payloads one at a time in fetch order with
     later fetches winning.  ``updated_at`` is the payload's ``fetched_at``.
+
+    One window pass: the decoded days are computed once and NULL-date rows simply skip
+    the top-1 filter.
     """
     w = Window.partitionBy("city", "date").orderBy(
         F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("position").desc()
     )
-    dated = (
-        days.filter(F.col("date").isNotNull())
-        .withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-    )
-    undated = days.filter(F.col("date").isNull())
-    cols = [
+    ranked = days.withColumn("_rank", F.row_number().over(w))
+    return ranked.filter(F.col("date").isNull() | (F.col("_rank") == 1)).select(
         "city", "date", *[dst for _, dst in MEASURE_RENAMES],
         F.col("fetched_at").cast("timestamp_ntz").alias("updated_at"),
-    ]
-    return dated.select(*cols).unionByName(undated.select(*cols))
+    )
