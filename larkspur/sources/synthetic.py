@@ -1,0 +1,134 @@
+"""Seeded synthetic customers, workers and bookings, generated on the executors.
+
+Every random draw is a hash of (seed, field, row id), so the data does not depend on
+partitioning or on the clock: the same seed and ``as_of`` always give the same rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The generated business: its cities, channels and worker types.
+CITIES = ("Dubai", "Abu Dhabi", "Sharjah")
+CHANNELS = ("app", "web", "call_center")
+WORKER_TYPES = ("live_in", "live_out")
+# Status mix of generated bookings: completed 70%, canceled 20%, pending 10%.
+STATUS_WEIGHTS = (("completed", 0.7), ("canceled", 0.2), ("pending", 0.1))
+# Invented name parts.
+FIRST_NAMES = ("Aisha", "Omar", "Maya", "Ravi", "Lena", "Karim", "Sara", "Yusuf", "Nora", "Tariq")
+LAST_NAMES = ("Haddad", "Rahman", "Costa", "Iyer", "Novak", "Saleh", "Okafor", "Lindqvist", "Mehta", "Farouk")
+
+
+def uniform(seed: int, field: str, rid: Column) -> Column:
+    """A uniform draw in [0, 1) from the first 32 bits of md5(seed:field:id)."""
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), rid.cast("string")))
+    return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def pick(values, u: Column) -> Column:
+    """A uniform choice among ``values``."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def between(u: Column, lo: int, hi: int) -> Column:
+    """A uniform integer in [lo, hi], both ends included."""
+    return (F.lit(lo) + F.floor(u * (hi - lo + 1))).cast("int")
+
+
+def _minutes(n: Column) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), n.cast("int"), F.lit(0))
+
+
+def _days(n: Column) -> Column:
+    return F.make_dt_interval(n.cast("int"), F.lit(0), F.lit(0), F.lit(0))
+
+
+def gen_customers(spark: SparkSession, n: int = 500, *, seed: int, as_of: dt.datetime) -> DataFrame:
+    """Customers C00001.. with names, contact details, a city and timestamps: created
+    365 to 180 days before ``as_of``, updated 0 to 180 days later."""
+    i = F.col("id")
+    now = F.lit(as_of).cast("timestamp_ntz")
+    first, last = pick(FIRST_NAMES, uniform(seed, "first", i)), pick(LAST_NAMES, uniform(seed, "last", i))
+    created = now - _days(between(uniform(seed, "created", i), 180, 365))
+    return spark.range(1, n + 1).select(
+        F.format_string("C%05d", i).alias("customer_id"),
+        F.concat_ws(" ", first, last).alias("full_name"),
+        F.lower(F.format_string("%s.%s%d@example.com", first, last, i)).alias("email"),
+        F.lpad(F.floor(uniform(seed, "phone", i) * 1e12).cast("bigint").cast("string"), 12, "0").alias("phone"),
+        pick(CITIES, uniform(seed, "city", i)).alias("city"),
+        created.alias("created_at"),
+        (created + _days(between(uniform(seed, "updated", i), 0, 180))).alias("updated_at"),
+    )
+
+
+def gen_workers(spark: SparkSession, n: int = 200, *, seed: int, as_of: dt.datetime) -> DataFrame:
+    """Workers W00001.. with a type and city, active with probability 0.9: created 365 to
+    300 days before ``as_of``, updated 0 to 300 days later."""
+    i = F.col("id")
+    now = F.lit(as_of).cast("timestamp_ntz")
+    created = now - _days(between(uniform(seed, "w_created", i), 300, 365))
+    return spark.range(1, n + 1).select(
+        F.format_string("W%05d", i).alias("worker_id"),
+        F.concat_ws(" ", pick(FIRST_NAMES, uniform(seed, "w_first", i)),
+                    pick(LAST_NAMES, uniform(seed, "w_last", i))).alias("worker_name"),
+        pick(WORKER_TYPES, uniform(seed, "w_type", i)).alias("worker_type"),
+        pick(CITIES, uniform(seed, "w_city", i)).alias("city"),
+        (uniform(seed, "w_active", i) < 0.9).alias("is_active"),
+        created.alias("created_at"),
+        (created + _days(between(uniform(seed, "w_updated", i), 0, 300))).alias("updated_at"),
+    )
+
+
+def gen_bookings(customers: DataFrame, workers: DataFrame, n: int = 5000, *, seed: int,
+                 as_of: dt.datetime) -> DataFrame:
+    """Bookings B000001.. with valid customer and worker ids drawn with replacement,
+    the city of the customer or of the worker, a 70/20/10 status mix and
+    status-dependent timestamps, all whole minutes after the request."""
+    spark = customers.sparkSession
+    n_c, n_w = customers.count(), workers.count()
+    i = F.col("id")
+    u = lambda field: uniform(seed, field, i)
+    now = F.lit(as_of).cast("timestamp_ntz")
+    status_u = u("status")
+    cut1, cut2 = STATUS_WEIGHTS[0][1], STATUS_WEIGHTS[0][1] + STATUS_WEIGHTS[1][1]
+    status = F.when(status_u < cut1, STATUS_WEIGHTS[0][0]).when(status_u < cut2, STATUS_WEIGHTS[1][0]).otherwise(
+        STATUS_WEIGHTS[2][0])
+    base = spark.range(1, n + 1).select(
+        i,
+        F.format_string("B%06d", i).alias("booking_id"),
+        F.format_string("C%05d", between(u("customer"), 1, n_c)).alias("customer_id"),
+        F.format_string("W%05d", between(u("worker"), 1, n_w)).alias("worker_id"),
+        (u("city_from") < 0.5).alias("_customer_city"),
+        pick(CHANNELS, u("channel")).alias("channel"),
+        status.alias("status"),
+        (F.lit(80) + F.floor(u("price") * 32001) / 100).cast("decimal(10,2)").alias("price"),
+        (now - _minutes(between(u("requested"), 0, 180 * 1440))).alias("requested_at"),
+        between(u("assign"), 0, 480).alias("_assign"),
+        between(u("complete"), 60, 480).alias("_complete"),
+        between(u("cancel"), 5, 120).alias("_cancel"),
+        between(u("updated"), 0, 4320).alias("_updated"),
+    )
+    c = customers.select("customer_id", F.col("city").alias("_c_city"))
+    w = workers.select("worker_id", F.col("city").alias("_w_city"))
+    j = base.join(c, "customer_id", "left").join(w, "worker_id", "left")
+    assigned = F.col("requested_at") + _minutes(F.col("_assign"))
+    return j.select(
+        "booking_id", "customer_id", "worker_id",
+        F.when(F.col("_customer_city"), F.col("_c_city")).otherwise(F.col("_w_city")).alias("city"),
+        "channel", "status", "price", "requested_at",
+        assigned.alias("assigned_at"),
+        F.when(F.col("status") == "completed", assigned + _minutes(F.col("_complete"))).alias("completed_at"),
+        F.when(F.col("status") == "canceled", assigned + _minutes(F.col("_cancel"))).alias("canceled_at"),
+        (F.col("requested_at") + _minutes(F.col("_updated"))).alias("updated_at"),
+    )
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Append batches by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

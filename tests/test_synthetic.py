@@ -1,0 +1,44 @@
+"""Generated data is reproducible and passes the 22 declared checks."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from larkspur.operators.history import history_from_loads
+from larkspur.plans import marts
+from larkspur.plans.quality import data_check_report
+from larkspur.plans.staging import raw_weather, replay_raw, stg_bookings, stg_customers, stg_workers
+from larkspur.schemas import RAW_BOOKINGS, RAW_CUSTOMERS, RAW_WORKERS, WORKER_COLUMNS
+from larkspur.sources.synthetic import gen_bookings, gen_customers, gen_workers
+
+AS_OF = dt.datetime(2025, 6, 30, 12, 0)
+
+
+def test_generation_is_reproducible_across_partitionings(spark):
+    a = gen_customers(spark, 200, seed=7, as_of=AS_OF).collect()
+    b = gen_customers(spark, 200, seed=7, as_of=AS_OF).repartition(5).orderBy("customer_id").collect()
+    assert sorted(a) == b
+
+
+def test_generated_data_passes_every_check(small_dir, spark):
+    customers = gen_customers(spark, 500, seed=42, as_of=AS_OF)
+    workers = gen_workers(spark, 200, seed=42, as_of=AS_OF)
+    bookings = gen_bookings(customers, workers, 5000, seed=42, as_of=AS_OF)
+    one = lambda df: df.withColumn("load_no", F.lit(1))
+    raw_c = replay_raw(one(customers), RAW_CUSTOMERS)
+    raw_w = replay_raw(one(workers), RAW_WORKERS)
+    raw_b = replay_raw(one(bookings), RAW_BOOKINGS)
+    fact = marts.fact_bookings(stg_bookings(raw_b))
+    history = marts.dim_worker_history(history_from_loads(one(workers), WORKER_COLUMNS, ["worker_id"]))
+    tables = {
+        "raw.customers": raw_c, "raw.workers": raw_w, "raw.bookings": raw_b,
+        "dim_customer": marts.dim_customer(stg_customers(raw_c)), "dim_worker": marts.dim_worker(stg_workers(raw_w)),
+        "fact_bookings": fact, "metrics_daily": marts.metrics_daily(fact, raw_weather(spark, small_dir)),
+        "dim_worker_history": history, "dim_worker_current": marts.dim_worker_current(history),
+    }
+    report = data_check_report(tables).collect()
+    assert len(report) == 22 and all(r.passed for r in report)
+    mix = {r.status: r.n for r in bookings.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert 0.65 < mix["completed"] / 5000 < 0.75 and 0.07 < mix["pending"] / 5000 < 0.13
