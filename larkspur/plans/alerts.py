@@ -94,7 +94,7 @@ def build_anomaly_alert(spark: SparkSession, landing: str) -> DataFrame:
     return anomaly_digest(stored, ALERT_AS_OF, ALERT_LOOKBACK_DAYS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 
 from larkspur.plans.marts import ANOMALIES_DAILY_SQL
 

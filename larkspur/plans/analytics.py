@@ -244,7 +244,7 @@ def build_approx_assign_minutes_quantiles(spark: SparkSession, landing: str) ->
     return approx_assign_minutes_quantiles(marts.fact_from_feeds(spark, landing))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 
 from larkspur.plans.marts import FACT_BOOKINGS_SQL, METRICS_DAILY_SQL, _pct_sql
 from larkspur.plans.staging import STG_CUSTOMERS_SQL, STG_WORKERS_SQL

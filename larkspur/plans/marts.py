@@ -269,7 +269,7 @@ def build_anomalies_daily(spark: SparkSession, landing: str) -> DataFrame:
     return wh.replace(anomalies_daily(metrics), "marts.anomalies_daily")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 
 
 def _minutes_sql(s: str, e: str) -> str:

@@ -193,7 +193,7 @@ def build_source_freshness(spark: SparkSession, landing: str) -> DataFrame:
     return source_freshness(raw_tables(spark, landing), FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_DAYS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 
 from larkspur.plans.marts import FACT_BOOKINGS_SQL, METRICS_DAILY_SQL
 from larkspur.plans.sql import RAW_BOOKINGS_SQL, RAW_CUSTOMERS_SQL, RAW_WORKERS_SQL

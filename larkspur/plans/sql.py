@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw tables, used to test the Spark plans.
+"""Oracle SQL (DuckDB dialect) for the raw tables, used to test the Spark plans.
 
 Each constant is one SELECT over the landed feeds registered as views under their names
 (``customer_feed``, ``worker_feed``, ``booking_feed``, ``weather_payloads``).

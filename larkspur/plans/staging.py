@@ -156,7 +156,7 @@ def build_stg_weather(spark: SparkSession, landing: str) -> DataFrame:
     return stg_weather(raw_weather(spark, landing))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 
 STG_CUSTOMERS_SQL = latest_sql(
     f"SELECT * REPLACE (lower(email) AS email) FROM ({RAW_CUSTOMERS_SQL})",

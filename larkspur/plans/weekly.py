@@ -213,7 +213,7 @@ def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
     return Warehouse(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")
 
 
-# ---------------------------------------------------------------- reference SQL (brute force)
+# ---------------------------------------------------------------- oracle SQL (brute force)
 
 
 def _per_load_replay_sql() -> str:
