@@ -11,7 +11,7 @@ job at a time writes a ledger.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,6 @@ class Ledger:
         return self._load().get(table, {}).get(batch_id)
 
     def record(self, table: str, batch_id: int, folder: str) -> None:
-        row = self.spark.createDataFrame([(table, int(batch_id), folder, datetime.utcnow())], LEDGER_DDL)
+        row = self.spark.createDataFrame([(table, int(batch_id), folder, datetime.now(timezone.utc).replace(tzinfo=None))], LEDGER_DDL)
         row.coalesce(1).write.mode("append").parquet(self.folder)
         self._load().setdefault(table, {})[int(batch_id)] = folder
