@@ -171,3 +171,29 @@ def build_cancellation_risk_scores(spark: SparkSession, landing: str) -> DataFra
     return cancellation_risk_scores(
         fact, marts.dim_customer(staged_customers(spark, landing)), marts.dim_worker(staged_workers(spark, landing))
     )
+
+
+# ---------------------------------------------------------------- demand profile
+
+
+def city_demand_profile(metrics: DataFrame) -> DataFrame:
+    """Per city and weekday: calendar days observed, mean daily bookings (days without
+    bookings count 0) and the index against the city's mean day (1.0 = an average day).
+    The weekday shape behind both the anomaly scores and the forecast."""
+    last = metrics.agg(F.max("date")).first()[0]
+    series = daily_series(metrics, end=last)
+    per = series.groupBy("city", F.dayofweek("date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("bookings").alias("mean_bookings")
+    )
+    overall = series.groupBy("city").agg(F.avg("bookings").alias("_city_mean"))
+    return per.join(overall, "city").select(
+        "city", F.col("weekday").cast("int"),
+        F.element_at(F.array(*[F.lit(d) for d in ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday",
+                                                    "Friday", "Saturday")]), F.col("weekday")).alias("weekday_name"),
+        "days", "mean_bookings",
+        F.when(F.col("_city_mean") > 0, F.col("mean_bookings") / F.col("_city_mean")).alias("weekday_index"),
+    )
+
+
+def build_city_demand_profile(spark: SparkSession, landing: str) -> DataFrame:
+    return city_demand_profile(marts.metrics_from_feeds(spark, landing))

@@ -47,3 +47,24 @@ def test_risk_scores_are_calibrated_on_held_out_bookings(spark, small_dir):
     assert r.model <= r.constant * 1.02
     pending = models.build_cancellation_risk_scores(spark, small_dir)
     assert pending.filter("cancel_probability < 0 OR cancel_probability > 1").count() == 0
+
+
+def test_demand_profile_matches_a_direct_count(spark, small_dir):
+    metrics = marts.metrics_from_feeds(spark, small_dir).filter("city IS NOT NULL").collect()
+    last = max(r.date for r in metrics)
+    totals: dict = {}
+    first: dict = {}
+    for r in metrics:
+        totals[(r.city, r.date)] = totals.get((r.city, r.date), 0) + r.bookings_total
+        first[r.city] = min(first.get(r.city, r.date), r.date)
+    want: dict = {}
+    for city, start in first.items():
+        d = start
+        while d <= last:
+            wd = (d.isoweekday() % 7) + 1
+            want.setdefault((city, wd), []).append(totals.get((city, d), 0))
+            d += dt.timedelta(days=1)
+    got = {(r.city, r.weekday): (r.days, r.mean_bookings) for r in models.build_city_demand_profile(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, vs in want.items():
+        assert got[k][0] == len(vs) and abs(got[k][1] - sum(vs) / len(vs)) < 1e-9
