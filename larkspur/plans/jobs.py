@@ -114,3 +114,21 @@ def build_fact_bookings_incremental_merge(spark: SparkSession, landing: str) ->
     rest = [c for c in BOOKING_COLUMNS if c not in ("booking_id", "updated_at")]
     earlier = latest_per_key(cleaned, ["_run"], "updated_at", rest).drop("_run")
     return final.unionByName(marts.fact_bookings(earlier))
+
+
+# ---------------------------------------------------------------- oracle SQL
+
+from larkspur.plans.marts import FACT_BOOKINGS_SQL, fact_sql
+from larkspur.schemas import BOOKING_COLUMNS as _COLS
+
+_TIE = ", ".join(f"{c} ASC NULLS LAST" for c in _COLS if c not in ("booking_id", "updated_at"))
+FACT_BOOKINGS_INCREMENTAL_MERGE_SQL = FACT_BOOKINGS_SQL + "\nUNION ALL\n" + fact_sql(f"""
+SELECT {', '.join(_COLS)} FROM (
+  SELECT n.*, row_number() OVER (PARTITION BY k ORDER BY updated_at DESC NULLS LAST, {_TIE}) AS rn
+  FROM (
+    SELECT l.k, b.* REPLACE (trim(customer_id, ' ') AS customer_id, trim(worker_id, ' ') AS worker_id,
+                             lower(status) AS status)
+    FROM booking_feed b
+    JOIN (SELECT DISTINCT load_no AS k FROM booking_feed) l ON b.load_no <= l.k
+    WHERE b.booking_id IS NULL AND l.k < (SELECT max(load_no) FROM booking_feed)) n)
+WHERE rn = 1""")

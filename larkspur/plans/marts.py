@@ -281,13 +281,18 @@ def _pct_sql(part: str, total: str) -> str:
             f"* 0.01 AS DECIMAL(5,2)) END")
 
 
-FACT_BOOKINGS_SQL = f"""
-SELECT *, {_minutes_sql('requested_at', 'assigned_at')} AS minutes_to_assign,
+def fact_sql(staged: str) -> str:
+    """The fact columns over a staged-bookings SELECT."""
+    return f"""
+SELECT {', '.join(BOOKING_COLUMNS)}, {_minutes_sql('requested_at', 'assigned_at')} AS minutes_to_assign,
   CASE WHEN completed_at IS NOT NULL THEN {_minutes_sql('assigned_at', 'completed_at')} END AS minutes_to_complete,
   CASE WHEN status = 'completed' THEN 1 ELSE 0 END AS is_completed,
   CASE WHEN status = 'canceled' THEN 1 ELSE 0 END AS is_canceled,
   CAST(requested_at AS DATE) AS requested_date
-FROM ({STG_BOOKINGS_SQL})"""
+FROM ({staged})"""
+
+
+FACT_BOOKINGS_SQL = fact_sql(STG_BOOKINGS_SQL)
 
 MINUTES_BETWEEN_SQL = f"SELECT booking_id, minutes_to_assign, minutes_to_complete FROM ({FACT_BOOKINGS_SQL})"
 

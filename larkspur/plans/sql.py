@@ -16,8 +16,9 @@ def _csv(cols: Sequence[str], prefix: str = "") -> str:
 
 
 def replay_sql(feed: str, columns: Sequence[str], key: str, version: str | None = "updated_at",
-               guarded: bool = True, where: str = "TRUE") -> str:
-    """Stored rows after applying the loads of ``feed`` in order (closed form per key)."""
+               guarded: bool = True, where: str = "TRUE", updates: Sequence[str] | None = None) -> str:
+    """Stored rows after applying the loads of ``feed`` in order (closed form per key);
+    ``updates`` limits the columns an update sets."""
     tie = [c for c in columns if c not in (key, version)]
     order = ", ".join(([f"{version} DESC NULLS LAST"] if version else []) + [f"{c} ASC NULLS LAST" for c in tie])
     if guarded and version:
@@ -28,8 +29,9 @@ def replay_sql(feed: str, columns: Sequence[str], key: str, version: str | None
         later = "rn = 1 AND load_no > first_load"
         best_order = "load_no DESC"
         take = f"b.{key} IS NOT NULL"
+    upd = set(updates) if updates is not None else set(columns) - {key}
     picks = ", ".join(
-        f"i.{c}" if c == key else f"CASE WHEN {take} THEN b.{c} ELSE i.{c} END AS {c}" for c in columns
+        f"CASE WHEN {take} THEN b.{c} ELSE i.{c} END AS {c}" if c in upd else f"i.{c}" for c in columns
     )
     return f"""
 SELECT {_csv(columns)} FROM (
