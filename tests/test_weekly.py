@@ -63,3 +63,18 @@ def test_check_report_after_each_load_matches_a_rebuild(spark, small_dir):
         want = {(r.table_name, r.column_name, r.check_kind): r.failures
                 for r in data_check_report(model_tables(spark, small_dir, up_to_load=k)).collect()}
         assert got == want, k
+
+
+def test_digests_at_earlier_loads_match_a_rebuild(spark, odd_dir):
+    from larkspur.plans.alerts import anomaly_digest
+    from larkspur.plans.staging import raw_weather
+
+
+    calendar = weekly.calendar_of(spark, odd_dir)
+    digests = {r.load_no: r.digest for r in weekly.build_weekly_anomaly_digests(spark, odd_dir).collect()}
+    for k, landed in (calendar[len(calendar) // 3], calendar[(2 * len(calendar)) // 3]):
+        metrics = marts.metrics_daily(marts.fact_from_feeds(spark, odd_dir, up_to_load=k),
+                                      raw_weather(spark, odd_dir, fetched_before=landed))
+        want = anomaly_digest(marts.anomalies_daily(metrics), landed.date(), 7).first().digest
+        assert digests[k] == want, k
+    assert any(d.startswith("Anomalies detected:") for d in digests.values())
