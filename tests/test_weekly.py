@@ -69,7 +69,6 @@ def test_digests_at_earlier_loads_match_a_rebuild(spark, odd_dir):
     from larkspur.plans.alerts import anomaly_digest
     from larkspur.plans.staging import raw_weather
 
-
     calendar = weekly.calendar_of(spark, odd_dir)
     digests = {r.load_no: r.digest for r in weekly.build_weekly_anomaly_digests(spark, odd_dir).collect()}
     for k, landed in (calendar[len(calendar) // 3], calendar[(2 * len(calendar)) // 3]):
