@@ -39,6 +39,21 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
+def count_orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Number of child rows whose non-NULL ``column`` has no parent, as one row
+    (``failures``).
+
+    The child is first reduced to one row per value with its count, so a value behind
+    a large share of the rows reaches the anti-join as a single row.
+    """
+    per_value = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    keys = parent.select(F.col(field).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
+    missing = per_value.join(keys, F.col("_v") == F.col("_parent_key"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))
+
+
 def _row(table: str, column: str, kind: str, failures) -> DataFrame:
     return failures.select(
         F.lit(table).alias("table_name"),
@@ -69,9 +84,7 @@ def check_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
         elif c.kind == "unique":
             failures = check_unique(tables[c.table], c.column).agg(F.count(F.lit(1)).alias("failures"))
         elif c.kind == "relationships":
-            failures = check_relationships(
-                tables[c.table], c.column, tables[c.parent], c.parent_column
-            ).agg(F.count(F.lit(1)).alias("failures"))
+            failures = count_orphans(tables[c.table], c.column, tables[c.parent], c.parent_column)
         else:
             raise ValueError(f"unknown check kind {c.kind!r}")
         parts.append(_row(c.table, c.column, c.kind, failures))
