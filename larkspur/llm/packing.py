@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.tokens import WordTokenizer, read_definition
+from larkspur.llm.tokens import read_definition, word_tokenizer
 from larkspur.llm.words import slices
 from larkspur.session import new_run_folder, shared_root
 
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(sent.value)
+        tokenizer = word_tokenizer(sent.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 out = []

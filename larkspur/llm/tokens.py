@@ -2,39 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Distinct words, and distinct space-separated parts, whose ids a task remembers.
+REMEMBERED = 500_000
+#: Western letters, then marks other than the apostrophe: most parts.  Such letters are
+#: composed and lower-cased in one way only, and letters and marks are encoded separately.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!\"#$%&()*+,./:;<=>?@\[\\\]^_`{|}~-]*)")
+
+
+class _Parts(dict):
+    """Ids of parts, computed when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self._encode(part)
+        return ids
 
 
 class WordTokenizer:
-    """Ids of texts, for tokenizers that never join characters across a space.
+    """Ids of texts by a lower-casing byte-level BPE tokenizer that drops white space.
 
     Such a tokenizer gives each space-separated part the same ids wherever it stands, so
-    only parts not seen before are encoded.  Strings of special tokens that occur in a text
-    are ordinary text.
+    only parts not seen before are encoded.  Plain words go straight to the tokenizer's BPE
+    model, which takes a third of the time; all else is encoded in full.  Strings of special
+    tokens that occur in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._parts = _Parts(self._encode_part)
+        self._words: dict[str, bytes] = {}
+        self._earlier_words: dict[str, bytes] = {}
+        # byte-level BPE writes each byte as a printable character
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in printable]
+        self._written = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(other)}
+
+    def _encode_part(self, part: str) -> bytes:
+        plain = PLAIN.fullmatch(part)
+        if not plain:
+            return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        word, marks = plain.groups()
+        return self._encode_word(word.lower()) + (self._encode_word(marks) if marks else b"")
+
+    def _encode_word(self, word: str) -> bytes:
+        ids = self._words.get(word)
+        if ids is None:
+            ids = self._earlier_words.get(word)
+            if ids is None:
+                written = word if word.isascii() else "".join(map(self._written.__getitem__, word.encode()))
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(written)])
+            if len(self._words) >= REMEMBERED:
+                self._earlier_words, self._words = self._words, {}
+            self._words[word] = ids
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Unsigned little-endian 32-bit ids of each text; a null text has none."""
-        parts = [(t or "").split(" ") for t in texts]
-        if len(self._ids) > REMEMBERED:
-            self._ids.clear()
-        known = self._ids
-        new = [p for p in set().union(*parts) if p not in known]
-        for part, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype="<u4") for p in parts]
+        out = []
+        for text in texts:
+            if len(self._parts) > REMEMBERED:
+                self._parts.clear()
+            parts = text.replace("\n", " ").split(" ") if text else []
+            out.append(np.frombuffer(b"".join(map(self._parts.__getitem__, parts)), dtype="<u4"))
+        return out
+
+
+@cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words for the next task."""
+    return WordTokenizer(definition)
 
 
 def read_definition(path: str) -> str:
