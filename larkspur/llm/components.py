@@ -12,9 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every node that occurs in ``links`` (columns ``a`` and ``b``, long).
 
     Returns ``node`` and ``component``; two nodes share a component if a chain of links
-    joins them.  Each round merges every node into the neighbour (or itself) that a fresh
-    shuffle of the ids puts first, and keeps only the links between different merged
-    nodes, so a constant share of the nodes goes each round, also along a long chain.  The
+    joins them.  Each round merges every node into the neighbour (or itself) that comes first
+    by a hash of the ids, and keeps only the links between different merged nodes.  A star
+    takes two rounds, and as hashes rise and fall at random along a chain, a long chain loses
+    a constant share of its nodes each round.  The
     links of a node are reduced by an aggregate, never gathered, and each round is
     checkpointed, so a lost executor does not repeat earlier rounds.
 
@@ -22,11 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     change nothing.
     """
     shared_root(links.sparkSession)
-    links = links.select("a", "b").distinct()
+    links = links.select("a", "b").distinct().checkpoint()
     labels = None
-    turn = 0
     while True:
-        order = lambda node: F.struct(F.xxhash64(F.lit(turn), node), node.alias("node"))
+        order = lambda node: F.struct(F.xxhash64(node), node.alias("node"))
         step = (
             links.select("a", "b").union(links.select("b", "a"))
             .groupBy("a").agg(F.min(order(F.col("b"))).alias("first"))
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
             labels = labels.join(moved, "component", "left").select(
                 "node", F.coalesce("next", "component").alias("component")
-            )
+            ).checkpoint()
         merged = lambda side: step.select(F.col("node").alias(side), F.col("component").alias(f"{side}_to"))
         links = (
             links.join(merged("a"), "a").join(merged("b"), "b")
@@ -49,4 +49,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if links.isEmpty():
             return labels
-        turn += 1

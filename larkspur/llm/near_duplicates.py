@@ -47,9 +47,12 @@ BLOCK = 256
 
 
 def least_shared(k: int, percent: int) -> int:
-    """Retained values that a pair of this similarity shares, but for 4.5 standard errors."""
+    """Retained values that a pair of this similarity shares, less three standard errors.
+
+    A pair that shares fewer is still found if any rare one is among them.
+    """
     p = percent / 100
-    return max(1, math.floor(k * p - 4.5 * math.sqrt(k * p * (1 - p))))
+    return max(1, math.floor(k * p - 3 * math.sqrt(k * p * (1 - p))))
 
 
 def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
@@ -107,6 +110,26 @@ def similar(a: set, b: set, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def similar_pairs(left: list[set], right: list[set], percent: int, columns: int = 1 << 14) -> np.ndarray:
+    """Which sets of two blocks are similar, as a table of truth values.
+
+    Common elements are counted by products of 0/1 matrices, some columns at a time.
+    """
+    number = {v: i for i, v in enumerate(set().union(*left) & set().union(*right))}
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    places = [[np.sort([number[v] for v in s if v in number]).astype(int) for s in side] for side in (left, right)]
+    for at in range(0, len(number), columns):
+        tables = []
+        for side in places:
+            table = np.zeros((len(side), columns), dtype=np.float32)
+            for row, ids in zip(table, side):
+                row[ids[np.searchsorted(ids, at):np.searchsorted(ids, at + columns)] - at] = 1
+            tables.append(table)
+        common += tables[0] @ tables[1].T
+    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :]
+    return 100 * common.astype(np.int64) >= percent * (sizes - common.astype(np.int64))
+
+
 def rare_postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """``value`` and ``node`` for the rarest retained values of each sketch.
 
@@ -205,15 +228,14 @@ def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent
     )
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
+        inside, outside = block[~block.outsider], block[block.outsider]
         found = []
-        members = [(n, c, shingle_set(t)) for n, c, t in
-                   block.loc[~block.outsider, ["node", "component", "text"]].itertuples(index=False)]
-        for n, c, t in block.loc[block.outsider, ["node", "component", "text"]].itertuples(index=False):
-            own, done = shingle_set(t), {c}
-            for m, other, theirs in members:
-                if other not in done and similar(own, theirs, percent):
-                    done.add(other)
-                    found.append((n, m))
+        if len(inside) and len(outside):
+            hit = similar_pairs([shingle_set(t) for t in outside.text], [shingle_set(t) for t in inside.text], percent)
+            nodes, components = inside.node.to_numpy(), inside.component.to_numpy()
+            for node, own, row in zip(outside.node, outside.component, hit):
+                reached, first = np.unique(components[row], return_index=True)
+                found += [(node, m) for c, m in zip(reached, nodes[row][first]) if c != own]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return inner.union(outer).groupBy("family", "r", "c").applyInPandas(run, "a long, b long")
