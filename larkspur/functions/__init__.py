@@ -6,6 +6,7 @@ from larkspur.functions.columns import (
     month_start,
     percent,
     trim_spaces,
+    wall_clock,
 )
 from larkspur.functions.ordering import newest_first, row_order
 
@@ -17,4 +18,5 @@ __all__ = [
     "percent",
     "row_order",
     "trim_spaces",
+    "wall_clock",
 ]

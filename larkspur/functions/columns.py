@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def percent(part: Column | str, total: Column | str) -> Column:
 def month_start(d: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(d), "month")
+
+
+def wall_clock(moment: datetime) -> Column:
+    """``moment`` as a timestamp without time zone, the same in every session time zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -31,14 +31,6 @@ def take_worker_snapshot(wh: Warehouse) -> DataFrame:
     return wh.replace(snapshot_step(previous, wh.table("raw.workers"), ["worker_id"]), SNAPSHOT)
 
 
-def store_fact(wh: Warehouse, model: DataFrame) -> DataFrame:
-    """Merge the fact model into the stored fact by booking id (never deleting) and
-    store it clustered by request date and city."""
-    existing = wh.table("marts.fact_bookings") if wh.exists("marts.fact_bookings") else None
-    merged = incremental_merge(existing, model, "booking_id")
-    return wh.replace(merged, "marts.fact_bookings", sort_by=marts.FACT_CLUSTER)
-
-
 def refresh_marts(wh: Warehouse) -> DataFrame:
     """Snapshot workers, publish the staging views, rebuild every mart from the raw
     tables and return the 22-row data-check report over the stored tables."""
@@ -53,7 +45,7 @@ def refresh_marts(wh: Warehouse) -> DataFrame:
         "raw.bookings": wh.table("raw.bookings"),
         "dim_customer": wh.replace(marts.dim_customer(s_cust), "marts.dim_customer"),
         "dim_worker": wh.replace(marts.dim_worker(s_work), "marts.dim_worker"),
-        "fact_bookings": store_fact(wh, marts.fact_bookings(s_book)),
+        "fact_bookings": wh.replace(marts.fact_bookings(s_book), "marts.fact_bookings", sort_by=marts.FACT_CLUSTER),
     }
     history = wh.replace(marts.dim_worker_history(snapshot), "marts.dim_worker_history")
     tables["dim_worker_history"] = history

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions import minute_index, trim_spaces
+from larkspur.functions import minute_index, trim_spaces, wall_clock
 from larkspur.operators.checks import check_relationships, check_report, check_unique
 from larkspur.plans import marts
 from larkspur.plans.staging import raw_table, raw_weather, staged_bookings, staged_customers, staged_workers
@@ -170,7 +170,7 @@ def source_freshness(tables: dict[str, DataFrame], as_of: datetime, max_age_days
     parts = []
     for name, df in tables.items():
         latest = df.agg(F.max("updated_at").alias("latest_updated_at"))
-        age = minute_index(F.lit(as_of).cast("timestamp_ntz")) - minute_index("latest_updated_at")
+        age = minute_index(wall_clock(as_of)) - minute_index("latest_updated_at")
         parts.append(
             latest.select(
                 F.lit(name).alias("table_name"), "latest_updated_at", age.alias("age_minutes"),

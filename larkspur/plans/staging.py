@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions import trim_spaces
+from larkspur.functions import trim_spaces, wall_clock
 from larkspur.operators.dedupe import latest_per_key
 from larkspur.operators.replay import CLUSTER, replay_loads, replay_parts
 from larkspur.plans.sql import (
@@ -61,7 +61,7 @@ def raw_weather_from_payloads(payloads: DataFrame) -> DataFrame:
 def raw_weather(spark: SparkSession, landing: str, *, fetched_before=None) -> DataFrame:
     payloads = read_feed(spark, landing, "weather_payloads")
     if fetched_before is not None:
-        payloads = payloads.filter(F.col("fetched_at") < F.lit(fetched_before))
+        payloads = payloads.filter(F.col("fetched_at") < wall_clock(fetched_before))
     return raw_weather_from_payloads(payloads)
 
 

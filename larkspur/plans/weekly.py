@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions import percent, trim_spaces
+from larkspur.functions import percent, trim_spaces, wall_clock
 from larkspur.operators.timeline import FROM, TO, delta_totals, expand_loads, latest_timeline, replay_timeline
 from larkspur.plans import marts
 from larkspur.plans.alerts import digests_per_report
@@ -91,7 +91,7 @@ def weather_timeline(payloads: DataFrame, calendar: list[tuple[int, object]]) ->
     counts from the first load landing after it, and the latest visible fetch of a
     (city, date) wins.  Rows with a NULL date match nothing and are left out."""
     loads = [n for n, _ in calendar]
-    landed = F.array(*[F.lit(t).cast("timestamp_ntz") for _, t in calendar])
+    landed = F.array(*[wall_clock(t) for _, t in calendar])
     numbers = F.array(*[F.lit(int(n)) for n in loads])
     days = decode_payloads(payloads).filter(F.col("date").isNotNull())
     seen = F.size(F.filter(landed, lambda t: t <= F.col("fetched_at")))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over landed feeds read as file streams.
 
-Every job reads its source with an explicit schema and applies each micro-batch with
+Every job reads its source with an explicit schema and takes each micro-batch with
 ``foreachBatch``.  The stream's checkpoint records which files were taken; the ledger
 records which loads or payloads were applied, so a micro-batch replayed after a stop
 never applies anything twice.
@@ -8,6 +8,8 @@ never applies anything twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from larkspur.sources.feeds import LANDED, LOAD
 from larkspur.sources.tables import Warehouse
 from larkspur.sources.weather import OK, decode_payloads, triage_payloads
 from larkspur.streaming.ledger import Ledger
-from larkspur.streaming.loader import ResumableLoader
+from larkspur.streaming.loader import OutOfOrderLoad, ResumableLoader
 
 PAYLOAD_DDL = "fetch_id BIGINT, city STRING, fetched_at TIMESTAMP_NTZ, payload STRING"
 
@@ -30,16 +32,8 @@ def feed_schema(table: RawTable):
     return struct_of(f"{table.ddl}, {LOAD} INT, {LANDED} TIMESTAMP_NTZ")
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(source)
-
-
-def _loads_in(batch: DataFrame) -> list[int]:
-    """The load numbers of one micro-batch (one small row per load)."""
-    return sorted(int(r[0]) for r in batch.select(LOAD).distinct().collect())
+def read_stream(spark: SparkSession, source: str, schema) -> DataFrame:
+    return spark.readStream.schema(schema).format("parquet").load(source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -51,15 +45,48 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint: str, ledger: Ledger,
+                        apply: Callable[[int, DataFrame], None]) -> None:
+    """Take all files landed in ``source`` and apply their loads in ascending order.
+
+    A load may come in any number of files, and a micro-batch may hold any of them.  So
+    arriving rows are only stored at first; once every landed file is taken, ``apply`` gets
+    each load with all of its rows.  A run that was stopped in between applies the loads of
+    the stored rows again, so ``apply`` must skip what it has recorded.  The files of a load
+    must be landed before a run starts: rows for a load of an earlier run, or an older one,
+    raise an error and are never skipped.
+    """
+    arrived, settled = f"arrivals.{table.name}", f"settled.{table.name}"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in ledger.applied(arrived):
+            folder = wh.new_folder(arrived)
+            batch.write.parquet(folder)
+            ledger.record(arrived, batch_id, folder)
+
+    schema = feed_schema(table)
+    _run(read_stream(wh.spark, source, schema), keep, checkpoint)
+    # the batches up to a settled one are applied; its note is the last load among them
+    last_batch = max(ledger.applied(settled), default=-1)
+    new = sorted(b for b in ledger.applied(arrived) if b > last_batch)
+    if not new:
+        return
+    rows = wh.spark.read.schema(schema).parquet(*[ledger.folder_of(arrived, b) for b in new])
+    loads = sorted(int(r[0]) for r in rows.select(LOAD).distinct().collect())
+    last_load = int(ledger.folder_of(settled, last_batch)) if last_batch >= 0 else None
+    if loads and last_load is not None and loads[0] <= last_load:
+        raise OutOfOrderLoad(f"rows of load {loads[0]} arrived after load {last_load} was applied")
+    for n in loads:
+        apply(n, rows.filter(F.col(LOAD) == n))
+    if loads:
+        ledger.record(settled, new[-1], str(loads[-1]))
+
+
 def stream_booking_upserts(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str, ledger: Ledger) -> DataFrame:
     """Keep raw bookings current from the booking feed read as a stream."""
     loader = ResumableLoader(wh, RAW_BOOKINGS, ledger)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        for n in _loads_in(batch):
-            loader.apply(n, batch.filter(F.col(LOAD) == n))
-
-    _run(read_stream(spark, source, feed_schema(RAW_BOOKINGS)), handle, checkpoint)
+    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, loader.apply)
     return wh.table(RAW_BOOKINGS.name)
 
 
@@ -74,13 +101,11 @@ def stream_worker_history(spark: SparkSession, wh: Warehouse, source: str, check
         step=lambda stored, raw: snapshot_step(stored, raw, ["worker_id"]),
     )
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        for n in _loads_in(batch):
-            loader.apply(n, batch.filter(F.col(LOAD) == n))
-            if n not in snaps.applied():
-                snaps.apply(n, wh.table(RAW_WORKERS.name))
+    def apply(n: int, rows: DataFrame) -> None:
+        loader.apply(n, rows)
+        snaps.apply(n, wh.table(RAW_WORKERS.name))
 
-    _run(read_stream(spark, source, feed_schema(RAW_WORKERS)), handle, checkpoint)
+    _apply_landed_loads(wh, RAW_WORKERS, source, checkpoint, ledger, apply)
     return wh.table(name)
 
 
@@ -126,7 +151,7 @@ def stream_weather_payloads(spark: SparkSession, wh: Warehouse, source: str, che
         loader.apply(batch_id, rows)
         wh.replace(wh.table(TRIAGE_LOG).unionByName(log), TRIAGE_LOG)
 
-    _run(read_stream(spark, source, struct_of(PAYLOAD_DDL), files_per_batch=None), handle, checkpoint)
+    _run(read_stream(spark, source, struct_of(PAYLOAD_DDL)), handle, checkpoint)
     return wh.table(WEATHER_STATE).select(*RAW_WEATHER.columns)
 
 
@@ -187,23 +212,19 @@ def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpo
         ),
     )
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        for n in _loads_in(batch):
-            if n in state_loader.applied():
-                continue
-            rows = batch.filter(F.col(LOAD) == n)
-            loader.apply(n, rows)
-            ids = rows.select(trim_spaces("booking_id").alias("_id")).distinct()
-            old = _staged_in(wh, ledger.folder_before(RAW_BOOKINGS.name, n), ids)
-            new = _staged_in(wh, ledger.folder_of(RAW_BOOKINGS.name, n), ids)
-            delta = _contributions(marts.fact_bookings(old), -1).unionByName(
-                _contributions(marts.fact_bookings(new), 1)
-            )
-            state_loader.apply(n, delta)
-            if on_load is not None:
-                on_load(n, delta)
-
-    _run(read_stream(spark, source, feed_schema(RAW_BOOKINGS)), handle, checkpoint)
+    def apply(n: int, rows: DataFrame) -> None:
+        loader.apply(n, rows)
+        ids = rows.select(trim_spaces("booking_id").alias("_id")).distinct()
+        old = _staged_in(wh, ledger.folder_before(RAW_BOOKINGS.name, n), ids)
+        new = _staged_in(wh, ledger.folder_of(RAW_BOOKINGS.name, n), ids)
+        delta = _contributions(marts.fact_bookings(old), -1).unionByName(
+            _contributions(marts.fact_bookings(new), 1)
+        )
+        state_loader.apply(n, delta)
+        if on_load is not None:
+            on_load(n, delta)
+
+    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, apply)
     return totals_view(wh.table(TOTALS_STATE))
 
 
@@ -219,17 +240,23 @@ def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkp
     late booking re-scores the later rows of its city) and replace those cities' rows in
     ``marts.anomalies_daily``; other cities keep theirs.
     """
-    wh.ensure_table("marts.anomalies_daily", ANOMALIES_DDL)
+    wh.ensure_raw_tables()
     weather = wh.table(RAW_WEATHER.name)
+    anomalies = RawTable("marts.anomalies_daily", "", ANOMALIES_DDL, ("date", "city"))
+    wh.ensure_table(anomalies.name, ANOMALIES_DDL)
 
-    def rescore(_load_no: int, delta: DataFrame) -> None:
+    def rescore(n: int, delta: DataFrame) -> None:
         cities = delta.select(F.col("city").alias("_c")).distinct()
+
+        def replace_cities(stored: DataFrame, scored: DataFrame) -> DataFrame:
+            return stored.join(cities, stored["city"].eqNullSafe(cities["_c"]), "left_anti").unionByName(scored)
+
         totals = totals_view(wh.table(TOTALS_STATE))
         touched = totals.join(cities, totals["city"].eqNullSafe(cities["_c"]), "left_semi")
-        scored = marts.anomalies_daily(marts.metrics_daily_from_totals(touched, weather))
-        stored = wh.table("marts.anomalies_daily")
-        kept = stored.join(cities, stored["city"].eqNullSafe(cities["_c"]), "left_anti")
-        wh.replace(kept.unionByName(scored), "marts.anomalies_daily")
+        # recorded like any load, so a stop before this write is made up for by the next run
+        ResumableLoader(wh, anomalies, ledger, step=replace_cities).apply(
+            n, marts.anomalies_daily(marts.metrics_daily_from_totals(touched, weather))
+        )
 
     stream_daily_totals(spark, wh, source, checkpoint, ledger, on_load=rescore)
     return wh.table("marts.anomalies_daily")
