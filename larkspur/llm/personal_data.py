@@ -23,8 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a run of these characters, an @ and a domain.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Starts only where a run of digits does, as a later start in the run cannot match either.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -74,13 +77,26 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def email_spans(text: str) -> list[tuple[int, int]]:
+    """Leftmost e-mail addresses, found from their @ so that long runs of letters cost one look."""
+    spans, free = [], 0
+    at = text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            spans.append((start, domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+    return spans
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Leftmost spans of the fixed patterns, by kind and start; a match that fails its check is
     dropped without looking inside it."""
     digits_of = lambda m: re.sub("[^0-9]", "", m.group())
-    spans = []
-    if "@" in text:
-        spans += [("email", *m.span()) for m in EMAIL.finditer(text)]
+    spans = [("email", *span) for span in email_spans(text)]
     if re.search("[0-9]", text):
         spans += [("ip", *m.span()) for m in IP.finditer(text) if all(int(p[-4:]) <= 255 and not p[:-4].strip("0") for p in m.group().split("."))]
         spans += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(d := digits_of(m)) <= 19 and luhn(d)]
@@ -95,8 +111,10 @@ def vote(yes: bool, no: bool) -> str:
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[Candidate]:
     """Spans that may be credentials or account numbers and do not overlap ``taken`` ones."""
     found = []
-    busy = sorted((a, b) for _, a, b in taken)
-    free = lambda a, b: all(b <= x or a >= y for x, y in busy)
+    busy = np.zeros(len(text), dtype=bool) if taken else None
+    for _, a, b in taken:
+        busy[a:b] = True
+    free = lambda a, b: busy is None or not busy[a:b].any()
     flags = lambda *values: "".join("1" if v else "0" for v in values)
     if "=" in text or ":" in text:
         for m in ASSIGNED.finditer(text):
@@ -114,9 +132,13 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[Candidate]:
             hexadecimal = not re.search("[^0-9a-fA-F]", value)
             found.append(Candidate("secret", *m.span(2), votes, flags(digit, letter, listed, hexadecimal, len(value) >= 12, "." in value)))
     if re.search("[0-9]{2}", text):
+        if found:
+            busy = np.zeros(len(text), dtype=bool) if busy is None else busy
+            for c in found:
+                busy[c.start:c.end] = True
         for m in NUMBER.finditer(text):
             digits = m.group().replace("-", "")
-            if len(digits) < 8 or not free(*m.span()) or any(c.start < m.end() and m.start() < c.end for c in found):
+            if len(digits) < 8 or not free(*m.span()):
                 continue
             around = text[max(0, m.start() - AROUND):m.end() + AROUND]
             checked = 13 <= len(digits) <= 19 and luhn(digits)
