@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from larkspur.session import shared_root
 
+#: Links in one partition of a contracted table, which shrinks from round to round.
+PARTITION_LINKS = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node that occurs in ``links`` (columns ``a`` and ``b``, long).
@@ -15,37 +18,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins them.  Each round merges every node into the neighbour (or itself) that comes first
     by a hash of the ids, and keeps only the links between different merged nodes.  A star
     takes two rounds, and as hashes rise and fall at random along a chain, a long chain loses
-    a constant share of its nodes each round.  The
-    links of a node are reduced by an aggregate, never gathered, and each round is
-    checkpointed, so a lost executor does not repeat earlier rounds.
+    a constant share of its nodes each round.  The links of a node are reduced by an
+    aggregate, never gathered.
+
+    A round is one job, whose links are checkpointed, so a lost executor does not repeat
+    earlier rounds.  The rounds' merges are put together once, at the end.
 
     An empty table gives an empty result; repeated links and links of a node with itself
     change nothing.
     """
     shared_root(links.sparkSession)
+    order = lambda node: F.struct(F.xxhash64(node), F.col(node).alias("node"))
     links = links.select("a", "b").distinct().checkpoint()
-    labels = None
-    while True:
-        order = lambda node: F.struct(F.xxhash64(node), node.alias("node"))
-        step = (
-            links.select("a", "b").union(links.select("b", "a"))
-            .groupBy("a").agg(F.min(order(F.col("b"))).alias("first"))
-            .select(F.col("a").alias("node"),
-                    F.least(order(F.col("a")), F.col("first"))["node"].alias("component"))
-            .checkpoint()
+    rounds = []
+    while n := links.count():
+        link = lambda a, b: F.struct(F.col(a).alias("node"), F.col(b).alias("other"))
+        merged = (
+            links.select(F.inline(F.array(link("a", "b"), link("b", "a")))).groupBy("node").agg(F.min(order("other")).alias("first"))
+            .select("node", F.least(order("node"), "first")["node"].alias("component"))
         )
-        if labels is None:
-            labels = step
-        else:
-            moved = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
-            labels = labels.join(moved, "component", "left").select(
-                "node", F.coalesce("next", "component").alias("component")
-            ).checkpoint()
-        merged = lambda side: step.select(F.col("node").alias(side), F.col("component").alias(f"{side}_to"))
+        rounds.append(merged)
+        side = lambda c: merged.select(F.col("node").alias(c), F.col("component").alias(f"{c}_to"))
+        parts = max(links.sparkSession.sparkContext.defaultParallelism, n // PARTITION_LINKS)
         links = (
-            links.join(merged("a"), "a").join(merged("b"), "b")
+            links.join(side("a"), "a").join(side("b"), "b")
             .select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))
-            .filter("a <> b").distinct().checkpoint()
+            .filter("a <> b").distinct().coalesce(parts).checkpoint()
         )
-        if links.isEmpty():
-            return labels
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = rounds[0]
+    for merged in rounds[1:]:
+        moved = merged.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        labels = labels.join(moved, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
+    return labels.checkpoint()
