@@ -14,7 +14,6 @@ def match_versions(
     event_key: Column,
     version_key: Column,
     at: str,
-    event_id: str,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     prefer: Sequence[Column] = (),
@@ -22,21 +21,24 @@ def match_versions(
     """Left-join each event to the version of its key valid at time ``at``
     (``valid_from <= at < valid_to``, an open ``valid_to`` meaning no end).
 
-    The join is an equi-join on the key with the interval as a residual filter, so it
-    partitions on the key; a key's versions are few.  When several versions match, the
-    latest ``valid_from`` wins, then ``prefer``.  The pick is a window on the join key
-    and the event id, which reuses the join's partitioning instead of shuffling again.
-    Version columns are prefixed with ``_v_``.
+    When several versions are valid, the latest ``valid_from`` wins, then ``prefer``.  That
+    choice is made on the versions alone, which are few: their starts and ends cut a key's
+    time into spans, and each span gets its winning version.  An event then meets at most one
+    span, so nothing follows the join and a key behind many events, or a missing one, can be
+    split between tasks.  Version columns are prefixed with ``_v_``.
     """
     v = versions.select(*[F.col(c).alias(f"_v_{c}") for c in versions.columns], version_key.alias("_v_key"))
-    e = events.withColumn("_e_key", event_key)
-    cond = (
-        (F.col("_e_key") == F.col("_v_key"))
-        & (F.col(f"_v_{valid_from}") <= F.col(at))
-        & (F.col(f"_v_{valid_to}").isNull() | (F.col(at) < F.col(f"_v_{valid_to}")))
+    start, end = F.col(f"_v_{valid_from}"), F.col(f"_v_{valid_to}")
+    spans = (
+        v.select(F.col("_v_key").alias("_key"), F.explode(F.array(start, end)).alias("_from"))
+        .filter("_key is not null and _from is not null").distinct()
+        .withColumn("_to", F.lead("_from").over(Window.partitionBy("_key").orderBy("_from")))
     )
-    joined = e.join(v, cond, "left")
-    w = Window.partitionBy("_e_key", event_id).orderBy(
-        F.col(f"_v_{valid_from}").desc_nulls_last(), *prefer
+    valid = (F.col("_key") == F.col("_v_key")) & (start <= F.col("_from")) & (end.isNull() | (F.col("_from") < end))
+    best = Window.partitionBy("_key", "_from").orderBy(start.desc_nulls_last(), *prefer)
+    chosen = spans.join(v, valid).withColumn("_pick", F.row_number().over(best)).filter("_pick = 1").drop("_pick", "_v_key")
+    within = (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    return (
+        events.withColumn("_e_key", event_key)
+        .join(chosen, (F.col("_e_key") == F.col("_key")) & within, "left").drop("_key", "_from", "_to")
     )
-    return joined.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick", "_v_key")

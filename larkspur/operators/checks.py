@@ -74,14 +74,16 @@ def check_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     for c in checks:
         if c.kind == "not_null":
             not_null.setdefault(c.table, []).append(c.column)
-    null_counts = {
-        t: tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for t, cols in not_null.items()
-    }
+    for t, cols in not_null.items():
+        counts = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in cols])
+        parts.append(counts.select(F.inline(each)).select(
+            F.lit(t).alias("table_name"), "column_name", F.lit("not_null").alias("check_kind"), F.col("failures").cast("bigint")
+        ))
     for c in checks:
         if c.kind == "not_null":
-            failures = null_counts[c.table].select(F.col(c.column).alias("failures"))
-        elif c.kind == "unique":
+            continue
+        if c.kind == "unique":
             failures = check_unique(tables[c.table], c.column).agg(F.count(F.lit(1)).alias("failures"))
         elif c.kind == "relationships":
             failures = count_orphans(tables[c.table], c.column, tables[c.parent], c.parent_column)

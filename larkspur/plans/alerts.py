@@ -88,7 +88,7 @@ def build_recent_anomalies(spark: SparkSession, landing: str) -> DataFrame:
 
 def build_anomaly_alert(spark: SparkSession, landing: str) -> DataFrame:
     """The digest over the stored anomalies mart; delivering the text is the caller's job."""
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     metrics = wh.replace(marts.metrics_from_feeds(spark, landing), "marts.metrics_daily")
     stored = wh.replace(marts.anomalies_daily(metrics), "marts.anomalies_daily")
     return anomaly_digest(stored, ALERT_AS_OF, ALERT_LOOKBACK_DAYS)

@@ -177,7 +177,6 @@ def bookings_with_worker_as_of(fact: DataFrame, history: DataFrame) -> DataFrame
         F.col("worker_id"),
         trim_spaces("worker_id"),
         "requested_at",
-        "booking_id",
         prefer=[F.col("_v_worker_type").asc_nulls_last(), F.col("_v_city").asc_nulls_last(),
                 F.col("_v_is_active").asc_nulls_last()],
     )

@@ -66,7 +66,7 @@ def seed_raw_from_feeds(spark: SparkSession, wh: Warehouse, landing: str) -> Non
 
 
 def build_refresh_marts(spark: SparkSession, landing: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     seed_raw_from_feeds(spark, wh, landing)
     return refresh_marts(wh)
 
@@ -74,7 +74,7 @@ def build_refresh_marts(spark: SparkSession, landing: str) -> DataFrame:
 def build_fact_bookings_clustered_write(spark: SparkSession, landing: str) -> DataFrame:
     """Store the fact clustered by (requested_date, city), then rebuild it from the
     stored table itself: the replacement never leaves a missing or partial table."""
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     wh.replace(marts.fact_from_feeds(spark, landing), "marts.fact_bookings", sort_by=marts.FACT_CLUSTER)
     again = wh.table("marts.fact_bookings")
     return wh.replace(again, "marts.fact_bookings", sort_by=marts.FACT_CLUSTER)

@@ -235,36 +235,36 @@ def build_monthly_city_kpis(spark: SparkSession, landing: str) -> DataFrame:
 
 def build_worker_snapshot(spark: SparkSession, landing: str) -> DataFrame:
     """The history after every load, kept in ``staging.workers_snapshot``."""
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     return wh.replace(worker_snapshot(spark, landing), "staging.workers_snapshot")
 
 
 def build_dim_customer(spark: SparkSession, landing: str) -> DataFrame:
-    return Warehouse(spark).replace(dim_customer(staged_customers(spark, landing)), "marts.dim_customer")
+    return Warehouse.fresh(spark).replace(dim_customer(staged_customers(spark, landing)), "marts.dim_customer")
 
 
 def build_dim_worker(spark: SparkSession, landing: str) -> DataFrame:
-    return Warehouse(spark).replace(dim_worker(staged_workers(spark, landing)), "marts.dim_worker")
+    return Warehouse.fresh(spark).replace(dim_worker(staged_workers(spark, landing)), "marts.dim_worker")
 
 
 def build_dim_worker_history(spark: SparkSession, landing: str) -> DataFrame:
-    return Warehouse(spark).replace(
+    return Warehouse.fresh(spark).replace(
         dim_worker_history(worker_snapshot(spark, landing)), "marts.dim_worker_history"
     )
 
 
 def build_dim_worker_current(spark: SparkSession, landing: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     history = wh.replace(dim_worker_history(worker_snapshot(spark, landing)), "marts.dim_worker_history")
     return wh.replace(dim_worker_current(history), "marts.dim_worker_current")
 
 
 def build_metrics_daily(spark: SparkSession, landing: str) -> DataFrame:
-    return Warehouse(spark).replace(metrics_from_feeds(spark, landing), "marts.metrics_daily")
+    return Warehouse.fresh(spark).replace(metrics_from_feeds(spark, landing), "marts.metrics_daily")
 
 
 def build_anomalies_daily(spark: SparkSession, landing: str) -> DataFrame:
-    wh = Warehouse(spark)
+    wh = Warehouse.fresh(spark)
     metrics = wh.replace(metrics_from_feeds(spark, landing), "marts.metrics_daily")
     return wh.replace(anomalies_daily(metrics), "marts.anomalies_daily")
 

@@ -115,9 +115,8 @@ def risk_features(fact: DataFrame, customers: DataFrame, workers: DataFrame) ->
     hist = fact.filter(finished & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("is_canceled").alias("_c")
     )
-    x = fact.join(hist, "customer_id", "left").join(
-        customers.select("customer_id", F.col("created_at").alias("_joined")), "customer_id", "left"
-    ).join(workers.select("worker_id", "worker_type", F.col("is_active").alias("_active")), "worker_id", "left")
+    joined = customers.select("customer_id", F.col("created_at").alias("_joined"))
+    x = fact.join(hist.join(joined, "customer_id", "full"), "customer_id", "left").join(workers.select("worker_id", "worker_type", F.col("is_active").alias("_active")), "worker_id", "left")
     own_n = F.when(finished, 1).otherwise(0)
     own_c = F.col("is_canceled")
     prior_n = F.when(F.col("_n").isNotNull(), F.greatest(F.col("_n") - own_n, F.lit(0))).otherwise(F.lit(0))

@@ -12,6 +12,7 @@ from larkspur.operators.checks import check_relationships, check_report, check_u
 from larkspur.plans import marts
 from larkspur.plans.staging import raw_table, raw_weather, staged_bookings, staged_customers, staged_workers
 from larkspur.schemas import BOOKING_COLUMNS, CSV_TABLES, DECLARED_CHECKS, RAW_BOOKINGS, RAW_TABLES
+from larkspur.session import new_run_folder
 from larkspur.sources.feeds import LANDED, LOAD, read_feed
 
 
@@ -40,7 +41,21 @@ def data_check_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_data_check_report(spark: SparkSession, landing: str) -> DataFrame:
-    return data_check_report(model_tables(spark, landing))
+    """The report over all landed feeds; each model is computed and stored once, then checked."""
+    folder = new_run_folder(spark, "checked")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    tables = {}
+    for name, df in model_tables(spark, landing).items():
+        if name == "metrics_daily":
+            df = marts.metrics_daily(tables["fact_bookings"], raw_weather(spark, landing))
+        elif name == "dim_worker_current":
+            df = marts.dim_worker_current(tables["dim_worker_history"])
+        tables[name] = stored(name, df)
+    return data_check_report(tables)
 
 
 def raw_duplicate_keys(raw: dict[str, DataFrame]) -> DataFrame:
@@ -156,7 +171,7 @@ def build_quarantine_booking_rows(spark: SparkSession, landing: str) -> DataFram
     """Quarantined rows, written to ``ops.quarantined_bookings``; the rest load as usual."""
     from larkspur.sources.tables import Warehouse
 
-    return Warehouse(spark).replace(
+    return Warehouse.fresh(spark).replace(
         quarantine_rows(read_feed(spark, landing, "booking_feed")), "ops.quarantined_bookings"
     )
 

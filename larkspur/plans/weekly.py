@@ -210,7 +210,7 @@ def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
     """One check report per weekly load, kept in ``ops.weekly_check_reports``."""
     from larkspur.sources.tables import Warehouse
 
-    return Warehouse(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")
+    return Warehouse.fresh(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")
 
 
 # ---------------------------------------------------------------- oracle SQL (brute force)

@@ -45,13 +45,18 @@ def struct_of(ddl: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class RawTable:
-    """A keyed raw table fed by weekly loads of one landed feed."""
+    """A keyed raw table fed by weekly loads of one landed feed.
+
+    Only a table with ``free_text`` may have line ends inside its CSV fields; files of the
+    others are read by many tasks at once.
+    """
 
     name: str
     feed: str
     ddl: str
     keys: tuple[str, ...]
     version: str = "updated_at"
+    free_text: bool = True
 
     @property
     def schema(self) -> T.StructType:
@@ -64,7 +69,7 @@ class RawTable:
 
 RAW_CUSTOMERS = RawTable("raw.customers", "customer_feed", CUSTOMERS_DDL, ("customer_id",))
 RAW_WORKERS = RawTable("raw.workers", "worker_feed", WORKERS_DDL, ("worker_id",))
-RAW_BOOKINGS = RawTable("raw.bookings", "booking_feed", BOOKINGS_DDL, ("booking_id",))
+RAW_BOOKINGS = RawTable("raw.bookings", "booking_feed", BOOKINGS_DDL, ("booking_id",), free_text=False)
 RAW_WEATHER = RawTable("raw.weather", "weather_payloads", WEATHER_DDL, ("city", "date"))
 CSV_TABLES = (RAW_CUSTOMERS, RAW_WORKERS, RAW_BOOKINGS)
 RAW_TABLES = CSV_TABLES + (RAW_WEATHER,)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.schemas import NAMESPACES, RAW_TABLES, WATERMARKS_DDL
-from larkspur.session import new_run_folder
+from larkspur.session import new_run_folder, shared_root
 
 
 def _plain(path: str) -> str:
@@ -26,13 +26,22 @@ def _plain(path: str) -> str:
 
 
 class Warehouse:
-    """Namespaces ``raw``, ``staging``, ``marts`` and ``ops`` rooted in one folder."""
+    """Namespaces ``raw``, ``staging``, ``marts`` and ``ops`` rooted in one folder.
+
+    The default root is the same for every job that shares ``spark.checkpoint.dir``, so a
+    later job sees the tables of an earlier one.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_run_folder(spark, "warehouse")).rstrip("/")
+        self.root = (root or f"{shared_root(spark)}/larkspur/warehouse").rstrip("/")
         self._owned: set[str] = set()
 
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> Warehouse:
+        """A warehouse without tables, in a folder of its own, for a report built from scratch."""
+        return cls(spark, new_run_folder(spark, "warehouse"))
+
     def location(self, name: str) -> str:
         db, table = self._split(name)
         return f"{self.root}/{db}/{table}"

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.functions import minutes_between, percent
+from larkspur.operators.asof import match_versions
 from larkspur.operators.checks import check_report
 from larkspur.operators.history import snapshot_step
 from larkspur.operators.merge import conform_batch, incremental_merge, upsert
 from larkspur.plans import alerts, marts, staging
 from larkspur.schemas import Check, RAW_BOOKINGS
+from larkspur.sources.tables import Warehouse
 from larkspur.sources.weather import NoUsablePayload, decode_payloads, require_usable, triage_payloads
 
 T = dt.datetime
@@ -204,3 +206,25 @@ def test_conform_batch(spark):
     bad = conform_batch(spark.createDataFrame([("abc",)], "PRICE string"), RAW_BOOKINGS.schema)
     with pytest.raises(Exception):
         bad.collect()
+
+
+def test_events_meet_the_version_valid_at_their_time(spark):
+    versions = spark.createDataFrame(
+        [("w", 1, 10, "first"), ("w", 5, 7, "inner"), ("w", 12, None, "open"), ("w", 12, None, "later name"), (None, 0, None, "no key")],
+        "k string, valid_from int, valid_to int, name string",
+    )
+    events = spark.createDataFrame(
+        [(i, "w", t) for i, t in enumerate([0, 1, 5, 7, 10, 12, 99])] + [(7, "w", None), (8, None, 5), (9, "x", 5)], "id int, k string, at int"
+    )
+    found = match_versions(events, versions, F.col("k"), F.col("k"), "at", prefer=[F.col("_v_name").desc()])
+    assert {r["id"]: r["_v_name"] for r in found.collect()} == {
+        0: None, 1: "first", 2: "inner", 3: "first", 4: None, 5: "open", 6: "open", 7: None, 8: None, 9: None
+    }
+    assert found.count() == 10
+
+
+def test_default_warehouse_keeps_its_tables(spark):
+    Warehouse(spark).replace(spark.range(3), "ops.kept_between_jobs")
+    later = Warehouse(spark)
+    later.ensure_table("ops.kept_between_jobs", "id LONG")
+    assert later.table("ops.kept_between_jobs").count() == 3
