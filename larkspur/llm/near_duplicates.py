@@ -55,6 +55,15 @@ def least_shared(k: int, percent: int) -> int:
     return max(1, math.floor(k * p - 3 * math.sqrt(k * p * (1 - p))))
 
 
+def surely_shared(n: int, k: int, percent: int) -> int:
+    """Fewest retained values that a whole set of ``n <= k`` values shares with a similar set.
+
+    A partner of more than ``k`` values keeps only ``k``, and all it leaves out may be shared.
+    """
+    partners = range(-(-percent * n // 100), 100 * n // percent + 1)
+    return max(1, min(-(-percent * (n + m) // (100 + percent)) - max(0, m - k) for m in partners))
+
+
 def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     """Add ``n_shingles``, the set's fingerprint ``set_a``, ``set_b`` and ``sketch``.
 
@@ -134,15 +143,14 @@ def rare_postings(nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """``value`` and ``node`` for the rarest retained values of each sketch.
 
     A pair shares at least ``s`` of its retained values, so it also shares one of the
-    ``size - s + 1`` rarest of either.  A whole set of ``n`` values, which a small document
-    keeps, shares ``ceil(n * percent / 100)`` with certainty.
+    ``size - s + 1`` rarest of either.  For a small document, which keeps its whole set,
+    ``s`` is certain.
     """
     values = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     known = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     size = F.least("n_shingles", F.lit(k))
-    shared = F.when(F.col("n_shingles") > k, F.lit(least_shared(k, percent))).otherwise(
-        F.ceil(F.col("n_shingles") * percent / 100)
-    )
+    whole = F.array(*[F.lit(surely_shared(n, k, percent)) for n in range(1, k + 1)])
+    shared = F.coalesce(F.get(whole, (F.col("n_shingles") - 1).cast("int")), F.lit(least_shared(k, percent)))
     return (
         values.join(known, "value")
         .groupBy("node").agg(

@@ -56,6 +56,19 @@ def test_near_duplicates_equal_comparing_all(spark, monkeypatch, short_list):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_around_the_sketch_size(spark):
+    """Pairs of a small set and a larger one that holds it, with 80 to 100 % of its shingles."""
+    draw = random.Random(4)
+    rows = []
+    for n in (30, 31, 32, 33, 34):
+        for m in range(n, n * 5 // 4 + 1):
+            for _ in range(8):
+                words = [f"u{draw.randrange(10**9)}" for _ in range(m + 1)]
+                rows += [(len(rows), " ".join(words[:n + 1])), (len(rows) + 1, " ".join(words))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(5, 5), (3, 4)]
     labels = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
