@@ -56,14 +56,19 @@ def ngram_ids(text: str) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` rows of each language, chosen by a hash of their text."""
+    """At most ``per_language`` different texts of each language, chosen by a hash of the text.
+
+    Copies count once, so a text that is repeated many times takes no place from others.
+    """
     known = docs.filter("lang is not null and text is not null").select("lang", "text")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     order = F.xxhash64("text")
+    # different texts are counted by their hashes, which spares a shuffle of all texts
+    counts = known.select("lang", order.alias("h")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     # a thin share of a frequent language is enough; the window then cuts it to size
     thin = F.pmod(order, F.lit(1 << 20)) * F.col("n") <= F.lit(4 * per_language << 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "text"))
-    return known.join(counts, "lang").filter(thin).withColumn("place", place).filter(F.col("place") <= per_language)
+    drawn = known.join(counts, "lang").filter(thin).select("lang", "text").distinct()
+    return drawn.withColumn("place", place).filter(F.col("place") <= per_language)
 
 
 def fit_language_model(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:

@@ -12,7 +12,7 @@ import pytest
 
 from larkspur.llm import near_duplicates
 from larkspur.llm.components import connected_components
-from larkspur.llm.language import fit_language_model, score_texts
+from larkspur.llm.language import fit_language_model, labelled_sample, score_texts
 from larkspur.llm.licenses import SENTENCES, anchored, recognise_licenses
 from larkspur.llm.main_text import main_text
 from larkspur.llm.near_duplicates import near_duplicate_groups
@@ -123,3 +123,9 @@ def test_language_of_held_out_texts(spark):
     model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
     languages, scores = score_texts(model, [text("aa"), text("bb"), None, "", "12 !", "x" * 10**6])
     assert languages[:5] == ["aa", "bb", "und", "und", "und"] and ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_copies_take_no_place_in_the_language_sample(spark):
+    rows = spark.range(20000).selectExpr("'aa' lang", "if(id < 30, concat('text ', id), 'copied text') text")
+    drawn = [r.text for r in labelled_sample(rows, 20).collect()]
+    assert len(drawn) == len(set(drawn)) == 20
