@@ -35,7 +35,7 @@ KINDS = ("email", "ip", "card", "phone")
 LEARNT = ("account", "secret")
 
 #: A named value, as in password=x, or token: "x".
-ASSIGNED = re.compile(r"""([A-Za-z][A-Za-z_-]{1,30})["']?[ ]{0,2}[=:][ ]{0,2}["']?([A-Za-z0-9+/_.~-]{6,200})""")
+ASSIGNED = re.compile(r"""([A-Za-z][A-Za-z_-]{1,30})["']?[ ]{0,2}[=:][ ]{0,2}["']?([A-Za-z0-9+/_.~-]{6,})""")
 #: A run of digits in usual groups, such as an account or social security number.
 NUMBER = re.compile(r"(?<![0-9A-Za-z.+-])[0-9]{2,19}(?:-[0-9]{2,12}){0,4}(?![0-9A-Za-z]|[.-][0-9])")
 

@@ -107,6 +107,14 @@ def test_personal_data(spark):
     assert fit_span_model(docs.limit(0)) == SpanModel({})
 
 
+def test_long_credentials_are_masked_whole(spark):
+    # made up for the test
+    value = "".join(random.Random(6).choices("abcdefXYZ0123456789_-", k=1000))
+    text = f"Use token={value} here."
+    model = fit_span_model(spark.createDataFrame([(text,)] * 5, "text string"))
+    assert masked(text, model) == "Use token=[secret] here."
+
+
 def test_licenses(spark):
     assert all(map(anchored, SENTENCES.values()))
     bsd = [SENTENCES[s].capitalize() + "." for s in ("bsd-intro", "bsd-source", "bsd-binary", "bsd-names")]
