@@ -113,14 +113,21 @@ def phrase_places(lists: dict[int, np.ndarray], phrase: tuple[int, ...]) -> np.n
     return found
 
 
-def near_places(lists: dict[int, np.ndarray], phrase: tuple[int, ...], span: int) -> np.ndarray:
-    """Places of the rarest term with every term of ``phrase`` less than ``span`` away."""
+def near_rows(lists: dict[int, np.ndarray], phrase: tuple[int, ...], span: int, first: np.ndarray) -> np.ndarray:
+    """Documents with every term of ``phrase`` less than ``span`` away from its rarest one.
+
+    ``first`` holds the first place of each document and of the one that would follow.
+    """
     terms = sorted(set(phrase), key=lambda t: len(lists[t]))
     found = lists[terms[0]]
+    row = np.searchsorted(first, found, side="right") - 1
+    low, high = np.maximum(found - span + 1, first[row]), np.minimum(found + span, first[row + 1])
     for t in terms[1:]:
-        low = np.searchsorted(lists[t], found - span, side="right")
-        found = found[low < np.searchsorted(lists[t], found + span)]
-    return found
+        if not len(row):
+            break
+        near = np.searchsorted(lists[t], low) < np.searchsorted(lists[t], high)
+        row, low, high = row[near], low[near], high[near]
+    return np.unique(row)
 
 
 def find_passages(index: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -153,14 +160,11 @@ def find_passages(index: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def _matches(index: DataFrame, asked: DataFrame, window: int) -> DataFrame:
     spark = index.sparkSession
-    windows, runs = defaultdict(set), defaultdict(set)
+    windows = defaultdict(set)
     for item, terms in asked.toLocalIterator():
-        last = max(1, len(terms) - window + 1)
-        for at in range(last):
+        for at in range(max(1, len(terms) - window + 1)):
             windows[tuple(terms[at:at + window])].add(item)
-        for at in range(0, last, window):
-            runs[tuple(terms[at:at + window])].add(item)
-    sent = spark.sparkContext.broadcast((dict(windows), dict(runs)))
+    sent = spark.sparkContext.broadcast(dict(windows))
 
     def run(part: pa.Table) -> pa.Table:
         term = part.column("term").combine_chunks()
@@ -172,16 +176,13 @@ def _matches(index: DataFrame, asked: DataFrame, window: int) -> DataFrame:
         n_words = docs.column("n_words").to_numpy()
         first = np.concatenate([[0], np.cumsum(n_words + 1)])
         hits, items, near = defaultdict(set), defaultdict(set), defaultdict(set)
-        windows, runs = sent.value
-        for phrase, ids in windows.items():
+        for phrase, ids in sent.value.items():
             if all(t in lists for t in phrase):
                 for at in phrase_places(lists, phrase).tolist():
                     row = int(np.searchsorted(first, at, side="right")) - 1
                     hits[row].update(range(at - int(first[row]), at - int(first[row]) + len(phrase)))
                     items[row] |= ids
-        for phrase, ids in runs.items():
-            if all(t in lists for t in phrase):
-                for row in set((np.searchsorted(first, near_places(lists, phrase, 2 * window), side="right") - 1).tolist()):
+                for row in near_rows(lists, phrase, 2 * window, first).tolist():
                     near[row] |= ids
         rows = sorted({*hits, *near})
         column = lambda of, kind: pa.array([sorted(i for i in of[r] if i is not None) for r in rows], pa.list_(kind))

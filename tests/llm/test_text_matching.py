@@ -86,6 +86,15 @@ def test_contamination_counts_words_in_passages(spark):
     assert not any(r.n_hit for r in contamination(table, asked.limit(0)).collect())
 
 
+def test_passages_in_changed_order(spark):
+    words = [f"q{i}" for i in range(25)]
+    docs = [(1, " ".join(reversed(words[12:]))), (2, " ".join(words[12:])), (3, " ".join(words[:7])), (4, " ".join(words[7:13]))]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    asked = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    got = {r.doc_id: (r.n_items, r.n_near_items) for r in contamination(table, asked).collect()}
+    assert got == {1: (0, 1), 2: (1, 1), 3: (0, 0), 4: (0, 0)}
+
+
 def test_main_text_without_menus_and_comments():
     page = (
         "<html><head><title>No</title></head><body><nav><ul><li>Menu</ul></nav><div class='cookie-notice'>We use cookies.</div>"
