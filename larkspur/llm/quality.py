@@ -25,7 +25,7 @@ MOST_REPEATED_PERCENT = 30
 SHARES = {
     "symbols_in_chars": 0.005,
     "upper_case_in_chars": 0.03,
-    "repeated_in_words": 0.05,
+    "repeated_in_words": 0.01,
     "repeated_lines_per_word": 0.01,
     "chars_per_word": 0.5,
 }

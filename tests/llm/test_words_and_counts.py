@@ -48,6 +48,14 @@ def test_quality_counts(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_repeated_words_far_above_their_source_are_dropped(spark):
+    words = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    rows = [(i, words(i, 80), "en", "s") for i in range(250)] + [(250, " ".join([words(250, 60), words(251, 10), words(251, 10)]), "en", "s")]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert got[250].n_repeat_words == 20 and not got[250].base_failed and not got[250].kept
+    assert all(got[i].kept for i in range(250))
+
+
 def test_unigram_counts_equal_a_unigram_tokenizer(docs):
     pieces = read_pieces(os.path.join(tokenizer_dir(), "piece_bpe_32k.model"))
     reference = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0))
