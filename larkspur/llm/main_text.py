@@ -5,8 +5,10 @@ the paths that carry paragraphs hold much text and punctuation in few pieces, wh
 notices have short pieces with little punctuation.  For each path both are added up and divided
 by its pieces.  The ratios are smoothed over neighbouring pieces, fused by multiplication and
 compared with the page's mean, which selects content pieces.  The article is the innermost
-container that holds nearly all of the selected text; it is returned whole, short headings
-included, without the parts that its markup names as menus, notices, adverts or comments.
+<article> or <main> that holds nearly all of the selected text, or else the innermost container
+that holds all of it.  It is returned whole, short headings included, without the parts that
+are named as menus, notices, adverts or comments.  Such names are only a hint: a part that holds
+selected text stays whatever its name, as does everything around the article.
 """
 
 from __future__ import annotations
@@ -40,15 +42,17 @@ REPEATED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "option": {"option"}}
 BORDERS = {"ul", "ol", "dl", "table"}
 #: Elements that never hold article text.
-ASIDE = {"head", "nav", "footer", "aside", "form", "select", "button", "dialog", "menu", "svg", "template", "object", "canvas", "audio",
+ASIDE = {"head", "nav", "footer", "aside", "select", "button", "dialog", "menu", "svg", "template", "object", "canvas", "audio",
          "video", *RAW_TEXT}
+#: Elements that are not judged by their names: ids of headings tell what the text is about.
+UNNAMED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *ARTICLES}
 #: Words of class, id and role that name such parts.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-#: Share of the selected text that the article's container must hold.
+#: Share of the selected text that an <article> or <main> must hold to be the article.
 CONTAINED = 0.9
 
 
@@ -57,6 +61,7 @@ class Element(NamedTuple):
     path: str
     number: int
     aside: bool
+    hinted: bool
 
 
 class Piece(NamedTuple):
@@ -67,8 +72,8 @@ class Piece(NamedTuple):
 
 
 def text_pieces(html: str) -> list[Piece]:
-    """Texts of a page's blocks in page order, without those of parts named as not article."""
-    stack = [Element("", "", 0, False)]
+    """Texts of a page's blocks in page order, without those of elements that never hold an article's."""
+    stack = [Element("", "", 0, False, False)]
     pieces: list[Piece] = []
     words: list[str] = []
     number = at = 0
@@ -119,15 +124,27 @@ def text_pieces(html: str) -> list[Piece]:
         header = tag == "header" and not any(e.tag in ARTICLES for e in stack)
         number += 1
         above = stack[-1]
-        aside = above.aside or header or tag in ASIDE or (tag not in ARTICLES and tag != "body" and bool(named & ASIDE_NAMES))
-        stack.append(Element(tag, f"{above.path}/{tag}", number, aside))
+        hinted = header or tag == "form" or (tag not in UNNAMED and bool(named & ASIDE_NAMES))
+        # a part named so has ratios of its own
+        path = f"{above.path}/{tag}{'!' if hinted else ''}"
+        stack.append(Element(tag, path, number, above.aside or tag in ASIDE, hinted))
     words.append(html[at:])
     flush()
     return pieces
 
 
+def beside_article(pieces: list[Piece]) -> list[bool]:
+    """Which pieces stand in a part named as not article, while markup names the article elsewhere."""
+    around = {e.number for p in pieces if any(e.tag in ARTICLES for e in p.parents) for e in p.parents}
+    return [any(e.hinted and e.number not in around for e in p.parents) and not any(e.tag in ARTICLES for e in p.parents)
+            and len(around) > 0 for p in pieces]
+
+
 def content_pieces(pieces: list[Piece]) -> list[bool]:
-    """Which pieces stand at content paths, by smoothed and fused ratios of their path."""
+    """Which pieces stand at content paths, by smoothed and fused ratios of their path.
+
+    Neighbours do not lend their ratio across the border of a part named as not article.
+    """
     chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for text, parents in pieces:
         path = parents[-1].path
@@ -135,11 +152,13 @@ def content_pieces(pieces: list[Piece]) -> list[bool]:
         marks[path] += sum(map(text.count, ".,;:!?"))
         count[path] += 1
     paths = [p.parents[-1].path for p in pieces]
+    part = [max((e.number for e in p.parents if e.hinted), default=0) for p in pieces]
+    before = [max(i - 1, 0) if part[max(i - 1, 0)] == part[i] else i for i in range(len(pieces))]
+    after = [i + 1 if part[i + 1:i + 2] == [part[i]] else i for i in range(len(pieces))]
 
     def smoothed(total: dict[str, int]) -> list[float]:
         ratio = [total[p] / count[p] for p in paths]
-        around = [ratio[0], *ratio, ratio[-1]]
-        return [(a + 2 * b + c) / 4 for a, b, c in zip(around, around[1:], around[2:])]
+        return [(ratio[a] + 2 * r + ratio[b]) / 4 for a, r, b in zip(before, ratio, after)]
 
     fused = [c * (1 + m) for c, m in zip(smoothed(chars), smoothed(marks))]
     limit = sum(fused) / len(fused) / 2
@@ -149,19 +168,20 @@ def content_pieces(pieces: list[Piece]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article's text, blocks joined by one space; empty for a null page or one without text."""
     pieces = text_pieces(html or "")
+    pieces = [p for p, beside in zip(pieces, beside_article(pieces)) if not beside]
     if not pieces:
         return ""
-    held, container = defaultdict(int), {}
+    held, elements = defaultdict(int), {}
     for piece, content in zip(pieces, content_pieces(pieces)):
         for element in piece.parents if content else ():
-            if element.tag in CONTAINERS or not element.tag:
-                held[element.number] += len(piece.text)
-                container[element.number] = (len(element.path), element, piece.parents)
-    _, article, parents = max(c for n, c in container.items() if held[n] >= CONTAINED * held[0])
+            held[element.number] += len(piece.text)
+            elements[element.number] = element
     # markup that names the article settles how far it reaches
-    named = [e for e in parents if e.tag in ARTICLES and e.number <= article.number]
-    root = named[-1].number if named else article.number
-    return " ".join(p.text for p in pieces if any(e.number == root for e in p.parents))
+    named = [n for n, e in elements.items() if e.tag in ARTICLES and held[n] >= CONTAINED * held[0]]
+    whole = [n for n, e in elements.items() if (e.tag in CONTAINERS or not e.tag) and held[n] == held[0]]
+    root = max(named or whole)
+    dropped = lambda e: e.hinted and e.number > root and e.number not in held
+    return " ".join(p.text for p in pieces if any(e.number == root for e in p.parents) and not any(map(dropped, p.parents)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

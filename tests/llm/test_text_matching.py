@@ -105,6 +105,18 @@ def test_main_text_without_menus_and_comments():
     assert [main_text(h) for h in (None, "", "<p>", "a<br>b")] == ["", "", "", "a b"]
 
 
+def test_main_text_inside_parts_with_misleading_names():
+    long = "This paragraph has some words, and a few more of them; it ends here."
+    article = f"<article><h1>Tea</h1><p>{long}<h2 id='related-work'>Related work</h2><p>{long}</article>"
+    expected = f"Tea {long} Related work {long}"
+    for wrapper in ("<div class='content-sidebar-wrap'>", "<form>"):
+        assert main_text(f"<body>{wrapper}<div class=menu>Home</div>{article}") == expected
+        assert main_text(f"<body>{wrapper}{article}".replace("article>", "div>")) == expected
+    paragraphs = f"<p>{long}</p>" * 12
+    page = f"<body><ul class=menu><li>Home<li>News</ul><div><div><p>First, {long}</p></div><div>{paragraphs}</div><div class=ad>Buy</div></div>"
+    assert main_text(page) == " ".join([f"First, {long}", *[long] * 12])
+
+
 def test_personal_data(spark):
     text = 'Mail jo@mail.example.com or +1 (555) 555-0100, 10.0.0.256 10.0.0.1, card 4111 1111 1111 1111, token = "9f86d081884c7d659a2f"'
     docs = spark.createDataFrame([(1, text), (2, None), (3, "Nothing here: at 10 o'clock."), (4, text)], "doc_id long, text string")
