@@ -4,6 +4,9 @@ A document's sentences are normalised and looked up among known licence sentence
 remains is a short sequence of sentence ids, which ordered rules turn into licences: a rule
 matches if its sentences follow each other there, with any text between them.  A rule that is
 part of a longer matching one is dropped, so three BSD clauses are not also two.
+
+Published notices are cut by the same marks as documents, so a notice of several sentences
+becomes a rule of as many ids.
 """
 
 from __future__ import annotations
@@ -30,8 +33,8 @@ SENTENCES = {
     "apache2-notice": "licensed under the apache license version 2 0",
     "apache2-header": "licensed under the apache license version 2 0 the license",
     "apache2-compliance": "you may not use this file except in compliance with the license",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl2-notice": "this work is licensed under the gnu general public license version 2",
+    "gpl3-notice": "licensed under the gnu general public license version 3",
+    "gpl2-notice": "licensed under the gnu general public license version 2",
     "gpl3-later": (
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
         "license as published by the free software foundation either version 3 of the license or at your option any later "
@@ -65,6 +68,56 @@ SENTENCES = {
     "reserved": "all rights reserved",
 }
 
+#: Names that usual one-sentence notices use, by SPDX id.
+NAMES = {
+    "MIT": ["MIT License", "MIT Licence", "terms of the MIT License", "MIT"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache-2.0"],
+    "GPL-3.0-only": ["GNU General Public License version 3", "GNU General Public License v3.0", "GPL-3.0 License", "GPLv3 License", "GPLv3"],
+    "GPL-2.0-only": ["GNU General Public License version 2", "GNU General Public License v2.0", "GPL-2.0 License", "GPLv2 License", "GPLv2"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License version 3", "GNU Lesser General Public License v3.0", "LGPL-3.0 License", "LGPLv3"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License version 2.1", "GNU Lesser General Public License v2.1", "LGPL-2.1 License", "LGPLv2.1"],
+    "AGPL-3.0-only": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3.0", "AGPL-3.0 License", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL-2.0 License", "MPL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal license", "CC0 License"],
+    "Unlicense": ["Unlicense"],
+    "CC-BY-4.0": ["CC BY 4.0", "CC BY 4.0 License", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "CC BY-SA 4.0 License", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC BY-NC 4.0 License", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+VERBS = ["licensed", "released", "distributed", "available", "published"]
+
+_GNU = (
+    "{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License as "
+    "published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
+)
+#: Notices as published, by SPDX id.
+NOTICES = {
+    name: [_GNU.format(what, first, kind, second, version) for what in ("This program", "This library", "This software")
+           for first in ";:," for second in ";,"]
+    for name, kind, version in (
+        ("GPL-2.0-or-later", "", "2"), ("GPL-3.0-or-later", "", "3"), ("LGPL-2.1-or-later", "Lesser ", "2.1"),
+        ("LGPL-3.0-or-later", "Lesser ", "3"), ("AGPL-3.0-or-later", "Affero ", "3"),
+    )
+} | {
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide.",
+        "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of his or her "
+        "rights to the work worldwide under copyright law, including all related and neighboring rights, to the extent allowed by law.",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
 #: Licences by SPDX id, each with the sentence sequences that show it.
 RULES = {
     "MIT": [["mit-notice"], ["mit-notice-2"], ["mit-grant", "mit-notice-kept"]],
@@ -83,13 +136,40 @@ RULES = {
 }
 
 #: Every known sentence has one of these words; a text without them needs no sentence split.
-ANCHORS = "(?i)licen[sc]e|permi|redistribution|rights reserved|copyright|cc by"
+ANCHORS = (
+    "(?i)licen[sc]e|permi|redistribution|rights reserved|copyright|cc by|free software|public domain|"
+    r"under (the )?(terms of the )?(mit|apache|[al]?gpl|mpl|cc0)\b"
+)
+#: Marks between sentences: an end of a sentence or clause, or lines without words.
+BORDERS = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}]*\n"
+#: List marks, what is licensed, and where the licence can be read are not part of a notice.
+LIST_MARK = r"^(\d|[a-z])( (?=redistrib|neither))"
+SUBJECT = r"^(this|the|all|our) ([a-z]+ ){1,4}(is|are) (?=(dual )?(licensed|released|distributed|available|published) under )"
+REFERENCE = r"(?<=.)( please)? see (the )?(accompanying )?(file )?(licen[sc]e|copying)( .*)?$"
 
 
 def normalise_sentence(sentence: Column) -> Column:
-    """Lower-case words and numbers joined by single spaces; list marks like "3." are dropped."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")
-    return F.regexp_replace(F.trim(words), r"^(\d|[a-z])( (?=redistrib|neither))", "")
+    """Lower-case words and numbers joined by single spaces, without list marks like "3.", a
+    subject like "This project is" and a reference to the licence's file."""
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    for part in (LIST_MARK, SUBJECT, REFERENCE):
+        words = F.regexp_replace(words, part, "")
+    return words
+
+
+def known_sentences(notice: str) -> list[str]:
+    """The sentences of a published notice (in ASCII), cut and normalised as in documents.
+
+    Those without an anchor, such as a version number behind "v.", say nothing by themselves.
+    """
+    found = []
+    for sentence in re.split(BORDERS.replace(r"\p{L}\p{N}", "a-zA-Z0-9"), notice):
+        words = re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+        for part in (LIST_MARK, SUBJECT, REFERENCE):
+            words = re.sub(part, "", words)
+        if anchored(sentence) and words:
+            found.append(words)
+    return found
 
 
 def sentences(text: Column) -> Column:
@@ -98,13 +178,39 @@ def sentences(text: Column) -> Column:
     One that runs over line ends is also given line by line and without its first line,
     which may be a heading.
     """
-    whole = F.split(text, r"(?<=[.!?:;])\s+|\n\s*\n")
+    whole = F.split(text, BORDERS)
     rest = lambda s: F.filter(F.array(F.regexp_replace(s, r"^[^\n]*\n", "")), lambda r: r.contains("\n"))
     return F.flatten(F.transform(
         whole, lambda s: F.when(s.contains("\n"), F.concat(F.array(s), rest(s), F.split(s, "\n"))).otherwise(F.array(s))
     ))
 
 
+def anchored(sentence: str) -> bool:
+    """Whether a known sentence can be found behind ``ANCHORS``."""
+    return re.search(ANCHORS, sentence) is not None
+
+
+def _add_notices() -> None:
+    """Give the sentences of all notices ids, and each notice the rule of its ids."""
+    ids = {s: name for name, s in SENTENCES.items()}
+    usual = {name: [f"{v} under {the}{n}." for n in names for v in VERBS for the in ("the ", "")] for name, names in NAMES.items()}
+    for notices in (usual, NOTICES):
+        for name, texts in notices.items():
+            own = name.lower() + ("-short" if notices is usual else "-text")
+            for text in texts:
+                chain = []
+                for s in known_sentences(text):
+                    if s not in ids:
+                        ids[s] = f"{own}-{sum(i.startswith(own) for i in SENTENCES) + 1}"
+                        SENTENCES[ids[s]] = s
+                    chain.append(ids[s])
+                if chain not in RULES.setdefault(name, []):
+                    RULES[name].append(chain)
+
+
+_add_notices()
+
+
 def recognise_licenses(
     docs: DataFrame, known: dict[str, str] = SENTENCES, rules: dict[str, list[list[str]]] = RULES, anchors: str = ANCHORS
 ) -> DataFrame:
@@ -138,11 +244,6 @@ def recognise_licenses(
     )
 
 
-def anchored(sentence: str) -> bool:
-    """Whether a known sentence can be found behind ``ANCHORS``."""
-    return re.search(ANCHORS.replace("(?i)", ""), sentence, re.IGNORECASE) is not None
-
-
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence sentences and licences of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

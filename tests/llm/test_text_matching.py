@@ -144,6 +144,32 @@ def test_licenses(spark):
     assert got == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: ["CC-BY-NC-4.0"], 4: [], 5: []}
 
 
+def test_published_license_notices(spark):
+    gnu = (
+        "Copyright (C) 2020  A Name\n\n    This {what} is free software{a} you can redistribute it and/or modify\n    it under the terms of "
+        "the GNU {kind}General Public License as published by\n    the Free Software Foundation{b} either version {v} of the License, or\n"
+        "    (at your option) any later version.\n\n    This {what} is distributed in the hope that it will be useful,\n"
+    )
+    texts = {
+        "GPL-2.0-or-later": gnu.format(what="program", a=";", kind="", b=";", v="2"),
+        "GPL-3.0-or-later": gnu.format(what="program", a=":", kind="", b=",", v="3"),
+        "LGPL-2.1-or-later": gnu.format(what="library", a=";", kind="Lesser ", b=";", v="2.1"),
+        "AGPL-3.0-or-later": gnu.format(what="program", a=":", kind="Affero ", b=",", v="3"),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "MIT": "This project is licensed under the MIT License - see the LICENSE.md file for details.",
+        "ISC": "# Copyright 2020 A Name\n#\n# Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or "
+               "without fee is hereby granted, provided that the above\n# copyright notice and this permission notice appear in all copies.\n",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this "
+                   "software to the public domain worldwide.",
+        "Apache-2.0": "   Licensed under the Apache License, Version 2.0 (the \"License\");\n   you may not use this file except in "
+                      "compliance with the License.\n",
+    }
+    got = recognise_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert {r.name: r.licenses for r in got} == {name: [name] for name in texts}
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(5)
     parts = {"aa": ["ka", "to", "mi", "ren"], "bb": ["sch", "ung", "er", "zu"]}
