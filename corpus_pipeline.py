@@ -22,6 +22,9 @@ from larkspur.session import new_run_folder
 #: Texts that no known language claims with this score are not prose in any of them.  One
 #: clean word scores about 0.3.
 LEAST_LANGUAGE_SCORE = 0.2
+#: Near duplicates share runs of so many words; shorter runs would also drop texts in which one
+#: word in 20 differs.
+SHINGLE_WORDS = 5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     numbered = _numbered(spark, docs)
-    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words=SHINGLE_WORDS)
     return numbered.join(groups.filter("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents from bottom-k sketches of one hash function.
 
-A document is the set of its distinct two-word shingles.  Its sketch holds the ``k``
+A document is the set of its distinct shingles, runs of a few words.  Its sketch holds the ``k``
 smallest hash values of the set, under one hash function.  Documents are linked if their
 Jaccard similarity is at least ``similarity``, and a group is a connected component.
 
@@ -37,6 +37,8 @@ from larkspur.session import new_run_folder
 
 SIMILARITY_PERCENT = 80
 SKETCH_SIZE = 32
+#: Words of one shingle.
+SHINGLE_WORDS = 2
 #: Lists up to this length are expanded into pairs, so a document meets at most so many
 #: partners in a list.
 SHORT_LIST = 64
@@ -64,11 +66,11 @@ def surely_shared(n: int, k: int, percent: int) -> int:
     return max(1, min(-(-percent * (n + m) // (100 + percent)) - max(0, m - k) for m in partners))
 
 
-def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``n_shingles``, the set's fingerprint ``set_a``, ``set_b`` and ``sketch``.
 
-    ``docs`` has ``row_id``, ``doc_id`` and ``text``.  A text of one word has that word as
-    its only shingle; a null text or one without words has an empty set and sketch.
+    ``docs`` has ``row_id``, ``doc_id`` and ``text``.  A text shorter than a shingle is
+    its only one; a null text or one without words has an empty set and sketch.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,10 +79,13 @@ def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
                 w = find_words(part.column("text"), NON_SPACE)
                 rows = np.arange(len(part))
                 n_words = np.bincount(w.row, minlength=len(part))
-                pair = np.flatnonzero(w.row[1:] == w.row[:-1])
-                single = np.flatnonzero(n_words[w.row] == 1)
-                row = np.concatenate([w.row[pair], w.row[single]])
-                value = np.concatenate([mix(w.hash[pair] * np.uint64(3) + w.hash[pair + 1]), w.hash[single]])
+                length = np.minimum(n_words, shingle_words)[w.row]
+                left = np.cumsum(n_words)[w.row] - np.arange(len(w.row))
+                start = np.flatnonzero(left >= length)
+                row, length, value = w.row[start], length[start], w.hash[start]
+                for i in range(1, shingle_words):
+                    longer = np.flatnonzero(length > i)
+                    value[longer] = mix(value[longer] * np.uint64(3) + w.hash[start[longer] + i])
                 value = value.view(np.int64)
                 order = np.lexsort((value, row))
                 row, value = row[order], value[order]
@@ -109,9 +114,9 @@ def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     )
 
 
-def shingle_set(text: str) -> set:
+def shingle_set(text: str, shingle_words: int) -> set:
     words = text.encode().lower().split()
-    return set(zip(words, words[1:])) if len(words) > 1 else set(words)
+    return set(zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
 
 
 def similar(a: set, b: set, percent: int) -> bool:
@@ -179,7 +184,7 @@ def estimated(pairs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataF
     )
 
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs whose whole texts are similar, by the exact Jaccard similarity."""
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"{c}_text"))
 
@@ -189,8 +194,8 @@ def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             last, known = None, set()
             for b, x, y in zip(*(batch.column(c) for c in ("b", "a_text", "b_text"))):
                 if b != last:
-                    last, known = b, shingle_set(y.as_py())
-                hit.append(similar(shingle_set(x.as_py()), known, percent))
+                    last, known = b, shingle_set(y.as_py(), shingle_words)
+                hit.append(similar(shingle_set(x.as_py(), shingle_words), known, percent))
             yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
 
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
@@ -205,7 +210,7 @@ def not_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Links between a family's main component and the members still outside it.
 
     ``family`` has ``node`` and ``component``, the family of near copies it belongs to.
@@ -239,7 +244,8 @@ def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent
         inside, outside = block[~block.outsider], block[block.outsider]
         found = []
         if len(inside) and len(outside):
-            hit = similar_pairs([shingle_set(t) for t in outside.text], [shingle_set(t) for t in inside.text], percent)
+            left, right = ([shingle_set(t, shingle_words) for t in side.text] for side in (outside, inside))
+            hit = similar_pairs(left, right, percent)
             nodes, components = inside.node.to_numpy(), inside.component.to_numpy()
             for node, own, row in zip(outside.node, outside.component, hit):
                 reached, first = np.unique(components[row], return_index=True)
@@ -250,9 +256,9 @@ def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, similarity_percent: int = SIMILARITY_PERCENT, k: int = SKETCH_SIZE
+    docs: DataFrame, *, similarity_percent: int = SIMILARITY_PERCENT, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Group documents (``doc_id`` long, ``text``) whose two-word shingle sets are similar.
+    """Group documents (``doc_id`` long, ``text``) whose sets of shingles are similar.
 
     Returns one row per input row: ``row_id`` (its place in the stored copy), ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links, itself
@@ -269,7 +275,7 @@ def near_duplicate_groups(
         return spark.read.parquet(folder)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), "text")
-    sketched = stored(sketch_documents(rows, k), "sketches")
+    sketched = stored(sketch_documents(rows, k, shingle_words), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     classes = (
         sketched.filter("n_shingles > 0").groupBy(*same)
@@ -310,13 +316,14 @@ def near_duplicate_groups(
         ends.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= FIRST_PARTNERS)
         .select("a", "b").distinct()
     )
-    links = linked(first, texts, similarity_percent).checkpoint()
+    links = linked(first, texts, similarity_percent, shingle_words).checkpoint()
     labels = connected_components(links)
 
     rest = not_connected(near.join(first, ["a", "b"], "left_anti"), labels)
-    links = links.union(linked(rest, texts, similarity_percent))
+    links = links.union(linked(rest, texts, similarity_percent, shingle_words))
     if not stars.isEmpty():
-        links = links.union(family_links(connected_components(stars), texts, labels, similarity_percent))
+        families = connected_components(stars)
+        links = links.union(family_links(families, texts, labels, similarity_percent, shingle_words))
     labels = connected_components(links)
 
     named = (

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from larkspur.llm import near_duplicates
 from larkspur.llm.components import connected_components
 from larkspur.llm.language import fit_language_model, labelled_sample, score_texts
@@ -69,6 +70,14 @@ def test_near_duplicates_around_the_sketch_size(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_corpus_keeps_texts_with_one_word_in_twenty_changed(spark):
+    words = [f"v{i}" for i in range(200)]
+    changed = [w if i % 20 else f"new{i}" for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(changed), " ".join([*words[:-1], "end"]), "a b c", "A b c", "a b d"]
+    kept = one_of_each_group(spark, spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), "")
+    assert sorted(r.text for r in kept.collect()) == sorted([texts[0], texts[1], texts[3], texts[5]])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(5, 5), (3, 4)]
     labels = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
