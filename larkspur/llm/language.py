@@ -64,10 +64,11 @@ def labelled_sample(docs: DataFrame, per_language: int) -> DataFrame:
     order = F.xxhash64("text")
     # different texts are counted by their hashes, which spares a shuffle of all texts
     counts = known.select("lang", order.alias("h")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
-    # a thin share of a frequent language is enough; the window then cuts it to size
+    # a thin share of a frequent language is enough; the window then cuts it to size.  The model holds
+    # every language too, so their counts can be sent to all tasks, which thin the texts as they read
     thin = F.pmod(order, F.lit(1 << 20)) * F.col("n") <= F.lit(4 * per_language << 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "text"))
-    drawn = known.join(counts, "lang").filter(thin).select("lang", "text").distinct()
+    drawn = known.join(F.broadcast(counts), "lang").filter(thin).select("lang", "text").distinct()
     return drawn.withColumn("place", place).filter(F.col("place") <= per_language)
 
 

@@ -16,8 +16,11 @@ Jaccard similarity is at least ``similarity``, and a group is a connected compon
 
 Long lists arise where thousands of near copies of one text exist.  They are never expanded
 into pairs: their members are compared with one leader a list, and then only the members
-that stayed outside the largest component of such a family are compared with all others of
-the family, block by block, so no link between different texts is lost.
+that stayed outside the largest component of such a family are looked at again.  They are
+compared with the member that has most in common with the family.  Of the others, most share too
+few shingles with the rest of the family to be similar to any of it.  What is left is compared
+with the whole family, block by block, so no link between different texts is lost, and of each
+block's links only those that connect something are kept.
 """
 
 from __future__ import annotations
@@ -32,8 +35,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import connected_components
+from larkspur.llm.stored import Scratch, with_row_ids
 from larkspur.llm.words import NON_SPACE, find_words, mix, slices
-from larkspur.session import new_run_folder
+from larkspur.session import shared_root
 
 SIMILARITY_PERCENT = 80
 SKETCH_SIZE = 32
@@ -46,6 +50,8 @@ SHORT_LIST = 64
 FIRST_PARTNERS = 2
 #: Documents in one block when a family is searched for missing links.
 BLOCK = 256
+#: Sketch size that keeps every shingle.
+WHOLE_SET = (1 << 31) - 1
 
 
 def least_shared(k: int, percent: int) -> int:
@@ -69,8 +75,8 @@ def surely_shared(n: int, k: int, percent: int) -> int:
 def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``n_shingles``, the set's fingerprint ``set_a``, ``set_b`` and ``sketch``.
 
-    ``docs`` has ``row_id``, ``doc_id`` and ``text``.  A text shorter than a shingle is
-    its only one; a null text or one without words has an empty set and sketch.
+    ``docs`` has ``row_id``, ``doc_id`` and ``text``; the text is not kept.  A text shorter than a
+    shingle is its only one; a null text or one without words has an empty set and sketch.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +109,14 @@ def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int =
                 ends = np.concatenate([[0], np.cumsum(kept)])
                 at = np.arange(ends[-1]) - np.repeat(ends[:-1] - first, kept)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id"), part.column("doc_id"), part.column("text"),
+                    [part.column("row_id"), part.column("doc_id"),
                      pa.array(size, pa.int64()), pa.array(prints[0]), pa.array(prints[1]),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value[at]))],
-                    ["row_id", "doc_id", "text", "n_shingles", "set_a", "set_b", "sketch"],
+                    ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "sketch"],
                 )
 
     return docs.select("row_id", "doc_id", "text").mapInArrow(
-        run, "row_id long, doc_id long, text string, n_shingles long, set_a long, set_b long, sketch array<long>"
+        run, "row_id long, doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
     )
 
 
@@ -210,13 +216,57 @@ def not_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def common_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
+    """``node``, ``n_shingles`` and ``shared``: how many of its shingles other members have too.
+
+    ``members`` has ``family``, ``node`` and ``text``.
+    """
+    rows = members.select(F.col("node").alias("row_id"), F.col("family").alias("doc_id"), "text")
+    shingles = sketch_documents(rows, WHOLE_SET, shingle_words).select(
+        F.col("doc_id").alias("family"), F.col("row_id").alias("node"), "n_shingles", F.explode("sketch").alias("value"))
+    common = shingles.groupBy("family", "value").agg(F.count("*").alias("n")).filter("n > 1").select("family", "value")
+    return shingles.join(common, ["family", "value"]).groupBy("node", "n_shingles").agg(F.count("*").alias("shared"))
+
+
+def possible_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The members that can be similar to another of their family, by their counts.
+
+    A pair shares at most the shingles that either has in common with the family.  A partner
+    must have a size at which that is enough.
+    """
+    sizes = members.groupBy("family").agg(F.collect_set("n_shingles").alias("sizes"))
+    fits = lambda m: (100 * m >= percent * F.col("n_shingles")) & (
+        (100 + percent) * F.least("shared", m) >= percent * (F.col("n_shingles") + m))
+    return members.join(sizes, "family").filter(F.exists("sizes", fits)).drop("sizes")
+
+
+def connecting(links: Iterator[tuple[int, int]], component: dict[int, int]) -> list[tuple[int, int]]:
+    """The links that join what is not yet connected, given each node's component."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while node in above:
+            above[node] = node = above.get(above[node], above[node])
+        return node
+
+    kept = []
+    for a, b in links:
+        x, y = top(component[a]), top(component[b])
+        if x != y:
+            above[x] = y
+            kept.append((a, b))
+    return kept
+
+
+def family_links(
+    family: DataFrame, texts: DataFrame, labels: DataFrame, percent: int, shingle_words: int, scratch: Scratch
+) -> DataFrame:
     """Links between a family's main component and the members still outside it.
 
     ``family`` has ``node`` and ``component``, the family of near copies it belongs to.
-    Outsiders are compared with every member of their family: each block of outsiders meets
-    each block of members in one group, and a group gives at most one link for each outsider
-    and component.
+    Outsiders that can have a partner are compared with every member of their family: each block
+    of outsiders meets each block of members in one group, and a group gives fewer links than it
+    has documents.
     """
     members = (
         family.select("node", F.col("component").alias("family"))
@@ -224,35 +274,40 @@ def family_links(family: DataFrame, texts: DataFrame, labels: DataFrame, percent
     )
     counts = members.groupBy("family", "component").agg(F.count("*").alias("n"))
     main = counts.groupBy("family").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.sum("n").alias("size"),
-        (F.sum("n") - F.max("n")).alias("outside"),
-    ).filter("outside > 0")
-    blocks = (
-        members.join(main, "family").join(texts, "node")
-        .withColumn("rows", F.ceil(F.col("size") / BLOCK).cast("int"))
-        .withColumn("columns", F.ceil(F.col("outside") / BLOCK).cast("int"))
-    )
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["family", "node", "component", "text"]
-    inner = blocks.select(*columns, F.lit(False).alias("outsider"), own("rows").alias("r"), every("columns").alias("c"))
-    outer = blocks.filter("component <> main").select(
-        *columns, F.lit(True).alias("outsider"), every("rows").alias("r"), own("columns").alias("c")
-    )
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.sum("n").alias("size"), F.count("*").alias("components")
+    ).filter("components > 1")
+    members = members.join(main, "family").select(
+        "family", "node", "component", "size", (F.col("component") != F.col("main")).alias("outsider"))
+    members = scratch.store(members.join(texts, "node"), "families")
+    counted = scratch.store(members.drop("text").join(common_shingles(members, shingle_words), "node"), "family-shingles")
+
+    share = F.struct(F.col("shared") / F.col("n_shingles"), "node")
+    center = counted.filter("not outsider").groupBy("family").agg(F.max(share)["node"].alias("b"))
+    pairs = counted.filter("outsider").join(center, "family").select(F.col("node").alias("a"), "b")
+    near_center = scratch.store(linked(pairs, texts, percent, shingle_words), "near-center")
+
+    possible = scratch.store(possible_partners(counted, percent).select("node"), "possible")
+    members = members.join(possible, "node", "left_semi")
+    found = members.filter("outsider").join(near_center.select(F.col("a").alias("node")), "node", "left_anti")
+    outside = found.groupBy("family").agg(F.count("*").alias("outside"))
+    rows, columns = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "outside"))
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    names = ["family", "node", "component", "text"]
+    inner = members.join(outside, "family").select(*names, F.lit(False).alias("outsider"), own(rows).alias("r"), every(columns).alias("c"))
+    outer = found.join(outside, "family").select(*names, F.lit(True).alias("outsider"), every(rows).alias("r"), own(columns).alias("c"))
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         inside, outside = block[~block.outsider], block[block.outsider]
         found = []
         if len(inside) and len(outside):
             left, right = ([shingle_set(t, shingle_words) for t in side.text] for side in (outside, inside))
-            hit = similar_pairs(left, right, percent)
-            nodes, components = inside.node.to_numpy(), inside.component.to_numpy()
-            for node, own, row in zip(outside.node, outside.component, hit):
-                reached, first = np.unique(components[row], return_index=True)
-                found += [(node, m) for c, m in zip(reached, nodes[row][first]) if c != own]
+            row, column = np.nonzero(similar_pairs(left, right, percent))
+            links = zip(outside.node.to_numpy()[row].tolist(), inside.node.to_numpy()[column].tolist())
+            found = connecting(links, dict(zip(block.node, block.component)))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return inner.union(outer).groupBy("family", "r", "c").applyInPandas(run, "a long, b long")
+    return near_center.union(inner.union(outer).groupBy("family", "r", "c").applyInPandas(run, "a long, b long"))
 
 
 def near_duplicate_groups(
@@ -260,27 +315,24 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group documents (``doc_id`` long, ``text``) whose sets of shingles are similar.
 
-    Returns one row per input row: ``row_id`` (its place in the stored copy), ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links, itself
-    included) and ``kept`` (the document that gives its group the name; all rows with that
-    ``doc_id`` if it repeats).  A document without words is linked with nothing.  A row
+    Returns one row per input row: ``row_id`` (that of ``docs``, which tells all rows apart and
+    stays the same when they are read again, or else a number), ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links, itself
+    included), ``kept`` (the document that gives its group the name; all rows with that
+    ``doc_id`` if it repeats) and ``first`` (exactly one such row of each group).  A document without words is linked with nothing.  A row
     without ``doc_id`` takes part in groups but never names one; alone it has a null
     component and stays.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, label: str) -> DataFrame:
-        folder = new_run_folder(spark, label)
-        df.write.parquet(folder)
-        return spark.read.parquet(folder)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), "text")
-    sketched = stored(sketch_documents(rows, k, shingle_words), "sketches")
+    scratch = Scratch(docs.sparkSession)
+    shared_root(docs.sparkSession)
+    if "row_id" not in docs.columns:
+        docs = with_row_ids(docs, scratch)
+    rows = docs.select("row_id", F.col("doc_id").cast("long"), "text")
+    sketched = scratch.store(sketch_documents(rows, k, shingle_words), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     classes = (
         sketched.filter("n_shingles > 0").groupBy(*same)
-        .agg(F.min("row_id").alias("node"), F.min("doc_id").alias("least_id"))
-        .checkpoint()
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
+        .select(*same, F.col("first.row_id").alias("node"), "first").checkpoint()
     )
     nodes = sketched.select(F.col("row_id").alias("node"), "n_shingles", "sketch").join(
         classes.select("node"), "node", "left_semi"
@@ -302,11 +354,11 @@ def near_duplicate_groups(
         .checkpoint()
     )
     near = estimated(pairs.union(stars).distinct(), nodes, k, similarity_percent).checkpoint()
-    involved = near.select(F.col("a").alias("node")).union(near.select("b")).union(
-        stars.select("a")).union(stars.select("b")).distinct()
-    texts = stored(
-        sketched.select(F.col("row_id").alias("node"), "text").join(involved, "node", "left_semi"), "candidates"
+    involved = scratch.store(
+        near.select(F.col("a").alias("node")).union(near.select("b")).union(stars.select("a")).union(stars.select("b")).distinct(),
+        "involved",
     )
+    texts = scratch.store(rows.select(F.col("row_id").alias("node"), "text").join(involved, "node", "left_semi"), "candidates")
 
     # first the most similar partners of every document, which connects most of them
     ends = near.select("a", "b", "estimate", F.col("a").alias("node")).union(
@@ -323,25 +375,27 @@ def near_duplicate_groups(
     links = links.union(linked(rest, texts, similarity_percent, shingle_words))
     if not stars.isEmpty():
         families = connected_components(stars)
-        links = links.union(family_links(families, texts, labels, similarity_percent, shingle_words))
+        links = links.union(family_links(families, texts, labels, similarity_percent, shingle_words, scratch))
     labels = connected_components(links)
 
-    named = (
-        classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select(*same, "component_id")
-    grouped = (
-        sketched.select("row_id", "doc_id", *same).join(named, same, "left")
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-    )
-    return grouped.select(
-        "row_id", "doc_id", "n_shingles", "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+    # most documents are alone; only groups need the first of their members
+    grouped = classes.join(labels, "node")
+    least = scratch.store(grouped.groupBy("component").agg(F.min("first").alias("group_first")), "groups")
+    named = scratch.store(grouped.select(*same, "component").join(least, "component").drop("component"), "members")
+    result = (
+        sketched.select("row_id", "doc_id", *same)
+        .join(classes.select(*same, "first"), same, "left").join(named, same, "left")
+        .withColumn("first", F.coalesce("group_first", "first"))
+        .select(
+            "row_id", "doc_id", "n_shingles",
+            F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            ((F.col("n_shingles") == 0) | (F.col("row_id") == F.col("first.row_id"))).alias("first"),
+        )
     )
+    return scratch.finish(result, "near-duplicates").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: size of the set, group, and which one stays."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return near_duplicate_groups(docs).drop("row_id")
+    return near_duplicate_groups(docs).drop("row_id", "first")

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.stored import Scratch
 from larkspur.llm.words import ALPHANUMERIC, find_words, slices
 from larkspur.session import new_run_folder
 
@@ -210,16 +211,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     ``n_near_items`` (items with a passage in changed order or with words put in between).
     An item without id still counts for hits.  Without benchmark words nothing is hit.
     """
-    folder = new_run_folder(docs.sparkSession, "phrase-index")
-    build_index(docs).write.parquet(folder)
-    found = find_passages(docs.sparkSession.read.parquet(folder), benchmark, window)
+    scratch = Scratch(docs.sparkSession)
+    found = find_passages(scratch.store(build_index(docs), "phrase-index"), benchmark, window)
     n_hit = F.size("hits").cast("long")
-    return found.select(
+    result = found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         ((n_hit > 0) & (CLEAN_WORDS_PER_HIT * n_hit >= F.col("n_words"))).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+    return scratch.finish(result, "contamination")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
