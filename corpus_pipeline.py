@@ -17,7 +17,7 @@ from larkspur.llm.near_duplicates import near_duplicate_groups
 from larkspur.llm.packing import pack_documents
 from larkspur.llm.personal_data import fit_span_model, mask_personal_data
 from larkspur.llm.phrase_index import contamination
-from larkspur.session import new_run_folder
+from larkspur.llm.stored import Scratch, with_row_ids
 
 #: Texts that no known language claims with this score are not prose in any of them.  One
 #: clean word scores about 0.3.
@@ -35,18 +35,24 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    numbered = _numbered(spark, docs)
-    groups = near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words=SHINGLE_WORDS)
-    return numbered.join(groups.filter("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest ``doc_id``, if there is one."""
+    numbered = with_row_ids(docs, Scratch(spark), "_row")
+    order = "doc_id" if "doc_id" in docs.columns else "_row"
+    groups = near_duplicate_groups(
+        numbered.select(F.col("_row").alias("row_id"), F.col(order).alias("doc_id"), "text"), shingle_words=SHINGLE_WORDS)
+    return _without(numbered, groups.filter("not first").select(F.col("row_id").alias("_row")), docs.columns)
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark passages to a notable share."""
-    numbered = _numbered(spark, docs)
+    numbered = with_row_ids(docs, Scratch(spark), "_row")
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     judged = contamination(numbered.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return numbered.join(judged.filter("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    return _without(numbered, judged.filter("contaminated").select(F.col("doc_id").alias("_row")), docs.columns)
+
+
+def _without(numbered: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    return numbered.join(dropped, "_row", "left_anti").select(*columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,16 +66,6 @@ def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own, as ids may be missing or repeat.
-
-    They are stored once, so that the numbers are the same wherever the rows are read.
-    """
-    folder = new_run_folder(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
 STAGES = [
     ("language", known_language),
     ("near_duplicates", one_of_each_group),
@@ -82,8 +78,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    scratch = Scratch(spark)
     for name, stage in STAGES:
-        folder = new_run_folder(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = scratch.finish(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
