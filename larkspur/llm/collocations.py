@@ -43,6 +43,8 @@ PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~(PIECE_ENDS | np.isin(np.arange(256), list(b" \t")))
 #: The bitmap of frequent pairs has two to this power bits, 16 MB.
 PAIR_BITS = 27
+#: Text bytes within which equal pairs and edges are counted together before they are sent on.
+COUNTED_BYTES = 1 << 20
 #: Parts that the look-up of a single word's count is dealt to, as one word may start most phrases.
 SALTS = 16
 
@@ -67,7 +69,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 _, followed, pair = _pieces(part)
                 found, n = np.unique(pair[followed], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["pair", "n"])
@@ -90,7 +92,7 @@ def phrase_edges(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", COUNTED_BYTES):
                 w, followed, pair = _pieces(part)
                 place = pair >> np.uint64(64 - PAIR_BITS)
                 live = followed & ((sent.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)).astype(bool)

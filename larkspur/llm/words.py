@@ -21,7 +21,7 @@ ALPHANUMERIC = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in ra
 
 #: Text bytes handled at once; a longer text is handled alone.  Working arrays take about
 #: 50 times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
