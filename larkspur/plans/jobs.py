@@ -13,6 +13,8 @@ from larkspur.plans.staging import (
     raw_table,
     raw_weather,
     staged_bookings,
+    staged_customers,
+    staged_workers,
     stg_bookings,
     stg_customers,
     stg_weather,
@@ -56,13 +58,59 @@ def refresh_marts(wh: Warehouse) -> DataFrame:
     return data_check_report(tables)
 
 
-def seed_raw_from_feeds(spark: SparkSession, wh: Warehouse, landing: str) -> None:
+def seed_raw_from_feeds(spark: SparkSession, wh: Warehouse, landing: str, *, without_load: int | None = None) -> None:
     """Store the raw tables as all weekly loads leave them, and the worker history as a
-    snapshot after every load leaves it."""
+    snapshot after every load leaves it.  ``without_load`` is left out of all CSV feeds, as if it
+    had never landed."""
     for t in CSV_TABLES:
-        wh.replace(raw_table(spark, landing, t), t.name)
+        wh.replace(raw_table(spark, landing, t, without_load=without_load), t.name)
     wh.replace(raw_weather(spark, landing), RAW_WEATHER.name)
-    wh.replace(marts.worker_snapshot(spark, landing), SNAPSHOT)
+    wh.replace(marts.worker_snapshot(spark, landing, without_load=without_load), SNAPSHOT)
+
+
+#: The marts that hold one row per record, with the record's id.
+RECORD_MARTS = {"dim_customer": "customer_id", "dim_worker": "worker_id", "fact_bookings": "booking_id"}
+
+
+def lost_records(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``record_id`` and ``change`` of each row of ``before`` that is gone or differs in ``after``.
+
+    Ids and all columns compare with NULL equal to NULL; both tables hold an id once.
+    """
+    row = F.struct(*before.columns)
+    old = before.select(F.col(key).alias("record_id"), row.alias("old"))
+    new = after.select(F.col(key).alias("_id"), row.alias("new"))
+    change = F.when(F.col("new").isNull(), "gone").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    return old.join(new, F.col("record_id").eqNullSafe(F.col("_id")), "left").select(
+        "record_id", change.alias("change")).filter("change is not null")
+
+
+def withdraw_load(spark: SparkSession, wh: Warehouse, landing: str, load: int) -> DataFrame:
+    """Rebuild raw tables, worker history and marts in ``wh`` without one weekly load.
+
+    Returns every customer, worker and booking that is lost or reverts to an earlier state.  A
+    record that was sent again later comes back with that later load.
+    """
+    seed_raw_from_feeds(spark, wh, landing, without_load=load)
+    refresh_marts(wh)
+    before = {
+        "dim_customer": marts.dim_customer(staged_customers(spark, landing)),
+        "dim_worker": marts.dim_worker(staged_workers(spark, landing)),
+        "fact_bookings": marts.fact_from_feeds(spark, landing),
+    }
+    changes = [
+        lost_records(before[name], wh.table(f"marts.{name}"), key).select(F.lit(name).alias("table_name"), "record_id", "change")
+        for name, key in RECORD_MARTS.items()
+    ]
+    return changes[0].union(changes[1]).union(changes[2])
+
+
+#: The load that the standing report undoes.
+FAULTY_LOAD = 26
+
+
+def build_withdraw_faulty_load(spark: SparkSession, landing: str) -> DataFrame:
+    return withdraw_load(spark, Warehouse.fresh(spark), landing, FAULTY_LOAD)
 
 
 def build_refresh_marts(spark: SparkSession, landing: str) -> DataFrame:

@@ -50,11 +50,14 @@ def dim_worker(stg: DataFrame) -> DataFrame:
     return stg.select(*WORKER_COLUMNS)
 
 
-def worker_snapshot(spark: SparkSession, landing: str, *, up_to_load: int | None = None) -> DataFrame:
+def worker_snapshot(spark: SparkSession, landing: str, *, up_to_load: int | None = None,
+                    without_load: int | None = None) -> DataFrame:
     """Type-2 history of raw workers snapshot after every weekly load (exact, untrimmed ids)."""
     feed = feed_rows(spark, landing, RAW_WORKERS)
     if up_to_load is not None:
         feed = feed.filter(F.col(LOAD) <= up_to_load)
+    if without_load is not None:
+        feed = feed.filter(F.col(LOAD) != without_load)
     return history_from_loads(feed, WORKER_COLUMNS, ["worker_id"], "updated_at", LOAD)
 
 

@@ -11,9 +11,10 @@ from larkspur.functions import minute_index, trim_spaces, wall_clock
 from larkspur.operators.checks import check_relationships, check_report, check_unique
 from larkspur.plans import marts
 from larkspur.plans.staging import raw_table, raw_weather, staged_bookings, staged_customers, staged_workers
-from larkspur.schemas import BOOKING_COLUMNS, CSV_TABLES, DECLARED_CHECKS, RAW_BOOKINGS, RAW_TABLES
+from larkspur.schemas import BOOKING_COLUMNS, CSV_TABLES, DECLARED_CHECKS, RAW_BOOKINGS, RAW_TABLES, WEATHER_MEASURES
 from larkspur.session import new_run_folder
 from larkspur.sources.feeds import LANDED, LOAD, read_feed
+from larkspur.sources.weather import decode_payloads
 
 
 def model_tables(spark: SparkSession, landing: str, up_to_load: int | None = None) -> dict[str, DataFrame]:
@@ -208,6 +209,33 @@ def build_source_freshness(spark: SparkSession, landing: str) -> DataFrame:
     return source_freshness(raw_tables(spark, landing), FRESHNESS_AS_OF, FRESHNESS_MAX_AGE_DAYS)
 
 
+def payload_revision_drift(days: DataFrame) -> DataFrame:
+    """Per city and date, how far later weather fetches moved each measure from its first value.
+
+    ``days`` are decoded payload days.  A change is the latest non-NULL value minus the earliest
+    one, by fetch time, then fetch id, then position; NULL with fewer than two values.  Both
+    ends are plain aggregates, so days that were fetched often are reduced before the shuffle,
+    and the order in which payloads are stored never matters.
+    """
+    order = F.struct("fetched_at", "fetch_id", "position")
+
+    def change(measure: str):
+        at = F.when(F.col(measure).isNotNull(), order)
+        moved = F.max_by(measure, at) - F.min_by(measure, at)
+        return F.when(F.count(measure) > 1, moved).alias(f"{measure}_change")
+
+    return days.filter("date is not null").groupBy("city", "date").agg(
+        F.size(F.collect_set("fetch_id")).cast("bigint").alias("fetches"),
+        F.min("fetched_at").cast("timestamp_ntz").alias("first_fetched_at"),
+        F.max("fetched_at").cast("timestamp_ntz").alias("last_fetched_at"),
+        *map(change, WEATHER_MEASURES),
+    )
+
+
+def build_payload_revision_drift(spark: SparkSession, landing: str) -> DataFrame:
+    return payload_revision_drift(decode_payloads(read_feed(spark, landing, "weather_payloads")))
+
+
 # ---------------------------------------------------------------- oracle SQL
 
 from larkspur.plans.marts import FACT_BOOKINGS_SQL, METRICS_DAILY_SQL

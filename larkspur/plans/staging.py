@@ -45,11 +45,14 @@ def replay_raw(feed: DataFrame, table: RawTable, *, guarded: bool = True, cluste
 
 
 def raw_table(spark: SparkSession, landing: str, table: RawTable, *, up_to_load: int | None = None,
-              cluster_on_trimmed: bool = False) -> DataFrame:
-    """A raw table as it stands after all loads (or after load ``up_to_load``)."""
+              without_load: int | None = None, cluster_on_trimmed: bool = False) -> DataFrame:
+    """A raw table as it stands after all loads (or after load ``up_to_load``), or as if
+    ``without_load`` had never landed."""
     feed = feed_rows(spark, landing, table)
     if up_to_load is not None:
         feed = feed.filter(F.col(LOAD) <= up_to_load)
+    if without_load is not None:
+        feed = feed.filter(F.col(LOAD) != without_load)
     return replay_raw(feed, table, cluster_on_trimmed=cluster_on_trimmed)
 
 

@@ -144,6 +144,37 @@ def build_weekly_anomaly_digests(spark: SparkSession, landing: str) -> DataFrame
     return weekly_anomaly_digests(totals, weather, calendar)
 
 
+def anomaly_alert_outcomes(totals: DataFrame, calendar: list[tuple[int, object]], lookback_days: int = DIGEST_LOOKBACK_DAYS) -> DataFrame:
+    """What became of each weekly anomaly alert once all loads had arrived.
+
+    A load alerts the city-days that are flagged right after it and not older than the lookback.
+    ``confirmed`` alerts are still flagged after the last load, ``withdrawn`` ones are not, and
+    ``missed`` city-days are flagged then but were never alerted.  ``totals`` are the daily totals
+    as intervals of loads.  Scores run over one row per load and city-day, however many bookings
+    there are, and alerts and final flags come from the same pass.
+    """
+    last = calendar[-1][0]
+    per_load = expand_loads(totals.filter(F.col("bookings_total") > 0), [n for n, _ in calendar])
+    scored = marts.scored_metrics(per_load, by=(LOAD, "city"))
+    since = F.element_at(F.create_map(*(c for n, t in calendar for c in (F.lit(int(n)), F.date_sub(F.to_date(wall_clock(t)), lookback_days)))), F.col(LOAD))
+    alerted = F.when(F.col("is_anomaly") & (F.col("date") >= since), F.col(LOAD))
+    final = F.col(LOAD) == last
+    days = scored.withColumn("_alerted", alerted).groupBy("date", "city").agg(
+        F.min("_alerted").cast("int").alias("first_alert_load"),
+        F.min_by("bookings_total", "_alerted").alias("alerted_total"),
+        F.coalesce(F.max(F.when(final, F.col("bookings_total"))), F.lit(0)).cast("bigint").alias("final_total"),
+        F.coalesce(F.bool_or(final & F.col("is_anomaly")), F.lit(False)).alias("_flagged"),
+    )
+    was_alerted = F.col("first_alert_load").isNotNull()
+    outcome = F.when(~was_alerted, "missed").when(F.col("_flagged"), "confirmed").otherwise("withdrawn")
+    return days.filter(was_alerted | F.col("_flagged")).select(
+        "date", "city", outcome.alias("outcome"), "first_alert_load", "alerted_total", "final_total")
+
+
+def build_anomaly_alert_outcomes(spark: SparkSession, landing: str) -> DataFrame:
+    return anomaly_alert_outcomes(daily_totals_timeline(spark, landing), calendar_of(spark, landing))
+
+
 # ---------------------------------------------------------------- data checks after every load
 
 

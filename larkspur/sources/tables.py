@@ -9,6 +9,7 @@ half-written table.  Superseded folders are kept; nothing is deleted.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +26,35 @@ def _plain(path: str) -> str:
     return path
 
 
+class ForeignTable(RuntimeError):
+    """Raised when a catalog name is taken by a table stored outside the warehouse."""
+
+
 class Warehouse:
     """Namespaces ``raw``, ``staging``, ``marts`` and ``ops`` rooted in one folder.
 
     The default root is the same for every job that shares ``spark.checkpoint.dir``, so a
-    later job sees the tables of an earlier one.
+    later job sees the tables of an earlier one.  Only that warehouse uses the plain catalog
+    names; one with a root of its own has namespaces of its own (``raw_1c291ca3`` and so on).
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_root(spark)}/larkspur/warehouse").rstrip("/")
+        self._suffix = f"_{zlib.crc32(_plain(self.root).encode()):08x}" if root else ""
         self._owned: set[str] = set()
+        #: Table folders of a warehouse that the catalog does not know.
+        self._folders: dict[str, str] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse without tables, in a folder of its own, for a report built from scratch."""
-        return cls(spark, new_run_folder(spark, "warehouse"))
+        """A warehouse without tables, in a folder of its own, for a report built from scratch.
+
+        Its tables are known to this object alone, so a report leaves the catalog as it was.
+        """
+        warehouse = cls(spark, new_run_folder(spark, "warehouse"))
+        warehouse._folders = {}
+        return warehouse
 
     def location(self, name: str) -> str:
         db, table = self._split(name)
@@ -55,38 +69,43 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         db, table = self._split(name)
-        return f"{db}.{table}"
+        return f"{db}{self._suffix}.{table}"
 
     def ensure_namespaces(self) -> None:
-        for db in NAMESPACES:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        for db in NAMESPACES if self._folders is None else ():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{self._suffix}")
 
     def exists(self, name: str) -> bool:
         """Whether ``name`` is a table of this warehouse.
 
-        Catalog names are shared by the whole session; an entry left by another
-        warehouse (another root folder) does not count, so each warehouse starts from
-        its own tables.
+        A catalog entry that points to another root belongs to somebody else: it is never
+        replaced, and using its name raises an error.
         """
         q = self.qualified(name)
+        if self._folders is not None:
+            return q in self._folders
         if q in self._owned:
             return True
         if not self.spark.catalog.tableExists(q):
             return False
-        if _plain(self.current_folder(name)).startswith(_plain(self.root) + "/"):
-            self._owned.add(q)
-            return True
-        return False
+        folder = self.current_folder(name)
+        if not _plain(folder).startswith(_plain(self.root) + "/"):
+            raise ForeignTable(f"{q} is stored in {folder}, outside {self.root}")
+        self._owned.add(q)
+        return True
 
     def ensure_table(self, name: str, ddl: str) -> None:
         """Create an empty table with a fixed schema if absent; existing data is kept."""
         self.ensure_namespaces()
         if self.exists(name):
             return
+        folder = self.new_folder(name)
+        if self._folders is not None:
+            self.spark.createDataFrame([], ddl).write.parquet(folder)
+            self._folders[self.qualified(name)] = folder
+            return
         q = self.qualified(name)
-        if self.spark.catalog.tableExists(q):
-            self.spark.sql(f"DROP TABLE {q}")
-        self.spark.sql(f"CREATE TABLE {q} ({ddl}) USING parquet LOCATION '{self.new_folder(name)}'")
+        self.spark.sql(f"CREATE TABLE {q} ({ddl}) USING parquet LOCATION '{folder}'")
         self._owned.add(q)
 
     def ensure_raw_tables(self) -> None:
@@ -123,7 +142,10 @@ class Warehouse:
     def point(self, name: str, folder: str) -> None:
         """Make catalog entry ``name`` read the Parquet rows in ``folder``."""
         q = self.qualified(name)
-        if self.spark.catalog.tableExists(q):
+        if self._folders is not None:
+            self._folders[q] = folder
+            return
+        if self.exists(name):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{folder}'")
             self.spark.sql(f"REFRESH TABLE {q}")
         else:
@@ -131,9 +153,13 @@ class Warehouse:
         self._owned.add(q)
 
     def table(self, name: str) -> DataFrame:
+        if self._folders is not None:
+            return self.spark.read.parquet(self._folders[self.qualified(name)])
         return self.spark.table(self.qualified(name))
 
     def current_folder(self, name: str) -> str:
+        if self._folders is not None:
+            return self._folders[self.qualified(name)]
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").filter(
             "col_name = 'Location'"
         ).collect()

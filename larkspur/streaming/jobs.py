@@ -54,7 +54,8 @@ def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint:
     each load with all of its rows.  A run that was stopped in between applies the loads of
     the stored rows again, so ``apply`` must skip what it has recorded.  The files of a load
     must be landed before a run starts: rows for a load of an earlier run, or an older one,
-    raise an error and are never skipped.
+    raise an error and are never skipped.  This also holds for a run that was stopped: the
+    ledger notes which arrivals each load was applied with.
     """
     arrived, settled = f"arrivals.{table.name}", f"settled.{table.name}"
 
@@ -76,7 +77,16 @@ def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint:
     last_load = int(ledger.folder_of(settled, last_batch)) if last_batch >= 0 else None
     if loads and last_load is not None and loads[0] <= last_load:
         raise OutOfOrderLoad(f"rows of load {loads[0]} arrived after load {last_load} was applied")
+    applied = ledger.applied(table.name)
     for n in loads:
+        taken = f"taken.{table.name}.{n}"
+        if n in applied:
+            seen = max(ledger.applied(taken), default=-1)
+            later = [ledger.folder_of(arrived, b) for b in new if b > seen]
+            if later and not wh.spark.read.schema(schema).parquet(*later).filter(F.col(LOAD) == n).isEmpty():
+                raise OutOfOrderLoad(f"more rows of load {n} arrived after it was applied")
+        elif new[-1] not in ledger.applied(taken):
+            ledger.record(taken, new[-1], "")
         apply(n, rows.filter(F.col(LOAD) == n))
     if loads:
         ledger.record(settled, new[-1], str(loads[-1]))
