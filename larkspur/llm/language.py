@@ -133,17 +133,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns + ["lang_pred", "score"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                part = batch.slice(at, BATCH)
-                languages, scores = score_texts(sent.value, part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages), pa.array(scores)], names)
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def judged(texts: pa.Array) -> pa.Array:
+        languages, scores = [], [np.zeros(0)]
+        for at in range(0, len(texts), BATCH):
+            found, score = score_texts(sent.value, texts.slice(at, BATCH).to_pylist())
+            languages += found
+            scores.append(score)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    kinds = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    return docs.mapInArrow(run, f"{kinds}, lang_pred string, score double")
+    return docs.select("*", judged("text").alias("_judged")).select(*docs.columns, "_judged.lang_pred", "_judged.score")
 
 
 def is_held_out(doc_id: str = "doc_id"):

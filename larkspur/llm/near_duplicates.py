@@ -11,7 +11,7 @@ Jaccard similarity is at least ``similarity``, and a group is a connected compon
    holds come first in that order and cost nothing, so a passage common to many otherwise
    different documents brings up no pairs.
 3. The sketch of the union estimates each candidate's similarity and drops those far below.
-4. The exact similarity is computed from the texts.  Each document is first compared with
+4. The exact similarity is computed from the whole sets.  Each document is first compared with
    its most similar candidates; later only pairs that are not yet connected are compared.
 
 Long lists arise where thousands of near copies of one text exist.  They are never expanded
@@ -120,16 +120,6 @@ def sketch_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int =
     )
 
 
-def shingle_set(text: str, shingle_words: int) -> set:
-    words = text.encode().lower().split()
-    return set(zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
-
-
-def similar(a: set, b: set, percent: int) -> bool:
-    shared = len(a & b)
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
-
-
 def similar_pairs(left: list[set], right: list[set], percent: int, columns: int = 1 << 14) -> np.ndarray:
     """Which sets of two blocks are similar, as a table of truth values.
 
@@ -190,21 +180,14 @@ def estimated(pairs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataF
     )
 
 
-def linked(pairs: DataFrame, texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs whose whole texts are similar, by the exact Jaccard similarity."""
-    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"{c}_text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = []
-            last, known = None, set()
-            for b, x, y in zip(*(batch.column(c) for c in ("b", "a_text", "b_text"))):
-                if b != last:
-                    last, known = b, shingle_set(y.as_py(), shingle_words)
-                hit.append(similar(shingle_set(x.as_py(), shingle_words), known, percent))
-            yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
-
-    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar, by the exact Jaccard similarity."""
+    side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set"))
+    shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
+    return (
+        pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+        .filter(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+    )
 
 
 def not_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -216,16 +199,14 @@ def not_connected(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def common_shingles(members: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, ``n_shingles`` and ``shared``: how many of its shingles other members have too.
+def common_shingles(members: DataFrame) -> DataFrame:
+    """``node`` and ``shared``: how many of its shingles other members of its family have too.
 
-    ``members`` has ``family``, ``node`` and ``text``.
+    ``members`` has ``family``, ``node`` and ``shingles``.
     """
-    rows = members.select(F.col("node").alias("row_id"), F.col("family").alias("doc_id"), "text")
-    shingles = sketch_documents(rows, WHOLE_SET, shingle_words).select(
-        F.col("doc_id").alias("family"), F.col("row_id").alias("node"), "n_shingles", F.explode("sketch").alias("value"))
+    shingles = members.select("family", "node", F.explode("shingles").alias("value"))
     common = shingles.groupBy("family", "value").agg(F.count("*").alias("n")).filter("n > 1").select("family", "value")
-    return shingles.join(common, ["family", "value"]).groupBy("node", "n_shingles").agg(F.count("*").alias("shared"))
+    return shingles.join(common, ["family", "value"]).groupBy("node").agg(F.count("*").alias("shared"))
 
 
 def possible_partners(members: DataFrame, percent: int) -> DataFrame:
@@ -259,7 +240,7 @@ def connecting(links: Iterator[tuple[int, int]], component: dict[int, int]) -> l
 
 
 def family_links(
-    family: DataFrame, texts: DataFrame, labels: DataFrame, percent: int, shingle_words: int, scratch: Scratch
+    family: DataFrame, sets: DataFrame, labels: DataFrame, percent: int, scratch: Scratch
 ) -> DataFrame:
     """Links between a family's main component and the members still outside it.
 
@@ -278,13 +259,14 @@ def family_links(
     ).filter("components > 1")
     members = members.join(main, "family").select(
         "family", "node", "component", "size", (F.col("component") != F.col("main")).alias("outsider"))
-    members = scratch.store(members.join(texts, "node"), "families")
-    counted = scratch.store(members.drop("text").join(common_shingles(members, shingle_words), "node"), "family-shingles")
+    members = scratch.store(members.join(sets, "node"), "families")
+    sizes = members.withColumn("n_shingles", F.size("shingles")).drop("shingles")
+    counted = scratch.store(sizes.join(common_shingles(members), "node"), "family-shingles")
 
     share = F.struct(F.col("shared") / F.col("n_shingles"), "node")
     center = counted.filter("not outsider").groupBy("family").agg(F.max(share)["node"].alias("b"))
     pairs = counted.filter("outsider").join(center, "family").select(F.col("node").alias("a"), "b")
-    near_center = scratch.store(linked(pairs, texts, percent, shingle_words), "near-center")
+    near_center = scratch.store(linked(pairs, sets, percent), "near-center")
 
     possible = scratch.store(possible_partners(counted, percent).select("node"), "possible")
     members = members.join(possible, "node", "left_semi")
@@ -293,7 +275,7 @@ def family_links(
     rows, columns = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "outside"))
     own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    names = ["family", "node", "component", "text"]
+    names = ["family", "node", "component", "shingles"]
     inner = members.join(outside, "family").select(*names, F.lit(False).alias("outsider"), own(rows).alias("r"), every(columns).alias("c"))
     outer = found.join(outside, "family").select(*names, F.lit(True).alias("outsider"), every(rows).alias("r"), own(columns).alias("c"))
 
@@ -301,7 +283,7 @@ def family_links(
         inside, outside = block[~block.outsider], block[block.outsider]
         found = []
         if len(inside) and len(outside):
-            left, right = ([shingle_set(t, shingle_words) for t in side.text] for side in (outside, inside))
+            left, right = ([set(v.tolist()) for v in side.shingles] for side in (outside, inside))
             row, column = np.nonzero(similar_pairs(left, right, percent))
             links = zip(outside.node.to_numpy()[row].tolist(), inside.node.to_numpy()[column].tolist())
             found = connecting(links, dict(zip(block.node, block.component)))
@@ -358,7 +340,13 @@ def near_duplicate_groups(
         near.select(F.col("a").alias("node")).union(near.select("b")).union(stars.select("a")).union(stars.select("b")).distinct(),
         "involved",
     )
-    texts = scratch.store(rows.select(F.col("row_id").alias("node"), "text").join(involved, "node", "left_semi"), "candidates")
+    # whole sets of the documents that have candidates; the table of their ids is small enough to be sent
+    # to the scan unless very many have, which Spark decides by its size
+    whole = rows.join(involved.withColumnRenamed("node", "row_id"), "row_id", "left_semi")
+    sets = scratch.store(
+        sketch_documents(whole, WHOLE_SET, shingle_words).select(F.col("row_id").alias("node"), F.col("sketch").alias("shingles")),
+        "candidates",
+    )
 
     # first the most similar partners of every document, which connects most of them
     ends = near.select("a", "b", "estimate", F.col("a").alias("node")).union(
@@ -368,14 +356,14 @@ def near_duplicate_groups(
         ends.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= FIRST_PARTNERS)
         .select("a", "b").distinct()
     )
-    links = linked(first, texts, similarity_percent, shingle_words).checkpoint()
+    links = linked(first, sets, similarity_percent).checkpoint()
     labels = connected_components(links)
 
     rest = not_connected(near.join(first, ["a", "b"], "left_anti"), labels)
-    links = links.union(linked(rest, texts, similarity_percent, shingle_words))
+    links = links.union(linked(rest, sets, similarity_percent))
     if not stars.isEmpty():
         families = connected_components(stars)
-        links = links.union(family_links(families, texts, labels, similarity_percent, shingle_words, scratch))
+        links = links.union(family_links(families, sets, labels, similarity_percent, scratch))
     labels = connected_components(links)
 
     # most documents are alone; only groups need the first of their members
