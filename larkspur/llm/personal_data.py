@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.words import slices
+
 #: An e-mail address is a run of these characters, an @ and a domain.
 MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -193,7 +195,7 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [c for t in batch.column("text").to_pylist() if t for c in candidates(t, pattern_spans(t))]
+            seen = [c for t in (v.as_py() for v in batch.column("text")) if t for c in candidates(t, pattern_spans(t))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([getattr(c, n) for c in seen], pa.string()) for n in ("kind", "votes", "features")], ["kind", "votes", "features"]
             )
@@ -261,8 +263,9 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([masked(t.as_py(), sent.value) for t in batch.column("text")], pa.string())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+            for part in slices(batch, "text"):
+                texts = pa.array([masked(t.as_py(), sent.value) for t in part.column("text")], pa.string())
+                yield part.set_column(part.schema.get_field_index("text"), "text", texts)
 
     return docs.mapInArrow(run, docs.schema)
 

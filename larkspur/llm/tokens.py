@@ -10,8 +10,10 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words, and distinct space-separated parts, whose ids a task remembers.
-REMEMBERED = 500_000
+#: Distinct words, and distinct space-separated parts, whose ids a task remembers, and the longest
+#: that it remembers: about 60 MB in all.
+REMEMBERED = 150_000
+LONGEST_REMEMBERED = 48
 #: Western letters, then marks other than the apostrophe: most parts.  Such letters are
 #: composed and lower-cased in one way only, and letters and marks are encoded separately.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([!\"#$%&()*+,./:;<=>?@\[\\\]^_`{|}~-]*)")
@@ -25,7 +27,9 @@ class _Parts(dict):
         self._encode = encode
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = self._encode(part)
+        ids = self._encode(part)
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
 
@@ -34,13 +38,12 @@ class WordTokenizer:
 
     Such a tokenizer gives each space-separated part the same ids wherever it stands, so
     only parts not seen before are encoded.  Plain words go straight to the tokenizer's BPE
-    model, which takes a third of the time; all else is encoded in full.  Strings of special
-    tokens that occur in a text are ordinary text.
+    model, which takes a third of the time; all else is encoded in full.  The string of a special
+    token in a text gives that token's id, as the tokenizer itself has it.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._parts = _Parts(self._encode_part)
         self._words: dict[str, bytes] = {}
@@ -66,7 +69,8 @@ class WordTokenizer:
                 ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(written)])
             if len(self._words) >= REMEMBERED:
                 self._earlier_words, self._words = self._words, {}
-            self._words[word] = ids
+            if len(word) <= LONGEST_REMEMBERED:
+                self._words[word] = ids
         return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:

@@ -55,6 +55,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         to = max(at + 1, min(to, len(batch)))
         yield batch.slice(at, to - at)
         at = to
+    # earlier batches are done with; without this a worker keeps the memory of its largest ones
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
