@@ -6,9 +6,14 @@ notices have short pieces with little punctuation.  For each path both are added
 by its pieces.  The ratios are smoothed over neighbouring pieces, fused by multiplication and
 compared with the page's mean, which selects content pieces.  The article is the innermost
 <article> or <main> that holds nearly all of the selected text, or else the innermost container
-that holds all of it.  It is returned whole, short headings included, without the parts that
-are named as menus, notices, adverts or comments.  Such names are only a hint: a part that holds
-selected text stays whatever its name, as does everything around the article.
+that holds all of it.  It is returned whole, short headings included.
+
+Parts named as menus, notices, sidebars, adverts or comments are left out first, inside the
+article and beside it, however much prose they hold.  The names of what lies around the article
+say nothing: a page may well stand in one large "widget".
+
+A page is read once from start to end, and its elements know only their parents, so that time
+and memory grow with its length, however deeply it is nested.
 """
 
 from __future__ import annotations
@@ -45,7 +50,7 @@ BORDERS = {"ul", "ol", "dl", "table"}
 ASIDE = {"head", "nav", "footer", "aside", "select", "button", "dialog", "menu", "svg", "template", "object", "canvas", "audio",
          "video", *RAW_TEXT}
 #: Elements that are not judged by their names: ids of headings tell what the text is about.
-UNNAMED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *ARTICLES}
+UNNAMED = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words of class, id and role that name such parts.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -54,44 +59,55 @@ ASIDE_NAMES = {
 }
 #: Share of the selected text that an <article> or <main> must hold to be the article.
 CONTAINED = 0.9
+#: Text of so many characters with a full stop, question or exclamation mark counts as prose.
+PROSE_CHARS = 60
 
 
 class Element(NamedTuple):
+    """An element of a page.  Others are named by their numbers in page order; 0 is the page itself."""
+
     tag: str
-    path: str
-    number: int
+    parent: int
+    #: Number of its path of tags.
+    path: int
+    #: The innermost element named as not article, up to this one; 0 if there is none.
+    part: int
     aside: bool
-    hinted: bool
 
 
 class Piece(NamedTuple):
-    """Text of one block element and the elements it stands in."""
+    """Text of one block and the element that it stands in."""
 
     text: str
-    parents: tuple[Element, ...]
+    element: int
 
 
-def text_pieces(html: str) -> list[Piece]:
-    """Texts of a page's blocks in page order, without those of elements that never hold an article's."""
-    stack = [Element("", "", 0, False, False)]
+def text_pieces(html: str) -> tuple[list[Element], list[Piece]]:
+    """A page's elements and the texts of its blocks, without those of elements that never hold an article's."""
+    elements = [Element("", 0, 0, 0, False)]
     pieces: list[Piece] = []
+    stack = [0]
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+    paths: dict[tuple[int, str, bool], int] = {}
     words: list[str] = []
-    number = at = 0
+    at = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
-        if text and not stack[-1].aside:
-            pieces.append(Piece(text, tuple(stack)))
+        if text and not elements[stack[-1]].aside:
+            pieces.append(Piece(text, stack[-1]))
         words.clear()
 
+    def innermost(tags: set[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths[t]), default=0)
+
     def close(tags: set[str], borders: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                flush()
-                del stack[depth:]
-                return
-            if stack[depth].tag in borders:
-                return
+        depth = innermost(tags)
+        if depth > innermost(borders):
+            flush()
+            for number in stack[depth:]:
+                depths[elements[number].tag].pop()
+            del stack[depth:]
 
     while (found := MARKUP.search(html, at)) is not None:
         words.append(html[at:found.start()])
@@ -106,8 +122,7 @@ def text_pieces(html: str) -> list[Piece]:
         if found[1]:
             close({tag}, set())
             continue
-        if tag not in INLINE:
-            close({"p"}, CONTAINERS | BORDERS)
+        close({"p"}, CONTAINERS | BORDERS)
         flush()
         if tag in REPEATED:
             close(REPEATED[tag], BORDERS)
@@ -121,42 +136,76 @@ def text_pieces(html: str) -> list[Piece]:
             continue
         named = {w for m in NAMES.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         # a heading block is part of the article that it stands in
-        header = tag == "header" and not any(e.tag in ARTICLES for e in stack)
-        number += 1
-        above = stack[-1]
-        hinted = header or tag == "form" or (tag not in UNNAMED and bool(named & ASIDE_NAMES))
+        header = tag == "header" and not innermost(ARTICLES)
+        apart = header or tag == "form" or (tag not in UNNAMED and bool(named & ASIDE_NAMES))
+        above = elements[stack[-1]]
         # a part named so has ratios of its own
-        path = f"{above.path}/{tag}{'!' if hinted else ''}"
-        stack.append(Element(tag, path, number, above.aside or tag in ASIDE, hinted))
+        path = paths.setdefault((above.path, tag, apart), len(paths) + 1)
+        number = len(elements)
+        elements.append(Element(tag, stack[-1], path, number if apart else above.part, above.aside or tag in ASIDE))
+        depths[tag].append(len(stack))
+        stack.append(number)
     words.append(html[at:])
     flush()
-    return pieces
-
+    return elements, pieces
 
-def beside_article(pieces: list[Piece]) -> list[bool]:
-    """Which pieces stand in a part named as not article, while markup names the article elsewhere."""
-    around = {e.number for p in pieces if any(e.tag in ARTICLES for e in p.parents) for e in p.parents}
-    return [any(e.hinted and e.number not in around for e in p.parents) and not any(e.tag in ARTICLES for e in p.parents)
-            and len(around) > 0 for p in pieces]
 
+def article_parts(elements: list[Element], pieces: list[Piece]) -> set[int]:
+    """The parts that the article stands in, from the page (0) inwards.
 
-def content_pieces(pieces: list[Piece]) -> list[bool]:
+    An <article> or <main> outside all named parts settles it, and so does a single one inside of
+    them.  Otherwise the way leads from the page into the part with most prose, until one has
+    prose of its own.
+    """
+    within = [False] * len(elements)
+    for n, e in enumerate(elements[1:], 1):
+        within[n] = within[e.parent] or elements[e.parent].tag in ARTICLES
+    filled = {p.element for p in pieces}
+    for n in range(len(elements) - 1, 0, -1):
+        if n in filled:
+            filled.add(elements[n].parent)
+    marked = [e.part for n, e in enumerate(elements) if e.tag in ARTICLES and n in filled and e.part != n and not within[n]]
+    if 0 in marked:
+        return {0}
+    outer = lambda part: elements[elements[part].parent].part
+    if len(marked) == 1:
+        home = marked[0]
+    else:
+        prose = [len(p.text) if len(p.text) >= PROSE_CHARS and re.search(r"[.!?\u3002]", p.text) else 0 for p in pieces]
+        own = defaultdict(int)
+        for piece, size in zip(pieces, prose if any(prose) else [len(p.text) for p in pieces]):
+            own[elements[piece.element].part] += size
+        total, largest = defaultdict(int, own), {}
+        for part in sorted({e.part for e in elements} - {0}, reverse=True):
+            total[outer(part)] += total[part]
+            if total[part] >= total[largest.get(outer(part), -1)]:
+                largest[outer(part)] = part
+        home = 0
+        while not own[home] and home in largest:
+            home = largest[home]
+    around = {0}
+    while home:
+        around.add(home)
+        home = outer(home)
+    return around
+
+
+def content_pieces(elements: list[Element], pieces: list[Piece]) -> list[bool]:
     """Which pieces stand at content paths, by smoothed and fused ratios of their path.
 
     Neighbours do not lend their ratio across the border of a part named as not article.
     """
     chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for text, parents in pieces:
-        path = parents[-1].path
+    paths = [elements[p.element].path for p in pieces]
+    for path, (text, _) in zip(paths, pieces):
         chars[path] += len(text)
         marks[path] += sum(map(text.count, ".,;:!?"))
         count[path] += 1
-    paths = [p.parents[-1].path for p in pieces]
-    part = [max((e.number for e in p.parents if e.hinted), default=0) for p in pieces]
+    part = [elements[p.element].part for p in pieces]
     before = [max(i - 1, 0) if part[max(i - 1, 0)] == part[i] else i for i in range(len(pieces))]
     after = [i + 1 if part[i + 1:i + 2] == [part[i]] else i for i in range(len(pieces))]
 
-    def smoothed(total: dict[str, int]) -> list[float]:
+    def smoothed(total: dict[int, int]) -> list[float]:
         ratio = [total[p] / count[p] for p in paths]
         return [(ratio[a] + 2 * r + ratio[b]) / 4 for a, r, b in zip(before, ratio, after)]
 
@@ -167,21 +216,23 @@ def content_pieces(pieces: list[Piece]) -> list[bool]:
 
 def main_text(html: str | None) -> str:
     """The article's text, blocks joined by one space; empty for a null page or one without text."""
-    pieces = text_pieces(html or "")
-    pieces = [p for p, beside in zip(pieces, beside_article(pieces)) if not beside]
+    elements, pieces = text_pieces(html or "")
     if not pieces:
         return ""
-    held, elements = defaultdict(int), {}
-    for piece, content in zip(pieces, content_pieces(pieces)):
-        for element in piece.parents if content else ():
-            held[element.number] += len(piece.text)
-            elements[element.number] = element
+    around = article_parts(elements, pieces)
+    pieces = [p for p in pieces if elements[p.element].part in around]
+    held, last = [0] * len(elements), list(range(len(elements)))
+    for piece, content in zip(pieces, content_pieces(elements, pieces)):
+        held[piece.element] += len(piece.text) if content else 0
+    for n in range(len(elements) - 1, 0, -1):
+        parent = elements[n].parent
+        held[parent] += held[n]
+        last[parent] = max(last[parent], last[n])
     # markup that names the article settles how far it reaches
-    named = [n for n, e in elements.items() if e.tag in ARTICLES and held[n] >= CONTAINED * held[0]]
-    whole = [n for n, e in elements.items() if (e.tag in CONTAINERS or not e.tag) and held[n] == held[0]]
+    named = [n for n, e in enumerate(elements) if e.tag in ARTICLES and held[n] >= CONTAINED * held[0]]
+    whole = [n for n, e in enumerate(elements) if (e.tag in CONTAINERS or not e.tag) and held[n] == held[0]]
     root = max(named or whole)
-    dropped = lambda e: e.hinted and e.number > root and e.number not in held
-    return " ".join(p.text for p in pieces if any(e.number == root for e in p.parents) and not any(map(dropped, p.parents)))
+    return " ".join(p.text for p in pieces if root <= p.element <= last[root])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

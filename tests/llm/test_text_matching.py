@@ -126,6 +126,22 @@ def test_main_text_inside_parts_with_misleading_names():
     assert main_text(page) == " ".join([f"First, {long}", *[long] * 12])
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+@pytest.mark.parametrize("name", ["comments", "sidebar", "cookie-notice"])
+def test_main_text_without_long_parts_named_as_other(article, name):
+    long = "This paragraph has some words, and a few more of them; it ends here."
+    part = f"<div class='{name}'>{f'<p>{long}</p>' * 30}</div>"
+    text = f"<h1>Tea</h1><p>First, {long}</p>"
+    assert main_text(f"<body><{article}>{text}{part}</{article}>") == f"Tea First, {long}"
+    assert main_text(f"<body>{part}<{article}>{text}</{article}>") == f"Tea First, {long}"
+
+
+def test_main_text_of_deeply_nested_page():
+    # a reader that looks at all open elements for each new one would need minutes
+    assert main_text("<div>x" * 100_000) == " ".join(["x"] * 100_000)
+    assert main_text("<x><y>" * 50_000 + "deep" + "</q>" * 50_000) == "deep"
+
+
 def test_personal_data(spark):
     text = 'Mail jo@mail.example.com or +1 (555) 555-0100, 10.0.0.256 10.0.0.1, card 4111 1111 1111 1111, token = "9f86d081884c7d659a2f"'
     docs = spark.createDataFrame([(1, text), (2, None), (3, "Nothing here: at 10 o'clock."), (4, text)], "doc_id long, text string")
