@@ -93,6 +93,20 @@ _GNU = (
     "{0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2}General Public License as "
     "published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
 )
+#: First lines of full licence texts, by SPDX id.
+TITLES = {
+    "Apache-2.0": "Apache License\nVersion 2.0, January 2004",
+    "GPL-2.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991",
+    "GPL-3.0-only": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "LGPL-2.1-only": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999",
+    "LGPL-3.0-only": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+    "AGPL-3.0-only": "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+#: SPDX ids of earlier lists that are still in use.
+EARLIER_IDS = {
+    "GPL-2.0-only": "GPL-2.0", "GPL-3.0-only": "GPL-3.0", "LGPL-2.1-only": "LGPL-2.1", "LGPL-3.0-only": "LGPL-3.0", "AGPL-3.0-only": "AGPL-3.0",
+}
 #: Notices as published, by SPDX id.
 NOTICES = {
     name: [_GNU.format(what, first, kind, second, version) for what in ("This program", "This library", "This software")
@@ -138,10 +152,10 @@ RULES = {
 #: Every known sentence has one of these words; a text without them needs no sentence split.
 ANCHORS = (
     "(?i)licen[sc]e|permi|redistribution|rights reserved|copyright|cc by|free software|public domain|"
-    r"under (the )?(terms of the )?(mit|apache|[al]?gpl|mpl|cc0)\b"
+    r"under (the )?(terms of the )?(mit\b|apache|[al]?gpl|mpl|cc0)"
 )
-#: Marks between sentences: an end of a sentence or clause, or lines without words.
-BORDERS = r"(?<=[.!?:;])\s+|\n[^\p{L}\p{N}]*\n"
+#: Marks between sentences: an end of a sentence or clause, or lines without words.  An SPDX line is one sentence.
+BORDERS = r"(?<=[.!?:;])(?<!License-Identifier:)\s+|\n[^\p{L}\p{N}]*\n"
 #: List marks, what is licensed, and where the licence can be read are not part of a notice.
 LIST_MARK = r"^(\d|[a-z])( (?=redistrib|neither))"
 SUBJECT = r"^(this|the|all|our) ([a-z]+ ){1,4}(is|are) (?=(dual )?(licensed|released|distributed|available|published) under )"
@@ -194,9 +208,16 @@ def _add_notices() -> None:
     """Give the sentences of all notices ids, and each notice the rule of its ids."""
     ids = {s: name for name, s in SENTENCES.items()}
     usual = {name: [f"{v} under {the}{n}." for n in names for v in VERBS for the in ("the ", "")] for name, names in NAMES.items()}
-    for notices in (usual, NOTICES):
+    lines = {name: [f"SPDX-License-Identifier: {i}" for i in (name, EARLIER_IDS.get(name, name))] for name in {**usual, **NOTICES}}
+    # full texts of the GNU licences end with the notice to put into programs, which says "or later"
+    full = {
+        name: [title, f"{title}\nhttp://www.apache.org/licenses/", f"{title}\nhttps://www.apache.org/licenses/"]
+        if name == "Apache-2.0" else [title, *(f"{title}\n\n{n}" for n in NOTICES.get(name.replace("-only", "-or-later"), []))]
+        for name, title in TITLES.items()
+    }
+    for kind, notices in (("short", usual), ("text", NOTICES), ("spdx", lines), ("title", full)):
         for name, texts in notices.items():
-            own = name.lower() + ("-short" if notices is usual else "-text")
+            own = f"{name.lower()}-{kind}"
             for text in texts:
                 chain = []
                 for s in known_sentences(text):
@@ -204,6 +225,8 @@ def _add_notices() -> None:
                         ids[s] = f"{own}-{sum(i.startswith(own) for i in SENTENCES) + 1}"
                         SENTENCES[ids[s]] = s
                     chain.append(ids[s])
+                if not chain:
+                    raise ValueError(f"no sentence of this notice can be recognised: {text}")
                 if chain not in RULES.setdefault(name, []):
                     RULES[name].append(chain)
 

@@ -14,7 +14,7 @@ from corpus_pipeline import one_of_each_group
 from larkspur.llm import near_duplicates
 from larkspur.llm.components import connected_components
 from larkspur.llm.language import fit_language_model, labelled_sample, score_texts
-from larkspur.llm.licenses import SENTENCES, anchored, recognise_licenses
+from larkspur.llm.licenses import RULES, SENTENCES, anchored, recognise_licenses
 from larkspur.llm.main_text import main_text
 from larkspur.llm.near_duplicates import near_duplicate_groups
 from larkspur.llm.personal_data import SpanModel, find_personal_data, fit_span_model, masked, personal_spans
@@ -195,6 +195,35 @@ def test_published_license_notices(spark):
     assert {r.name: r.licenses for r in got} == {name: [name] for name in texts}
 
 
+def test_short_notices_and_full_license_texts(spark):
+    gpl3 = (
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software "
+        "Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but "
+        "changing it is not allowed.\n\n                            Preamble\n\n"
+    )
+    later = (
+        "    This program is free software: you can redistribute it and/or modify\n    it under the terms of the GNU General Public License as "
+        "published by\n    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version.\n\n"
+    )
+    rows = [
+        ("Released under AGPLv3.", ["AGPL-3.0-only"]),
+        ("Distributed under GPLv2.", ["GPL-2.0-only"]),
+        ("// SPDX-License-Identifier: Apache-2.0\npackage main", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0 */", ["GPL-2.0-only"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later\n\nimport os", ["LGPL-2.1-or-later"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n"
+         "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS\n", ["Apache-2.0"]),
+        (gpl3, ["GPL-3.0-only"]),
+        (gpl3 + later, ["GPL-3.0-only"]),
+        (later, ["GPL-3.0-or-later"]),
+        ("The identifier of a license is a name.", []),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "id int, text string")
+    got = {r.id: r.licenses for r in recognise_licenses(table).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(rows)}
+    assert all(all(sequences) for sequences in RULES.values())
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(5)
     parts = {"aa": ["ka", "to", "mi", "ren"], "bb": ["sch", "ung", "er", "zu"]}
