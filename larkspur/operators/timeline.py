@@ -181,6 +181,11 @@ def count_by_load(events: DataFrame, loads: Sequence[int], name: str = "load_no"
     return j.select(name, F.sum("_d").over(w).cast("bigint").alias("failures"))
 
 
+def row_events(rows: DataFrame) -> DataFrame:
+    """All interval rows, as deltas per load: their running sum is the table's size."""
+    return _events(rows)
+
+
 def not_null_events(rows: DataFrame, column: str) -> DataFrame:
     """Interval rows whose ``column`` is NULL, as deltas per load."""
     return _events(rows.filter(F.col(column).isNull()))

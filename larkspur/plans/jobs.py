@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.operators.history import snapshot_step
-from larkspur.operators.merge import incremental_merge
+from larkspur.operators.history import VALID_FROM, VALID_TO, history_from_loads, snapshot_step
+from larkspur.operators.timeline import FROM, TO, expand_loads
 from larkspur.plans import marts
+from larkspur.plans.copies import store_after_each_load
 from larkspur.plans.quality import data_check_report
 from larkspur.plans.staging import (
     raw_table,
@@ -20,7 +21,8 @@ from larkspur.plans.staging import (
     stg_weather,
     stg_workers,
 )
-from larkspur.schemas import CSV_TABLES, RAW_WEATHER
+from larkspur.plans.weekly import staged_bookings_timeline
+from larkspur.schemas import CSV_TABLES, RAW_BOOKINGS, RAW_WEATHER, RAW_WORKERS, WORKER_COLUMNS
 from larkspur.sources.feeds import LOAD, feed_rows, load_calendar
 from larkspur.sources.tables import Warehouse
 
@@ -128,32 +130,45 @@ def build_fact_bookings_clustered_write(spark: SparkSession, landing: str) -> Da
     return wh.replace(again, "marts.fact_bookings", sort_by=marts.FACT_CLUSTER)
 
 
+def versions_by_load(versions: DataFrame, end: str) -> DataFrame:
+    """History rows as they stand after each load, as intervals of loads.
+
+    ``_from`` is the load that brought a version and ``_from_next`` the one that brought the next:
+    up to that load the version is open, so its ``end`` is NULL.
+    """
+    closed = F.col(f"{FROM}_next")
+    state = lambda value, since, until: F.struct(value.alias(end), since.alias(FROM), until.alias(TO))
+    no_end, never = (F.lit(None).cast(versions.schema[c].dataType) for c in (end, FROM))
+    both = F.array(state(no_end, F.col(FROM), closed), state(F.col(end), closed, never))
+    rest = [c for c in versions.columns if c not in (end, FROM, f"{FROM}_next")]
+    return versions.select(*rest, F.inline(F.filter(both, lambda s: s[FROM].isNotNull())))
+
+
+def build_worker_snapshot(spark: SparkSession, landing: str) -> DataFrame:
+    """The worker history, kept in ``staging.workers_snapshot`` and stored after every load."""
+    wh = Warehouse.fresh(spark)
+    versions = history_from_loads(feed_rows(spark, landing, RAW_WORKERS), WORKER_COLUMNS, ["worker_id"], opened_at=FROM)
+    store_after_each_load(wh, versions_by_load(versions, VALID_TO), SNAPSHOT, loads_of(spark, landing))
+    return wh.table(SNAPSHOT)
+
+
+def loads_of(spark: SparkSession, landing: str) -> list[int]:
+    return [r[0] for r in load_calendar(spark, landing).select(LOAD).collect()]
+
+
 def build_fact_bookings_incremental_merge(spark: SparkSession, landing: str) -> DataFrame:
-    """The stored fact after one run per load, each merging its whole model.
+    """The fact stored after one run per load, each merging its whole model by booking id.
 
-    Closed form: non-NULL ids are replaced by every later model, so they end as the last
-    model's rows; each earlier run's NULL-id row stays, since NULL matches nothing.
+    Rows with an id are replaced by every later model, so they stand as the model of that load has
+    them.  The row without one matches nothing: each run adds it again, and it stays.
     """
-    from larkspur.operators.dedupe import latest_per_key
-    from larkspur.functions import trim_spaces
-    from larkspur.schemas import BOOKING_COLUMNS
-
-    t = CSV_TABLES[2]
-    last = load_calendar(spark, landing).agg(F.max(LOAD)).first()[0]
-    final = marts.fact_from_feeds(spark, landing)
-    nulls = feed_rows(spark, landing, t).filter(F.col("booking_id").isNull())
-    per_run = nulls.withColumn("_run", F.explode(F.sequence(F.col(LOAD), F.lit(last - 1)))).filter(
-        (F.col(LOAD) <= F.col("_run")) & (F.col("_run") <= last - 1)
-    )
-    cleaned = (
-        per_run.withColumn("customer_id", trim_spaces("customer_id"))
-        .withColumn("worker_id", trim_spaces("worker_id"))
-        .withColumn("status", F.lower("status"))
-        .select(*BOOKING_COLUMNS, "_run")
-    )
-    rest = [c for c in BOOKING_COLUMNS if c not in ("booking_id", "updated_at")]
-    earlier = latest_per_key(cleaned, ["_run"], "updated_at", rest).drop("_run")
-    return final.unionByName(marts.fact_bookings(earlier))
+    wh = Warehouse.fresh(spark)
+    loads = loads_of(spark, landing)
+    models = marts.fact_bookings(staged_bookings_timeline(feed_rows(spark, landing, RAW_BOOKINGS)), keep=(FROM, TO))
+    added = expand_loads(models.filter("booking_id is null"), loads).withColumnRenamed(LOAD, FROM).withColumn(TO, F.lit(None).cast("int"))
+    states = models.filter("booking_id is not null").unionByName(added)
+    store_after_each_load(wh, states, "marts.fact_bookings", loads)
+    return wh.table("marts.fact_bookings")
 
 
 # ---------------------------------------------------------------- oracle SQL

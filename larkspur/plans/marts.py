@@ -236,12 +236,6 @@ def build_monthly_city_kpis(spark: SparkSession, landing: str) -> DataFrame:
     return monthly_city_kpis(fact_from_feeds(spark, landing))
 
 
-def build_worker_snapshot(spark: SparkSession, landing: str) -> DataFrame:
-    """The history after every load, kept in ``staging.workers_snapshot``."""
-    wh = Warehouse.fresh(spark)
-    return wh.replace(worker_snapshot(spark, landing), "staging.workers_snapshot")
-
-
 def build_dim_customer(spark: SparkSession, landing: str) -> DataFrame:
     return Warehouse.fresh(spark).replace(dim_customer(staged_customers(spark, landing)), "marts.dim_customer")
 

@@ -6,11 +6,14 @@ intervals of loads, and per-load daily totals follow from deltas at the interval
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import percent, trim_spaces, wall_clock
-from larkspur.operators.timeline import FROM, TO, delta_totals, expand_loads, latest_timeline, replay_timeline
+from larkspur.operators.timeline import FROM, TO, count_by_load, delta_totals, expand_loads, latest_timeline, replay_timeline, row_events
 from larkspur.plans import marts
 from larkspur.plans.alerts import digests_per_report
 from larkspur.schemas import BOOKING_COLUMNS, RAW_BOOKINGS, WEATHER_MEASURES
@@ -182,17 +185,11 @@ def _stg_timeline(raw_tl: DataFrame, key: str, columns, prepare) -> DataFrame:
     return latest_timeline(raw_tl, trim_spaces(key), "updated_at", columns, prepare=prepare)
 
 
-def weekly_check_report(spark: SparkSession, landing: str) -> DataFrame:
-    """The 22 declared checks on the tables as they stood after every weekly load.
-
-    Each table is an interval timeline; each check becomes +/- deltas at interval ends
-    summed per load, so the report costs one pass over the rows however many loads.
-    """
+def checked_timelines(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+    """The tables with declared checks, each as intervals of loads."""
     from larkspur.operators.history import history_from_loads
-    from larkspur.operators.timeline import count_by_load, not_null_events, relationship_events, unique_events
-    from larkspur.schemas import CSV_TABLES, CUSTOMER_COLUMNS, DECLARED_CHECKS, WORKER_COLUMNS
+    from larkspur.schemas import CSV_TABLES, CUSTOMER_COLUMNS, WORKER_COLUMNS
 
-    loads = [n for n, _ in calendar_of(spark, landing)]
     raw = {t.name: replay_timeline(feed_rows(spark, landing, t), t.columns, t.keys) for t in CSV_TABLES}
 
     def trim_key(key):
@@ -218,7 +215,18 @@ def weekly_check_report(spark: SparkSession, landing: str) -> DataFrame:
         "dim_worker_current": current,
     }
     # Each timeline feeds several checks: materialise it once in the checkpoint folder.
-    tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+
+
+def weekly_check_report(tables: dict[str, DataFrame], loads: Sequence[int]) -> DataFrame:
+    """The 22 declared checks on the tables as they stood after every weekly load.
+
+    Each table is an interval timeline; each check becomes +/- deltas at interval ends
+    summed per load, so the report costs one pass over the rows however many loads.
+    """
+    from larkspur.operators.timeline import not_null_events, relationship_events, unique_events
+    from larkspur.schemas import DECLARED_CHECKS
+
     parts = []
     for c in DECLARED_CHECKS:
         rows = tables[c.table]
@@ -241,7 +249,25 @@ def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
     """One check report per weekly load, kept in ``ops.weekly_check_reports``."""
     from larkspur.sources.tables import Warehouse
 
-    return Warehouse.fresh(spark).replace(weekly_check_report(spark, landing), "ops.weekly_check_reports")
+    loads = [n for n, _ in calendar_of(spark, landing)]
+    return Warehouse.fresh(spark).replace(weekly_check_report(checked_timelines(spark, landing), loads), "ops.weekly_check_reports")
+
+
+def weekly_check_trend(tables: dict[str, DataFrame], loads: Sequence[int]) -> DataFrame:
+    """Failures of each check after every load, their change since the load before, and the size of
+    the checked table then: tables grow, and failures are judged against their size."""
+    sizes = [
+        count_by_load(row_events(rows), loads).select(LOAD, F.lit(name).alias("table_name"), F.col("failures").alias("table_rows"))
+        for name, rows in tables.items()
+    ]
+    check = ("table_name", "column_name", "check_kind")
+    before = F.lag("failures").over(Window.partitionBy(*check).orderBy(LOAD))
+    report = weekly_check_report(tables, loads).withColumn("change", F.col("failures") - before)
+    return report.join(reduce(DataFrame.unionByName, sizes), [LOAD, "table_name"]).select(LOAD, *check, "failures", "change", "table_rows")
+
+
+def build_weekly_check_trend(spark: SparkSession, landing: str) -> DataFrame:
+    return weekly_check_trend(checked_timelines(spark, landing), [n for n, _ in calendar_of(spark, landing)])
 
 
 # ---------------------------------------------------------------- oracle SQL (brute force)

@@ -3,7 +3,7 @@
 A table is a catalog entry pointing at one immutable folder.  Replacing it writes the new
 rows to a fresh folder and then re-points the catalog entry, so a job may rebuild a table
 from its own rows, a failed write leaves the old table in place, and readers never see a
-half-written table.  Superseded folders are kept; nothing is deleted.
+half-written table.  Superseded folders are kept until the job that made them removes them.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class Warehouse:
         self.root = (root or f"{shared_root(spark)}/larkspur/warehouse").rstrip("/")
         self._suffix = f"_{zlib.crc32(_plain(self.root).encode()):08x}" if root else ""
         self._owned: set[str] = set()
+        self._made: set[str] = set()
         #: Table folders of a warehouse that the catalog does not know.
         self._folders: dict[str, str] | None = None
 
@@ -115,7 +116,18 @@ class Warehouse:
         self.ensure_table("ops.ingestion_watermarks", WATERMARKS_DDL)
 
     def new_folder(self, name: str) -> str:
-        return f"{self.location(name)}/v-{uuid.uuid4().hex[:16]}"
+        folder = f"{self.location(name)}/v-{uuid.uuid4().hex[:16]}"
+        self._made.add(folder)
+        return folder
+
+    def remove_copy(self, name: str, folder: str) -> None:
+        """Remove rows of table ``name`` that this object stored itself; the current ones always stay."""
+        made = {_plain(f): f for f in self._made}.get(_plain(folder))
+        if made is None or _plain(self.current_folder(name)) == _plain(made):
+            raise ValueError(f"{folder} is in use or was not made here")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._made.remove(made)
 
     def replace(
         self,

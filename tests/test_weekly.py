@@ -56,7 +56,7 @@ def test_last_digest_matches_the_final_marts(spark, small_dir):
 def test_check_report_after_each_load_matches_a_rebuild(spark, small_dir):
     from larkspur.plans.quality import data_check_report, model_tables
 
-    report = weekly.weekly_check_report(spark, small_dir).collect()
+    report = weekly.weekly_check_report(weekly.checked_timelines(spark, small_dir), range(1, 54)).collect()
     loads = sorted({r.load_no for r in report})
     for k in (loads[0], loads[len(loads) // 2], loads[-1]):
         got = {(r.table_name, r.column_name, r.check_kind): r.failures for r in report if r.load_no == k}
