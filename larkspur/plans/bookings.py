@@ -1,13 +1,17 @@
-"""Bookings looked at one by one: their versions over time, and jobs that cannot all be true."""
+"""Reports on single bookings: their versions, clashing jobs, unfilled demand and what drives unusual days."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import trim_spaces
+from larkspur.operators.asof import match_versions
 from larkspur.operators.dedupe import latest_per_key
 from larkspur.operators.history import VALID_FROM, VALID_TO
+from larkspur.operators.timeseries import trailing_window
 from larkspur.plans import marts
 from larkspur.schemas import BOOKING_COLUMNS, RAW_BOOKINGS
 from larkspur.sources.feeds import LOAD, feed_rows
@@ -65,3 +69,73 @@ def double_booked_jobs(fact: DataFrame) -> DataFrame:
 
 def build_double_booked_jobs(spark: SparkSession, landing: str) -> DataFrame:
     return double_booked_jobs(marts.fact_from_feeds(spark, landing))
+
+
+def idle_workers(fact: DataFrame, history: DataFrame, days: DataFrame) -> DataFrame:
+    """``date``, ``city`` and ``worker_id`` of active workers to whom no booking was assigned that day.
+
+    ``days`` is one row with the ``first`` and ``last`` date asked for.  A worker counts for the city
+    and activity that the history has at the start of the day.
+    """
+    first, last = days.first()
+    if first is None:
+        first = last = "1970-01-01"
+    dates = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    asked = history.select(trim_spaces("worker_id").alias("worker_id")).filter("worker_id is not null").distinct().select(
+        "worker_id", dates.alias("date")).withColumn("start", F.col("date").cast("timestamp_ntz"))
+    prefer = [F.col(f"_v_{c}").asc_nulls_last() for c in ("worker_type", "city", "is_active")]
+    versions = history.select("worker_id", "worker_type", "city", "is_active", VALID_FROM, VALID_TO)
+    states = match_versions(asked, versions, F.col("worker_id"), trim_spaces("worker_id"), "start", prefer=prefer)
+    busy = fact.filter("worker_id is not null and assigned_at is not null").select("worker_id", F.to_date("assigned_at").alias("date"))
+    active = states.filter("_v_is_active and _v_city is not null").select("date", F.col("_v_city").alias("city"), "worker_id")
+    return active.join(busy, ["worker_id", "date"], "left_anti")
+
+
+def match_unassigned_bookings(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each pending booking without a worker, with an idle worker of its city that day if one is left.
+
+    Both sides are numbered within a date and city, the earliest request first, and equal numbers
+    meet, so no worker is given two bookings on one date.
+    """
+    unassigned = fact.filter("status = 'pending' and worker_id is null and booking_id is not null and city is not null")
+    place = lambda *order: F.row_number().over(Window.partitionBy("date", "city").orderBy(*order))
+    waiting = unassigned.select("booking_id", F.col("requested_date").alias("date"), "city", "requested_at").withColumn(
+        "place", place("requested_at", "booking_id"))
+    days = unassigned.agg(F.min("requested_date").alias("first"), F.max("requested_date").alias("last"))
+    idle = idle_workers(fact, history, days).withColumn("place", place("worker_id"))
+    return waiting.join(idle, ["date", "city", "place"], "left").select("booking_id", F.col("date").alias("requested_date"), "city", "worker_id")
+
+
+def build_match_unassigned_bookings(spark: SparkSession, landing: str) -> DataFrame:
+    wh = Warehouse.fresh(spark)
+    fact = wh.replace(marts.fact_from_feeds(spark, landing), "marts.fact_bookings")
+    return match_unassigned_bookings(fact, marts.dim_worker_history(marts.worker_snapshot(spark, landing)))
+
+
+#: What a surge or dip may be due to.
+DRIVERS = ("channel", "customer_id")
+
+
+def anomaly_drivers(fact: DataFrame, rows: int = 30) -> DataFrame:
+    """For each unusual city-day, how many bookings each channel and customer made and usually makes.
+
+    Usual is the mean over the same preceding rows of the city that the day's score rests on.
+    Bookings are counted per date, city and value first; only those small counts meet the days.
+    """
+    scored = marts.scored_metrics(marts.booking_totals(fact), rows).withColumn(
+        "before", F.collect_list("date").over(trailing_window(["city"], "date", rows)))
+    days = scored.filter("is_anomaly").select("date", "city", F.size("before").alias("n"), F.explode(F.concat(
+        F.array(F.struct(F.col("date").alias("day"), F.lit(True).alias("own"))),
+        F.transform("before", lambda d: F.struct(d.alias("day"), F.lit(False).alias("own"))))).alias("of")).select("date", "city", "n", "of.*")
+    counts = reduce(DataFrame.unionByName, [
+        fact.groupBy(F.col("requested_date").alias("_day"), F.col("city").alias("_city"), F.col(d).alias("value")).agg(
+            F.count(F.lit(1)).alias("count")).withColumn("dimension", F.lit(d)) for d in DRIVERS])
+    same = F.col("day").eqNullSafe(F.col("_day")) & F.col("city").eqNullSafe(F.col("_city"))
+    made = lambda own: F.coalesce(F.sum(F.when(F.col("own") == own, F.col("count"))), F.lit(0))
+    found = days.join(counts, same).groupBy("date", "city", "dimension", "value", "n").agg(
+        made(True).cast("bigint").alias("bookings"), (made(False) / F.col("n")).alias("usual"))
+    return found.select("date", "city", "dimension", "value", "bookings", "usual", (F.col("bookings") - F.col("usual")).alias("excess"))
+
+
+def build_anomaly_drivers(spark: SparkSession, landing: str) -> DataFrame:
+    return anomaly_drivers(Warehouse.fresh(spark).replace(marts.fact_from_feeds(spark, landing), "marts.fact_bookings"))

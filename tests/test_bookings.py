@@ -9,8 +9,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from larkspur.operators.timeline import FROM, TO
-from larkspur.plans import copies, jobs, weekly
-from larkspur.plans.bookings import booking_history, double_booked_jobs
+from larkspur.plans import copies, jobs, marts, weekly
+from larkspur.plans.bookings import anomaly_drivers, booking_history, double_booked_jobs, match_unassigned_bookings
 from larkspur.plans.staging import raw_table
 from larkspur.schemas import RAW_BOOKINGS, RAW_WORKERS
 from larkspur.sources.tables import Warehouse
@@ -100,3 +100,36 @@ def test_check_trend_adds_up_and_knows_table_sizes(spark, small_dir):
     for n in (1, 20, 53):
         size = raw_table(spark, small_dir, RAW_WORKERS, up_to_load=n).count()
         assert {r.table_rows for r in rows if r.table_name == RAW_WORKERS.name and r.load_no == n} == {size}
+
+
+def test_waiting_bookings_get_idle_workers_in_order(spark):
+    fact = spark.createDataFrame([
+        ("b2", None, "X", "pending", at(9), None), ("b1", None, "X", "pending", at(10), None), ("b3", None, "X", "pending", at(11), None),
+        ("b4", None, "Y", "pending", at(9), None), ("b5", None, None, "pending", at(9), None), ("b6", None, "X", "canceled", at(9), None),
+        ("b7", "w1", "X", "completed", at(8), at(8)),
+    ], "booking_id string, worker_id string, city string, status string, requested_at timestamp_ntz, assigned_at timestamp_ntz",
+    ).selectExpr("*", "to_date(requested_at) as requested_date")
+    # w1 has a job, w4 is not active, w5 comes during the day, w6 has moved away, and w3 is stored with a space
+    history = spark.createDataFrame([
+        ("w1", "a", "X", True, at(-99), None), ("w2", "a", "X", True, at(-99), None), ("w3 ", "a", "X", True, at(0), None),
+        ("w4", "a", "X", False, at(-99), None), ("w5", "a", "X", True, at(1), None), ("w6", "a", "X", True, at(-99), at(-9)),
+        ("w6", "a", "Z", True, at(-9), None),
+    ], "worker_id string, worker_type string, city string, is_active boolean, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = {r.booking_id: r.worker_id for r in match_unassigned_bookings(fact, history).collect()}
+    assert got == {"b2": "w2", "b1": "w3", "b3": None, "b4": None}
+    assert match_unassigned_bookings(fact.filter("false"), history).collect() == []
+
+
+def test_drivers_add_up_to_the_unusual_days(spark, small_dir):
+    fact = marts.fact_from_feeds(spark, small_dir).checkpoint()
+    flagged = {(r.date, r.city): r for r in marts.scored_metrics(marts.booking_totals(fact)).filter("is_anomaly").collect()}
+    sums = {}
+    for r in anomaly_drivers(fact).collect():
+        assert r.excess == r.bookings - r.usual
+        total = sums.setdefault((r.date, r.city, r.dimension), [0, 0.0])
+        total[0] += r.bookings
+        total[1] += r.usual
+    assert flagged and set(sums) == {(*day, dimension) for day in flagged for dimension in ("channel", "customer_id")}
+    for (date, city, _), (bookings, usual) in sums.items():
+        assert bookings == flagged[date, city].bookings_total
+        assert usual == pytest.approx(flagged[date, city].ma30)
