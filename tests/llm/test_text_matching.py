@@ -57,6 +57,19 @@ def test_near_duplicates_equal_comparing_all(spark, monkeypatch, short_list):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_unrelated_texts_of_few_words_are_no_candidates(spark):
+    """Every shingle stands in many texts, as in a very large corpus; only the two copies are near."""
+    draw = random.Random(5)
+    texts = [[f"w{draw.randrange(30)}" for _ in range(60)] for _ in range(1500)]
+    texts.append([*texts[0][:-1], "end"])
+    docs = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(texts)], "row_id long, doc_id long, text string")
+    nodes = near_duplicates.sketch_documents(docs).withColumnRenamed("row_id", "node").checkpoint()
+    pairs, stars = near_duplicates.candidates(nodes, near_duplicates.SKETCH_SIZE, 80)
+    assert stars.count() == 0
+    found = {(r.a, r.b) for r in pairs.collect()}
+    assert (0, 1500) in found and len(found) < 1500
+
+
 def test_near_duplicates_around_the_sketch_size(spark):
     """Pairs of a small set and a larger one that holds it, with 80 to 100 % of its shingles."""
     draw = random.Random(4)
