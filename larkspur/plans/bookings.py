@@ -75,20 +75,22 @@ def idle_workers(fact: DataFrame, history: DataFrame, days: DataFrame) -> DataFr
     """``date``, ``city`` and ``worker_id`` of active workers to whom no booking was assigned that day.
 
     ``days`` is one row with the ``first`` and ``last`` date asked for.  A worker counts for the city
-    and activity that the history has at the start of the day.
+    and activity that the history has at the start of the day.  The joins are merge joins: Spark
+    judges a row for every worker and day by the size of the worker table, and would send them all
+    through the driver.
     """
     first, last = days.first()
     if first is None:
         first = last = "1970-01-01"
     dates = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
     asked = history.select(trim_spaces("worker_id").alias("worker_id")).filter("worker_id is not null").distinct().select(
-        "worker_id", dates.alias("date")).withColumn("start", F.col("date").cast("timestamp_ntz"))
+        "worker_id", dates.alias("date")).withColumn("start", F.col("date").cast("timestamp_ntz")).hint("merge")
     prefer = [F.col(f"_v_{c}").asc_nulls_last() for c in ("worker_type", "city", "is_active")]
-    versions = history.select("worker_id", "worker_type", "city", "is_active", VALID_FROM, VALID_TO)
+    versions = history.select("worker_id", "worker_type", "city", "is_active", VALID_FROM, VALID_TO).hint("merge")
     states = match_versions(asked, versions, F.col("worker_id"), trim_spaces("worker_id"), "start", prefer=prefer)
     busy = fact.filter("worker_id is not null and assigned_at is not null").select("worker_id", F.to_date("assigned_at").alias("date"))
     active = states.filter("_v_is_active and _v_city is not null").select("date", F.col("_v_city").alias("city"), "worker_id")
-    return active.join(busy, ["worker_id", "date"], "left_anti")
+    return active.join(busy.hint("merge"), ["worker_id", "date"], "left_anti")
 
 
 def match_unassigned_bookings(fact: DataFrame, history: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def match_unassigned_bookings(fact: DataFrame, history: DataFrame) -> DataFrame:
         "place", place("requested_at", "booking_id"))
     days = unassigned.agg(F.min("requested_date").alias("first"), F.max("requested_date").alias("last"))
     idle = idle_workers(fact, history, days).withColumn("place", place("worker_id"))
-    return waiting.join(idle, ["date", "city", "place"], "left").select("booking_id", F.col("date").alias("requested_date"), "city", "worker_id")
+    return waiting.join(idle.hint("merge"), ["date", "city", "place"], "left").select("booking_id", F.col("date").alias("requested_date"), "city", "worker_id")
 
 
 def build_match_unassigned_bookings(spark: SparkSession, landing: str) -> DataFrame:
