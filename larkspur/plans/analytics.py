@@ -150,7 +150,8 @@ def _corr(y: str, x: str) -> F.Column:
     n = F.count(xx)
     var_x = F.var_pop(xx)
     var_y = F.var_pop(yy)
-    return F.when((n >= 3) & (var_x > 0) & (var_y > 0), F.corr(yy, xx))
+    # all aggregates are computed before the condition, and F.corr divides by the variances
+    return F.when((n >= 3) & (var_x > 0) & (var_y > 0), F.covar_pop(yy, xx) / (F.sqrt(var_x) * F.sqrt(var_y)))
 
 
 def weather_booking_correlation(metrics: DataFrame) -> DataFrame:

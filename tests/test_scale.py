@@ -17,3 +17,11 @@ def test_idle_workers_are_never_sent_through_the_driver(spark, small_dir, capsys
     matched.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_correlation_of_a_city_with_steady_weather(spark):
+    day = lambda i: dt.date(2025, 1, 1 + i)
+    rows = [("a", day(i), 10 + i, 0.0, 20.0 - i, 5.0 + i % 2) for i in range(4)] + [("b", day(i), 7, 1.0 * i, None, 3.0) for i in range(4)]
+    metrics = spark.createDataFrame(rows, "city string, date date, bookings_total long, precipitation double, temp_max double, windspeed_max double")
+    got = {r[0]: tuple(r)[1:] for r in map(tuple, rows_of(analytics.weather_booking_correlation(metrics)))}
+    assert got == {"a": (4.0, None, -1.0, 0.447214), "b": (4.0, None, None, None)}
