@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.plans import marts
 from larkspur.plans.staging import raw_weather, staged_bookings, staged_customers, staged_workers, stg_weather
+from larkspur.sources.tables import Warehouse
 
 LEVEL_DAYS = 28
 HORIZON_DAYS = 7
@@ -139,12 +140,12 @@ def risk_features(fact: DataFrame, customers: DataFrame, workers: DataFrame) ->
 
 
 def fit_risk_model(train: DataFrame):
-    idx = [StringIndexer(inputCol=f"_cat_{c}", outputCol=f"_idx_{c}", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=[f"_cat_{c}" for c in CATEGORICAL], outputCols=[f"_idx_{c}" for c in CATEGORICAL], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"_idx_{c}" for c in CATEGORICAL], outputCols=[f"_oh_{c}" for c in CATEGORICAL])
     vec = VectorAssembler(inputCols=[f"_oh_{c}" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, standardization=True)
     data = train.withColumn("label", F.col("is_canceled").cast("double"))
-    return Pipeline(stages=[*idx, ohe, vec, lr]).fit(data)
+    return Pipeline(stages=[idx, ohe, vec, lr]).fit(data)
 
 
 def cancel_probability(model, rows: DataFrame) -> DataFrame:
@@ -153,8 +154,11 @@ def cancel_probability(model, rows: DataFrame) -> DataFrame:
 
 def cancellation_risk_scores(fact: DataFrame, customers: DataFrame, workers: DataFrame) -> DataFrame:
     """Chance that each pending booking ends canceled, from a logistic model trained on
-    finished bookings labelled by their final status."""
-    x = risk_features(fact, customers, workers)
+    finished bookings labelled by their final status.
+
+    Training reads the features several times and scoring once more, so they are stored first.
+    """
+    x = Warehouse.fresh(fact.sparkSession).replace(risk_features(fact, customers, workers), "marts.cancellation_features")
     model = fit_risk_model(x.filter("finished"))
     pending = x.filter(F.col("status") == "pending")
     scored = cancel_probability(model, pending)

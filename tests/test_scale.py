@@ -25,3 +25,10 @@ def test_correlation_of_a_city_with_steady_weather(spark):
     metrics = spark.createDataFrame(rows, "city string, date date, bookings_total long, precipitation double, temp_max double, windspeed_max double")
     got = {r[0]: tuple(r)[1:] for r in map(tuple, rows_of(analytics.weather_booking_correlation(metrics)))}
     assert got == {"a": (4.0, None, -1.0, 0.447214), "b": (4.0, None, None, None)}
+
+
+def test_risk_model_reads_stored_features(spark, small_dir, monkeypatch):
+    seen, fit = [], models.fit_risk_model
+    monkeypatch.setattr(models, "fit_risk_model", lambda train: seen.append(train) or fit(train))
+    models.build_cancellation_risk_scores(spark, small_dir)
+    assert seen and all("_feed.parquet" not in f for f in seen[0].inputFiles())
