@@ -94,7 +94,7 @@ def demand_forecast(metrics: DataFrame, horizon: int = HORIZON_DAYS) -> DataFram
 
 
 def build_demand_forecast_by_city(spark: SparkSession, landing: str) -> DataFrame:
-    return demand_forecast(marts.metrics_from_feeds(spark, landing))
+    return demand_forecast(marts.build_metrics_daily(spark, landing))
 
 
 # ---------------------------------------------------------------- cancellation risk
@@ -199,4 +199,4 @@ def city_demand_profile(metrics: DataFrame) -> DataFrame:
 
 
 def build_city_demand_profile(spark: SparkSession, landing: str) -> DataFrame:
-    return city_demand_profile(marts.metrics_from_feeds(spark, landing))
+    return city_demand_profile(marts.build_metrics_daily(spark, landing))

@@ -32,3 +32,9 @@ def test_risk_model_reads_stored_features(spark, small_dir, monkeypatch):
     monkeypatch.setattr(models, "fit_risk_model", lambda train: seen.append(train) or fit(train))
     models.build_cancellation_risk_scores(spark, small_dir)
     assert seen and all("_feed.parquet" not in f for f in seen[0].inputFiles())
+
+
+def test_forecast_reads_stored_metrics(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(models, "demand_forecast", lambda metrics: metrics)
+    metrics = models.build_demand_forecast_by_city(spark, small_dir)
+    assert all("_feed.parquet" not in f for f in metrics.inputFiles())
