@@ -70,8 +70,11 @@ def test_last_copies_stay_and_older_ones_leave_the_disk(spark, small_dir, scratc
     for n, folder in left.items():
         want = raw_table(spark, small_dir, RAW_BOOKINGS, up_to_load=n)
         assert same_bag(rows_of(spark.read.parquet(folder), RAW_BOOKINGS.columns), rows_of(want, RAW_BOOKINGS.columns))
-    stored = [where for where, _, files in os.walk(scratch) if any(f.endswith(".parquet") for f in files)]
-    assert len(stored) == 2
+    stored = {where for where, _, files in os.walk(scratch) if any(f.endswith(".parquet") for f in files)}
+    tables = [wh.table(RAW_BOOKINGS.name), *map(spark.read.parquet, left.values())]
+    assert stored == {os.path.dirname(f).removeprefix("file://") for t in tables for f in t.inputFiles()}
+    copy_rows = [t.count() for t in tables[1:]]
+    assert spark.read.parquet(os.path.dirname(left[7].split("{")[0])).count() < sum(copy_rows)
     with pytest.raises(ValueError):
         wh.remove_copy(RAW_BOOKINGS.name, left[7])
     with pytest.raises(ValueError):
