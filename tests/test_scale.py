@@ -38,3 +38,18 @@ def test_forecast_reads_stored_metrics(spark, small_dir, monkeypatch):
     monkeypatch.setattr(models, "demand_forecast", lambda metrics: metrics)
     metrics = models.build_demand_forecast_by_city(spark, small_dir)
     assert all("_feed.parquet" not in f for f in metrics.inputFiles())
+
+
+def test_loads_that_lack_a_column_equal_one_upsert_each(spark):
+    """Made-up rows: late and repeated versions, and loads 2, 3 and 6 without ``b``."""
+    draw = random.Random(7)
+    schema, lacking = "k string, a int, b int, updated_at int", (2, 3, 6)
+    some = lambda n: draw.choice([None, *range(n)])
+    rows = [(f"k{draw.randrange(30)}", some(9), None if n in lacking else some(9), some(6), n) for n in range(1, 8) for _ in range(40)]
+    feed = spark.createDataFrame(rows, f"{schema}, load_no int")
+    table = spark.createDataFrame([], schema)
+    for n in range(1, 8):
+        batch = feed.filter(f"load_no = {n}").drop("load_no", *(["b"] if n in lacking else []))
+        table = upsert(table, batch, ["k"]).localCheckpoint()
+    states = replay_timeline(feed, ["k", "a", "b", "updated_at"], ["k"], lacking={"b": lacking})
+    assert same_bag(rows_of(states.filter("_to is null").drop("_from", "_to")), rows_of(table))
