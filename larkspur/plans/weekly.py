@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import percent, trim_spaces, wall_clock
@@ -18,6 +18,7 @@ from larkspur.plans import marts
 from larkspur.plans.alerts import digests_per_report
 from larkspur.schemas import BOOKING_COLUMNS, RAW_BOOKINGS, WEATHER_MEASURES
 from larkspur.sources.feeds import LANDED, LOAD, feed_rows, load_calendar, read_feed
+from larkspur.sources.tables import Warehouse
 from larkspur.sources.weather import decode_payloads
 
 DIGEST_LOOKBACK_DAYS = 7
@@ -26,6 +27,11 @@ DIGEST_LOOKBACK_DAYS = 7
 def staged_bookings_timeline(feed: DataFrame) -> DataFrame:
     """stg_bookings after every load, as intervals ``[_from, _to)`` of loads."""
     raw = replay_timeline(feed, RAW_BOOKINGS.columns, RAW_BOOKINGS.keys, cluster=trim_spaces("booking_id"))
+    return staged_timeline(raw, "_cluster")
+
+
+def staged_timeline(raw: DataFrame, group: str | Column) -> DataFrame:
+    """stg_bookings from the intervals of raw bookings; ``group`` is the trimmed booking id."""
 
     def clean(df: DataFrame) -> DataFrame:
         return (
@@ -35,7 +41,7 @@ def staged_bookings_timeline(feed: DataFrame) -> DataFrame:
             .withColumn("status", F.lower("status"))
         )
 
-    return latest_timeline(raw, "_cluster", "updated_at", BOOKING_COLUMNS, prepare=clean)
+    return latest_timeline(raw, group, "updated_at", BOOKING_COLUMNS, prepare=clean)
 
 
 def totals_timeline(fact_timeline: DataFrame) -> DataFrame:
@@ -186,11 +192,14 @@ def _stg_timeline(raw_tl: DataFrame, key: str, columns, prepare) -> DataFrame:
 
 
 def checked_timelines(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
-    """The tables with declared checks, each as intervals of loads."""
+    """The tables with declared checks, each as intervals of loads and stored once, because each
+    feeds several checks."""
     from larkspur.operators.history import history_from_loads
     from larkspur.schemas import CSV_TABLES, CUSTOMER_COLUMNS, WORKER_COLUMNS
 
-    raw = {t.name: replay_timeline(feed_rows(spark, landing, t), t.columns, t.keys) for t in CSV_TABLES}
+    wh = Warehouse.fresh(spark)
+    store = lambda name, rows: wh.replace(rows, f"ops.{name.replace('.', '_')}_by_load")
+    raw = {t.name: store(t.name, replay_timeline(feed_rows(spark, landing, t), t.columns, t.keys)) for t in CSV_TABLES}
 
     def trim_key(key):
         return lambda df: df.withColumn(key, F.col("_g"))
@@ -198,24 +207,21 @@ def checked_timelines(spark: SparkSession, landing: str) -> dict[str, DataFrame]
     dim_c = _stg_timeline(raw["raw.customers"], "customer_id", CUSTOMER_COLUMNS,
                           lambda df: trim_key("customer_id")(df).withColumn("email", F.lower("email")))
     dim_w = _stg_timeline(raw["raw.workers"], "worker_id", WORKER_COLUMNS, trim_key("worker_id"))
-    stg_b = staged_bookings_timeline(feed_rows(spark, landing, RAW_BOOKINGS))
-    fact = marts.fact_bookings(stg_b, keep=(FROM, TO))
+    stg_b = staged_timeline(raw[RAW_BOOKINGS.name], trim_spaces("booking_id"))
+    fact = store("fact_bookings", marts.fact_bookings(stg_b, keep=(FROM, TO)))
     totals = totals_timeline(fact).filter(F.col("bookings_total") > 0)
     history = history_from_loads(feed_rows(spark, landing, CSV_TABLES[1]), WORKER_COLUMNS, ["worker_id"],
                                  opened_at=FROM)
     hist_rows = history.withColumn(TO, F.lit(None).cast("int"))
     current = history.withColumn(TO, F.col(f"{FROM}_next"))
-    tables = {
-        **raw,
+    marts_by_load = {
         "dim_customer": dim_c,
         "dim_worker": dim_w,
-        "fact_bookings": fact,
         "metrics_daily": totals,
         "dim_worker_history": hist_rows,
         "dim_worker_current": current,
     }
-    # Each timeline feeds several checks: materialise it once in the checkpoint folder.
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    return {**raw, "fact_bookings": fact, **{name: store(name, rows) for name, rows in marts_by_load.items()}}
 
 
 def weekly_check_report(tables: dict[str, DataFrame], loads: Sequence[int]) -> DataFrame:
@@ -247,8 +253,6 @@ def weekly_check_report(tables: dict[str, DataFrame], loads: Sequence[int]) -> D
 
 def build_weekly_elt_run(spark: SparkSession, landing: str) -> DataFrame:
     """One check report per weekly load, kept in ``ops.weekly_check_reports``."""
-    from larkspur.sources.tables import Warehouse
-
     loads = [n for n, _ in calendar_of(spark, landing)]
     return Warehouse.fresh(spark).replace(weekly_check_report(checked_timelines(spark, landing), loads), "ops.weekly_check_reports")
 

@@ -40,6 +40,10 @@ def test_forecast_reads_stored_metrics(spark, small_dir, monkeypatch):
     assert all("_feed.parquet" not in f for f in metrics.inputFiles())
 
 
+def test_checked_tables_are_stored_as_files(spark, small_dir):
+    assert all(t.inputFiles() for t in weekly.checked_timelines(spark, small_dir).values())
+
+
 def test_loads_that_lack_a_column_equal_one_upsert_each(spark):
     """Made-up rows: late and repeated versions, and loads 2, 3 and 6 without ``b``."""
     draw = random.Random(7)
