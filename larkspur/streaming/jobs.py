@@ -46,7 +46,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint: str, ledger: Ledger,
-                        apply: Callable[[int, DataFrame], None]) -> None:
+                        loader: ResumableLoader, apply: Callable[[int, DataFrame], None]) -> None:
     """Take all files landed in ``source`` and apply their loads in ascending order.
 
     A load may come in any number of files, and a micro-batch may hold any of them.  So
@@ -78,6 +78,7 @@ def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint:
     if loads and last_load is not None and loads[0] <= last_load:
         raise OutOfOrderLoad(f"rows of load {loads[0]} arrived after load {last_load} was applied")
     applied = ledger.applied(table.name)
+    loader.prepare(rows)
     for n in loads:
         taken = f"taken.{table.name}.{n}"
         if n in applied:
@@ -96,7 +97,7 @@ def stream_booking_upserts(spark: SparkSession, wh: Warehouse, source: str, chec
     """Keep raw bookings current from the booking feed read as a stream."""
     loader = ResumableLoader(wh, RAW_BOOKINGS, ledger)
 
-    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, loader.apply)
+    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, loader, loader.apply)
     return wh.table(RAW_BOOKINGS.name)
 
 
@@ -113,9 +114,9 @@ def stream_worker_history(spark: SparkSession, wh: Warehouse, source: str, check
 
     def apply(n: int, rows: DataFrame) -> None:
         loader.apply(n, rows)
-        snaps.apply(n, wh.table(RAW_WORKERS.name))
+        snaps.apply(n, spark.read.schema(RAW_WORKERS.schema).parquet(ledger.folder_of(RAW_WORKERS.name, n)))
 
-    _apply_landed_loads(wh, RAW_WORKERS, source, checkpoint, ledger, apply)
+    _apply_landed_loads(wh, RAW_WORKERS, source, checkpoint, ledger, loader, apply)
     return wh.table(name)
 
 
@@ -199,8 +200,7 @@ def _staged_in(wh: Warehouse, folder: str | None, ids: DataFrame) -> DataFrame:
         raw = wh.spark.createDataFrame([], RAW_BOOKINGS.ddl)
     else:
         raw = wh.spark.read.schema(RAW_BOOKINGS.schema).parquet(folder)
-    stg = stg_bookings(raw)
-    return stg.join(ids, stg["booking_id"].eqNullSafe(ids["_id"]), "left_semi")
+    return stg_bookings(raw.join(ids, trim_spaces(raw["booking_id"]).eqNullSafe(ids["_id"]), "left_semi"))
 
 
 def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str, ledger: Ledger,
@@ -234,7 +234,7 @@ def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpo
         if on_load is not None:
             on_load(n, delta)
 
-    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, apply)
+    _apply_landed_loads(wh, RAW_BOOKINGS, source, checkpoint, ledger, loader, apply)
     return totals_view(wh.table(TOTALS_STATE))
 
 
