@@ -15,8 +15,8 @@ Jaccard similarity is at least ``similarity``, and a group is a connected compon
 4. The exact similarity is computed from the whole sets.  Each document is first compared with
    its most similar candidates; later only pairs that are not yet connected are compared.
 
-Long lists of bands arise where thousands of near copies of one text exist.  They are never expanded
-into pairs: their members are compared with one leader a list, and then only the members
+Long lists of bands arise where thousands of near copies of one text exist.  Neither they nor the shorter lists
+that the same copies share are expanded into pairs: their members are compared with one leader a list, and then only the members
 that stayed outside the largest component of such a family are looked at again.  They are
 compared with the member that has most in common with the family.  Of the others, most share too
 few shingles with the rest of the family to be similar to any of it.  What is left is compared
@@ -215,33 +215,47 @@ def band_postings(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "sketch").mapInArrow(run, "value long, node long")
 
 
-def candidates(nodes: DataFrame, k: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def family_members(stars: DataFrame) -> DataFrame:
+    """``node`` and ``family`` of every document in ``stars``."""
+    return stars.select(F.explode(F.array("a", "b")).alias("node"), "family").distinct()
+
+
+def candidates(nodes: DataFrame, k: int, percent: int, scratch: Scratch | None = None) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a``, ``b`` of documents that may be similar, and for lists too long to be expanded, of
-    each member and the list's leader."""
-    leader = F.min(F.struct(F.xxhash64("value", "node"), "node"))["node"]
+    each member and the list's leader, with the ``family`` that such lists form together.
+
+    Two members of one family never come up as a pair of a shorter list: ``family_links`` compares them.
+    """
+    scratch = scratch or Scratch(nodes.sparkSession)
+    # one order of all nodes, so the lists of a family have few leaders between them
+    leader = F.min(F.struct(F.xxhash64("node"), "node"))["node"]
 
     def listed(postings: DataFrame) -> DataFrame:
         return postings.groupBy("value").agg(F.count("*").alias("n"), leader.alias("leader")).filter("n > 1")
 
-    def expanded(postings: DataFrame, lists: DataFrame, *also: str) -> DataFrame:
-        short = postings.join(lists.filter(F.col("n") <= SHORT_LIST).select("value"), "value")
-        side = lambda c: short.select("value", F.col("node").alias(c), *(F.col(x).alias(f"{c}_{x}") for x in also))
-        return side("a").join(side("b"), "value").filter("a < b")
-
     rare = rare_postings(nodes, k, percent).checkpoint()
-    lists = listed(rare)
-    pairs = expanded(rare, lists, "mark").filter(can_be_similar(F.col("a_mark"), F.col("b_mark"), k, percent)).select("a", "b")
-    crowded = rare.join(lists.filter(F.col("n") > SHORT_LIST).select("value"), "value").select("node").distinct()
+    rare_lists = listed(rare)
+    crowded = rare.join(rare_lists.filter(F.col("n") > SHORT_LIST).select("value"), "value").select("node").distinct()
     bands = band_postings(nodes.join(crowded, "node", "left_semi")).checkpoint()
-    lists = listed(bands)
-    pairs = pairs.union(expanded(bands, lists).select("a", "b")).distinct()
+    band_lists = listed(bands)
     stars = (
-        bands.join(lists.filter(F.col("n") > SHORT_LIST).select("value", "leader"), "value")
+        bands.join(band_lists.filter(F.col("n") > SHORT_LIST).select("value", "leader"), "value")
         .filter("node <> leader")
         .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         .checkpoint()
     )
-    return pairs, stars
+    families = connected_components(stars).select(F.col("node").alias("a"), F.col("component").alias("family"))
+    stars = scratch.store(stars.join(families, "a"), "stars")
+    members = family_members(stars)
+
+    def expanded(postings: DataFrame, lists: DataFrame, *also: str) -> DataFrame:
+        short = postings.join(lists.filter(F.col("n") <= SHORT_LIST).select("value"), "value").join(members, "node", "left")
+        side = lambda c: short.select("value", *(F.col(x).alias(f"{c}_{x}") for x in ("family", *also)), F.col("node").alias(c))
+        apart = F.coalesce(F.col("a_family") != F.col("b_family"), F.lit(True))
+        return side("a").join(side("b"), "value").filter((F.col("a") < F.col("b")) & apart)
+
+    pairs = expanded(rare, rare_lists, "mark").filter(can_be_similar(F.col("a_mark"), F.col("b_mark"), k, percent)).select("a", "b")
+    return pairs.union(expanded(bands, band_lists).select("a", "b")).distinct(), stars
 
 
 def estimated(pairs: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
@@ -323,14 +337,13 @@ def family_links(
 ) -> DataFrame:
     """Links between a family's main component and the members still outside it.
 
-    ``family`` has ``node`` and ``component``, the family of near copies it belongs to.
+    ``family`` has ``node`` and ``family``, the family of near copies it belongs to.
     Outsiders that can have a partner are compared with every member of their family: each block
     of outsiders meets each block of members in one group, and a group gives fewer links than it
     has documents.
     """
     members = (
-        family.select("node", F.col("component").alias("family"))
-        .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        family.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     counts = members.groupBy("family", "component").agg(F.count("*").alias("n"))
     main = counts.groupBy("family").agg(
@@ -399,8 +412,8 @@ def near_duplicate_groups(
         classes.select("node"), "node", "left_semi"
     )
 
-    pairs, stars = candidates(nodes, k, similarity_percent)
-    near = estimated(pairs.union(stars).distinct(), nodes, k, similarity_percent).checkpoint()
+    pairs, stars = candidates(nodes, k, similarity_percent, scratch)
+    near = estimated(pairs.union(stars.select("a", "b")).distinct(), nodes, k, similarity_percent).checkpoint()
     involved = scratch.store(
         near.select(F.col("a").alias("node")).union(near.select("b")).union(stars.select("a")).union(stars.select("b")).distinct(),
         "involved",
@@ -427,8 +440,7 @@ def near_duplicate_groups(
     rest = not_connected(near.join(first, ["a", "b"], "left_anti"), labels)
     links = links.union(linked(rest, sets, similarity_percent))
     if not stars.isEmpty():
-        families = connected_components(stars)
-        links = links.union(family_links(families, sets, labels, similarity_percent, scratch))
+        links = links.union(family_links(family_members(stars), sets, labels, similarity_percent, scratch))
     labels = connected_components(links)
 
     # most documents are alone; only groups need the first of their members

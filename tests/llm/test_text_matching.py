@@ -70,6 +70,16 @@ def test_unrelated_texts_of_few_words_are_no_candidates(spark):
     assert (0, 1500) in found and len(found) < 1500
 
 
+def test_candidates_of_near_copies_grow_with_their_number(spark):
+    """Copies of one text with a few changed words share many lists, short ones as well as long ones."""
+    draw = random.Random(6)
+    base = [f"w{i}" for i in range(150)]
+    docs = spark.createDataFrame([(i, i, edited(base, draw.randrange(1, 9), draw)) for i in range(1200)], "row_id long, doc_id long, text string")
+    nodes = near_duplicates.sketch_documents(docs).withColumnRenamed("row_id", "node").checkpoint()
+    pairs, stars = near_duplicates.candidates(nodes, near_duplicates.SKETCH_SIZE, 80)
+    assert stars.count() > 0 and pairs.count() + stars.count() < 12 * 1200
+
+
 def test_near_duplicates_around_the_sketch_size(spark):
     """Pairs of a small set and a larger one that holds it, with 80 to 100 % of its shingles."""
     draw = random.Random(4)
