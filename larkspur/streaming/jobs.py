@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import trim_spaces
 from larkspur.operators.history import snapshot_step
 from larkspur.operators.merge import upsert
+from larkspur.operators.timeline import FROM, TO
 from larkspur.plans import marts
 from larkspur.plans.staging import stg_bookings
+from larkspur.plans.weekly import staged_timeline
 from larkspur.schemas import BOOKING_COLUMNS, RAW_BOOKINGS, RAW_WEATHER, RAW_WORKERS, RawTable, struct_of
 from larkspur.sources.feeds import LANDED, LOAD
 from larkspur.sources.tables import Warehouse
@@ -79,15 +81,14 @@ def _apply_landed_loads(wh: Warehouse, table: RawTable, source: str, checkpoint:
         raise OutOfOrderLoad(f"rows of load {loads[0]} arrived after load {last_load} was applied")
     applied = ledger.applied(table.name)
     loader.prepare(rows)
+    taken = {n: f"taken.{table.name}.{n}" for n in loads}
+    ledger.record_all([(taken[n], new[-1], "") for n in loads if n not in applied and new[-1] not in ledger.applied(taken[n])])
     for n in loads:
-        taken = f"taken.{table.name}.{n}"
         if n in applied:
-            seen = max(ledger.applied(taken), default=-1)
+            seen = max(ledger.applied(taken[n]), default=-1)
             later = [ledger.folder_of(arrived, b) for b in new if b > seen]
             if later and not wh.spark.read.schema(schema).parquet(*later).filter(F.col(LOAD) == n).isEmpty():
                 raise OutOfOrderLoad(f"more rows of load {n} arrived after it was applied")
-        elif new[-1] not in ledger.applied(taken):
-            ledger.record(taken, new[-1], "")
         apply(n, rows.filter(F.col(LOAD) == n))
     if loads:
         ledger.record(settled, new[-1], str(loads[-1]))
@@ -171,7 +172,7 @@ TOTALS_SUMS = ("bookings_total", "bookings_completed", "bookings_canceled",
                "_n_assign", "_s_assign", "_n_complete", "_s_complete")
 
 
-def _contributions(fact: DataFrame, sign: int) -> DataFrame:
+def _contributions(fact: DataFrame, sign: int, *also: Column) -> DataFrame:
     m_a, m_c = F.col("minutes_to_assign"), F.col("minutes_to_complete")
     s = F.lit(sign)
     return fact.select(
@@ -182,6 +183,7 @@ def _contributions(fact: DataFrame, sign: int) -> DataFrame:
         (s * F.coalesce(m_a, F.lit(0))).alias("_s_assign"),
         (s * F.when(m_c.isNotNull(), 1).otherwise(0)).alias("_n_complete"),
         (s * F.coalesce(m_c, F.lit(0))).alias("_s_complete"),
+        *also,
     )
 
 
@@ -203,15 +205,30 @@ def _staged_in(wh: Warehouse, folder: str | None, ids: DataFrame) -> DataFrame:
     return stg_bookings(raw.join(ids, trim_spaces(raw["booking_id"]).eqNullSafe(ids["_id"]), "left_semi"))
 
 
+def load_deltas(states: DataFrame, totals: DataFrame, first: int) -> DataFrame:
+    """What each load (``_at``) changes in the daily sums; only city-days that it changes have a row.
+
+    ``states`` are raw bookings with the range of loads in which they hold, from load ``first`` on, and
+    ``totals`` the sums before that load.
+    """
+    fact = marts.fact_bookings(staged_timeline(states, trim_spaces("booking_id")), keep=(FROM, TO))
+    begun = _contributions(fact, 1, F.col(FROM).alias("_at"))
+    ended = _contributions(fact.filter(F.col(TO).isNotNull()), -1, F.col(TO).alias("_at"))
+    # the states at ``first`` are the whole table, so what was counted before is taken off there
+    before = totals.select("date", "city", *((-F.col(c)).alias(c) for c in TOTALS_SUMS), F.lit(first).alias("_at"))
+    sums = begun.unionByName(ended).unionByName(before).groupBy("_at", "date", "city").agg(*(F.sum(c).alias(c) for c in TOTALS_SUMS))
+    return sums.filter(" or ".join(f"{c} <> 0" for c in TOTALS_SUMS))
+
+
 def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str, ledger: Ledger,
                         on_load=None) -> DataFrame:
     """Maintain daily city totals while booking loads stream in.
 
-    Per load: apply it to raw bookings, then re-stage only the trimmed ids the load
-    touches, subtract their previous staged rows and add the new ones.  A booking that
-    moves from pending to completed, or to another day or city, moves its counts.  The
-    before and after states are read from the ledger's folders, so a stop between the
-    two writes is resumed correctly.
+    A booking that moves from pending to completed, or to another day or city, moves its
+    counts.  What each landed load changes is found in one pass over the bookings; per load the
+    raw bookings and the daily sums are then stored.  After a stop between these two writes the
+    load's changes follow from the ledger's folders before and after it: only the trimmed ids
+    that it touches are staged again, their previous rows subtracted and the new ones added.
     """
     loader = ResumableLoader(wh, RAW_BOOKINGS, ledger)
     state_ddl = "date DATE, city STRING, " + ", ".join(f"{c} BIGINT" for c in TOTALS_SUMS)
@@ -222,14 +239,24 @@ def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpo
         ),
     )
 
-    def apply(n: int, rows: DataFrame) -> None:
-        loader.apply(n, rows)
+    deltas: list[DataFrame] = []
+
+    def redone(n: int, rows: DataFrame) -> DataFrame:
         ids = rows.select(trim_spaces("booking_id").alias("_id")).distinct()
         old = _staged_in(wh, ledger.folder_before(RAW_BOOKINGS.name, n), ids)
         new = _staged_in(wh, ledger.folder_of(RAW_BOOKINGS.name, n), ids)
-        delta = _contributions(marts.fact_bookings(old), -1).unionByName(
+        return _contributions(marts.fact_bookings(old), -1).unionByName(
             _contributions(marts.fact_bookings(new), 1)
         )
+
+    def apply(n: int, rows: DataFrame) -> None:
+        states = loader.prepared_states(n)
+        if states is not None and not deltas:
+            folder = wh.new_folder("ops.daily_totals_changes")
+            load_deltas(states, wh.table(TOTALS_STATE), n).coalesce(1).write.parquet(folder)
+            deltas.append(wh.spark.read.parquet(folder))
+        loader.apply(n, rows)
+        delta = redone(n, rows) if states is None else deltas[0].filter(F.col("_at") == n).drop("_at")
         state_loader.apply(n, delta)
         if on_load is not None:
             on_load(n, delta)
@@ -253,7 +280,9 @@ def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkp
     wh.ensure_raw_tables()
     weather = wh.table(RAW_WEATHER.name)
     anomalies = RawTable("marts.anomalies_daily", "", ANOMALIES_DDL, ("date", "city"))
-    wh.ensure_table(anomalies.name, ANOMALIES_DDL)
+
+    # recorded like any load, so a stop before this write is made up for by the next run
+    scores = ResumableLoader(wh, anomalies, ledger)
 
     def rescore(n: int, delta: DataFrame) -> None:
         cities = delta.select(F.col("city").alias("_c")).distinct()
@@ -263,10 +292,8 @@ def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkp
 
         totals = totals_view(wh.table(TOTALS_STATE))
         touched = totals.join(cities, totals["city"].eqNullSafe(cities["_c"]), "left_semi")
-        # recorded like any load, so a stop before this write is made up for by the next run
-        ResumableLoader(wh, anomalies, ledger, step=replace_cities).apply(
-            n, marts.anomalies_daily(marts.metrics_daily_from_totals(touched, weather))
-        )
+        scores.step = replace_cities
+        scores.apply(n, marts.anomalies_daily(marts.metrics_daily_from_totals(touched, weather)))
 
     stream_daily_totals(spark, wh, source, checkpoint, ledger, on_load=rescore)
     return wh.table("marts.anomalies_daily")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LEDGER_DDL = "table_name STRING, batch_id BIGINT, folder STRING, applied_at TIMESTAMP_NTZ"
 
@@ -58,6 +59,17 @@ class Ledger:
         return self._load().get(table, {}).get(batch_id)
 
     def record(self, table: str, batch_id: int, folder: str) -> None:
-        row = self.spark.createDataFrame([(table, int(batch_id), folder, datetime.now(timezone.utc).replace(tzinfo=None))], LEDGER_DDL)
-        row.coalesce(1).write.mode("append").parquet(self.folder)
-        self._load().setdefault(table, {})[int(batch_id)] = folder
+        self.record_all([(table, batch_id, folder)])
+
+    def record_all(self, batches: list[tuple[str, int, str]]) -> None:
+        """Record several batches (table, batch id, folder) with one write: all of them or none."""
+        if not batches:
+            return
+        now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
+        # literals need no Python worker, whose start took longer than the rest of a record
+        rows = F.array(*(
+            F.struct(F.lit(table).alias("table_name"), F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(folder).alias("folder"), now.alias("applied_at"))
+            for table, batch_id, folder in batches))
+        self.spark.range(1, numPartitions=1).select(F.inline(rows)).write.mode("append").parquet(self.folder)
+        for table, batch_id, folder in batches:
+            self._load().setdefault(table, {})[int(batch_id)] = folder

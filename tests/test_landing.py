@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.plans import jobs
-from larkspur.plans.staging import raw_table
+from larkspur.plans import jobs, marts
+from larkspur.plans.staging import raw_table, stg_bookings
 from larkspur.plans.quality import source_freshness
 from larkspur.schemas import RAW_BOOKINGS
 from larkspur.sources.csv import read_csv
 from larkspur.sources.feeds import read_feed
 from larkspur.sources.tables import Warehouse
-from larkspur.streaming.jobs import stream_booking_upserts
+from larkspur.streaming import jobs as stream_jobs
+from larkspur.streaming.jobs import stream_booking_upserts, stream_daily_totals
 from larkspur.streaming.ledger import Ledger
-from larkspur.streaming.loader import OutOfOrderLoad
+from larkspur.streaming.loader import OutOfOrderLoad, ResumableLoader
 from tests.helpers import rows_of, same_bag
 
 TWO = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
@@ -61,6 +62,34 @@ def test_a_load_in_several_files_is_applied_whole(spark, small_dir, scratch):
         stream_booking_upserts(spark, wh, *args)
 
 
+def test_daily_totals_stage_bookings_of_a_load_again_only_after_a_stop(spark, small_dir, scratch, monkeypatch):
+    """The first run stops when load 2 is in the raw table and not yet in the totals."""
+    feed = read_feed(spark, small_dir, "booking_feed")
+    source, ledger = f"{scratch}/source", f"{scratch}/ledger"
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    staged, stage, apply = [], stream_jobs._staged_in, ResumableLoader.apply
+    monkeypatch.setattr(stream_jobs, "_staged_in", lambda wh, folder, ids: staged.append(folder) or stage(wh, folder, ids))
+
+    def stopping(self, n, *args, **kwargs):
+        if self.table.name == stream_jobs.TOTALS_STATE and n == 2:
+            raise InterruptedError
+        return apply(self, n, *args, **kwargs)
+
+    feed.filter("load_no <= 3").write.mode("append").parquet(source)
+    with monkeypatch.context() as stop:
+        stop.setattr(ResumableLoader, "apply", stopping)
+        with pytest.raises(InterruptedError):
+            stream_daily_totals(spark, wh, source, f"{scratch}/checkpoint", Ledger(spark, ledger))
+    assert staged == []
+    feed.filter("load_no in (4, 5)").write.mode("append").parquet(source)
+    got = stream_daily_totals(spark, wh, source, f"{scratch}/checkpoint", Ledger(spark, ledger))
+    # before and after each of the loads 1 and 2, which the stopped run had applied
+    assert len(staged) == 4
+    want = marts.booking_totals(marts.fact_bookings(stg_bookings(raw_table(spark, small_dir, RAW_BOOKINGS, up_to_load=5))))
+    plain = lambda df: df.select(*(F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes))
+    assert same_bag(rows_of(plain(got), want.columns), rows_of(plain(want), want.columns))
+
+
 def test_refreshing_twice_changes_no_mart(spark, odd_dir, scratch):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     jobs.seed_raw_from_feeds(spark, wh, odd_dir)
