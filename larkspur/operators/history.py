@@ -83,7 +83,8 @@ def snapshot_step(
     s = source.select(*keys, F.col(version).alias("_src_version"))
     open_rows = history.filter(F.col(VALID_TO).isNull())
     closed_rows = history.filter(F.col(VALID_TO).isNotNull())
-    probe = open_rows.join(s, list(keys), "left")
+    # sorted joins: broadcasts would send the table through the driver at every snapshot
+    probe = open_rows.join(s.hint("merge"), list(keys), "left")
     changes = F.col(VALID_FROM).isNotNull() & F.col("_src_version").isNotNull() & (
         F.col("_src_version") > F.col(VALID_FROM)
     )
@@ -93,6 +94,6 @@ def snapshot_step(
         F.when(changes, F.col("_src_version")).otherwise(F.col(VALID_TO)).alias(VALID_TO),
     )
     moved = probe.filter(changes).select(*keys)
-    new_versions = opened.join(moved, list(keys), "left_semi")
-    new_keys = opened.join(history.select(*keys), list(keys), "left_anti")
+    new_versions = opened.join(moved.hint("merge"), list(keys), "left_semi")
+    new_keys = opened.join(history.select(*keys).hint("merge"), list(keys), "left_anti")
     return closed_rows.unionByName(kept_open).unionByName(new_versions).unionByName(new_keys)

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from larkspur.operators.history import snapshot_step
 from larkspur.plans import jobs
 from larkspur.plans.loads import load_changing_csvs
 from larkspur.plans.quality import payload_revision_drift
@@ -193,3 +194,11 @@ def test_a_table_of_another_root_is_never_replaced(spark, scratch):
         with pytest.raises(ForeignTable):
             use()
     assert spark.table(name).count() == 2
+
+
+def test_snapshots_send_no_table_through_the_driver(spark):
+    workers = spark.sql("SELECT * FROM VALUES ('W1', TIMESTAMP_NTZ '2025-01-01 00:00:00'), ('W3', NULL) AS t(worker_id, updated_at)")
+    later = spark.sql("SELECT * FROM VALUES ('W1', TIMESTAMP_NTZ '2025-02-01 00:00:00'), ('W2', NULL) AS t(worker_id, updated_at)")
+    history = snapshot_step(snapshot_step(None, workers, ["worker_id"]), later, ["worker_id"])
+    assert "Broadcast" not in history._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.worker_id, r.valid_to is None) for r in history.collect()) == [("W1", False), ("W1", True), ("W2", True), ("W3", True)]
