@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import percent, trim_spaces, wall_clock
-from larkspur.operators.timeline import FROM, TO, count_by_load, delta_totals, expand_loads, latest_timeline, replay_timeline, row_events
+from larkspur.operators.timeline import FROM, TO, count_by_load, delta_totals, expand_loads, latest_timeline, replay_timeline, row_events, timeline_parts
 from larkspur.plans import marts
 from larkspur.plans.alerts import digests_per_report
 from larkspur.schemas import BOOKING_COLUMNS, RAW_BOOKINGS, WEATHER_MEASURES
@@ -26,8 +26,9 @@ DIGEST_LOOKBACK_DAYS = 7
 
 def staged_bookings_timeline(feed: DataFrame) -> DataFrame:
     """stg_bookings after every load, as intervals ``[_from, _to)`` of loads."""
-    raw = replay_timeline(feed, RAW_BOOKINGS.columns, RAW_BOOKINGS.keys, cluster=trim_spaces("booking_id"))
-    return staged_timeline(raw, "_cluster")
+    keyed, null_keyed = timeline_parts(feed, RAW_BOOKINGS.columns, RAW_BOOKINGS.keys, cluster=trim_spaces("booking_id"))
+    # apart, because the keyed rows need no further shuffle
+    return staged_timeline(keyed, "_cluster").unionByName(staged_timeline(null_keyed, "_cluster"))
 
 
 def staged_timeline(raw: DataFrame, group: str | Column) -> DataFrame:

@@ -8,6 +8,8 @@ import random
 from larkspur.operators.merge import upsert
 from larkspur.operators.timeline import replay_timeline
 from larkspur.plans import analytics, bookings, marts, models, weekly
+from larkspur.schemas import RAW_BOOKINGS
+from larkspur.sources.feeds import feed_rows
 from tests.helpers import rows_of, same_bag
 
 
@@ -57,3 +59,16 @@ def test_loads_that_lack_a_column_equal_one_upsert_each(spark):
         table = upsert(table, batch, ["k"]).localCheckpoint()
     states = replay_timeline(feed, ["k", "a", "b", "updated_at"], ["k"], lacking={"b": lacking})
     assert same_bag(rows_of(states.filter("_to is null").drop("_from", "_to")), rows_of(table))
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_weekly_loads_are_replayed_with_one_shuffle(spark, small_dir):
+    assert shuffles(replay_timeline(feed_rows(spark, small_dir, RAW_BOOKINGS), RAW_BOOKINGS.columns, RAW_BOOKINGS.keys)) == 1
+
+
+def test_staged_bookings_after_each_load_need_no_further_shuffle(spark, small_dir):
+    """One for the bookings with an id, one for the few without."""
+    assert shuffles(weekly.staged_bookings_timeline(feed_rows(spark, small_dir, RAW_BOOKINGS))) == 2
