@@ -141,11 +141,11 @@ def metrics_daily(fact: DataFrame, weather: DataFrame) -> DataFrame:
     return metrics_daily_from_totals(booking_totals(fact), weather)
 
 
-def metrics_daily_from_totals(totals: DataFrame, weather: DataFrame) -> DataFrame:
-    """Daily totals with the fill rate, left-joined to that day's weather."""
+def metrics_daily_from_totals(totals: DataFrame, weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily totals with the fill rate, left-joined to that day's weather; ``keep`` names more columns to pass on."""
     t = totals.withColumn("fill_rate_pct", percent("bookings_completed", "bookings_total"))
     w = weather.select("city", "date", "temp_max", "temp_min", "precipitation", "windspeed_max")
-    return t.join(w, ["city", "date"], "left").select(*METRICS_COLUMNS)
+    return t.join(w, ["city", "date"], "left").select(*METRICS_COLUMNS, *keep)
 
 
 def scored_metrics(metrics: DataFrame, rows: int = 30, threshold: float = 3.0,

@@ -8,7 +8,7 @@ never applies anything twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larkspur.functions import trim_spaces
 from larkspur.operators.history import snapshot_step
 from larkspur.operators.merge import upsert
-from larkspur.operators.timeline import FROM, TO
+from larkspur.operators.timeline import FROM, TO, expand_loads
 from larkspur.plans import marts
 from larkspur.plans.staging import stg_bookings
 from larkspur.plans.weekly import staged_timeline
@@ -187,12 +187,13 @@ def _contributions(fact: DataFrame, sign: int, *also: Column) -> DataFrame:
     )
 
 
-def totals_view(state: DataFrame) -> DataFrame:
+def totals_view(state: DataFrame, *also: str) -> DataFrame:
     """Daily totals from the running sums, dropping groups that no longer have rows."""
     return state.filter(F.col("bookings_total") > 0).select(
         "date", "city", "bookings_total", "bookings_completed", "bookings_canceled",
         F.when(F.col("_n_assign") > 0, F.col("_s_assign") / F.col("_n_assign")).alias("avg_minutes_to_assign"),
         F.when(F.col("_n_complete") > 0, F.col("_s_complete") / F.col("_n_complete")).alias("avg_minutes_to_complete"),
+        *also,
     )
 
 
@@ -220,13 +221,23 @@ def load_deltas(states: DataFrame, totals: DataFrame, first: int) -> DataFrame:
     return sums.filter(" or ".join(f"{c} <> 0" for c in TOTALS_SUMS))
 
 
+def sums_after_each_load(stored: DataFrame, deltas: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """The daily sums as they stand after each of ``loads``, from those ``stored`` before and each load's changes."""
+    steps = stored.withColumn("_at", F.lit(loads[0])).unionByName(deltas)
+    steps = steps.groupBy("date", "city", "_at").agg(*(F.sum(c).alias(c) for c in TOTALS_SUMS))
+    w = Window.partitionBy("date", "city").orderBy("_at")
+    so_far = [F.sum(c).over(w).cast("bigint").alias(c) for c in TOTALS_SUMS]
+    return expand_loads(steps.select("date", "city", *so_far, F.col("_at").alias(FROM), F.lead("_at").over(w).alias(TO)), loads, LOAD)
+
+
 def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str, ledger: Ledger,
-                        on_load=None) -> DataFrame:
+                        on_load=None, on_sums=None) -> DataFrame:
     """Maintain daily city totals while booking loads stream in.
 
     A booking that moves from pending to completed, or to another day or city, moves its
-    counts.  What each landed load changes is found in one pass over the bookings; per load the
-    raw bookings and the daily sums are then stored.  After a stop between these two writes the
+    counts.  What each landed load changes, and the daily sums after it, are found in one pass over the
+    bookings; load by load the raw bookings and the sums are then brought up to date.  ``on_sums`` gets
+    the sums after each of these loads, ``on_load`` each load and its changes.  After a stop between these two writes the
     load's changes follow from the ledger's folders before and after it: only the trimmed ids
     that it touches are staged again, their previous rows subtracted and the new ones added.
     """
@@ -255,6 +266,10 @@ def stream_daily_totals(spark: SparkSession, wh: Warehouse, source: str, checkpo
             folder = wh.new_folder("ops.daily_totals_changes")
             load_deltas(states, wh.table(TOTALS_STATE), n).coalesce(1).write.parquet(folder)
             deltas.append(wh.spark.read.parquet(folder))
+            loads = [m for m in loader.prepared_loads() if m >= n]
+            sums = state_loader.prepare_tables(sums_after_each_load(wh.table(TOTALS_STATE), deltas[0], loads))
+            if on_sums is not None:
+                on_sums(sums)
         loader.apply(n, rows)
         delta = redone(n, rows) if states is None else deltas[0].filter(F.col("_at") == n).drop("_at")
         state_loader.apply(n, delta)
@@ -272,10 +287,10 @@ ANOMALIES_DDL = ("date DATE, city STRING, bookings_total BIGINT, ma30 DOUBLE, sd
 def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkpoint: str, ledger: Ledger) -> DataFrame:
     """Re-score city-days as booking loads stream in.
 
-    Totals are maintained as in ``stream_daily_totals``.  After each load the cities
-    whose totals changed are re-scored from their daily rows (one row per city-day, so a
-    late booking re-scores the later rows of its city) and replace those cities' rows in
-    ``marts.anomalies_daily``; other cities keep theirs.
+    Totals are maintained as in ``stream_daily_totals``.  Every load's city-days are scored on the
+    totals after it (one row per city-day, so a late booking re-scores the later rows of its city),
+    for all landed loads in one pass, and ``marts.anomalies_daily`` shows them load by load.  After a
+    stop inside a load, only the cities whose totals it changed are re-scored; others keep their rows.
     """
     wh.ensure_raw_tables()
     weather = wh.table(RAW_WEATHER.name)
@@ -284,7 +299,14 @@ def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkp
     # recorded like any load, so a stop before this write is made up for by the next run
     scores = ResumableLoader(wh, anomalies, ledger)
 
+    def score_all(sums: DataFrame) -> None:
+        metrics = marts.metrics_daily_from_totals(totals_view(sums, LOAD), weather, keep=(LOAD,))
+        scores.prepare_tables(marts.scored_metrics(metrics, by=(LOAD, "city")).select(*marts.ANOMALY_COLUMNS, LOAD))
+
     def rescore(n: int, delta: DataFrame) -> None:
+        if scores.prepared_table(n) is not None:
+            scores.apply(n, delta)
+            return
         cities = delta.select(F.col("city").alias("_c")).distinct()
 
         def replace_cities(stored: DataFrame, scored: DataFrame) -> DataFrame:
@@ -295,5 +317,5 @@ def stream_anomaly_flags(spark: SparkSession, wh: Warehouse, source: str, checkp
         scores.step = replace_cities
         scores.apply(n, marts.anomalies_daily(marts.metrics_daily_from_totals(touched, weather)))
 
-    stream_daily_totals(spark, wh, source, checkpoint, ledger, on_load=rescore)
+    stream_daily_totals(spark, wh, source, checkpoint, ledger, on_load=rescore, on_sums=score_all)
     return wh.table("marts.anomalies_daily")

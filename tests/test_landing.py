@@ -90,6 +90,19 @@ def test_daily_totals_stage_bookings_of_a_load_again_only_after_a_stop(spark, sm
     assert same_bag(rows_of(plain(got), want.columns), rows_of(plain(want), want.columns))
 
 
+def test_landed_loads_are_scored_in_one_pass(spark, small_dir, scratch, monkeypatch):
+    passes, score = [], marts.scored_metrics
+    monkeypatch.setattr(marts, "scored_metrics", lambda *args, **kwargs: passes.append(1) or score(*args, **kwargs))
+    source = f"{scratch}/source"
+    read_feed(spark, small_dir, "booking_feed").filter("load_no <= 3").write.parquet(source)
+    got = stream_jobs.stream_anomaly_flags(
+        spark, Warehouse(spark, f"{scratch}/warehouse"), source, f"{scratch}/checkpoint", Ledger(spark, f"{scratch}/ledger"))
+    assert len(passes) == 1
+    stored = stg_bookings(raw_table(spark, small_dir, RAW_BOOKINGS, up_to_load=3))
+    want = marts.booking_totals(marts.fact_bookings(stored)).select("date", "city", "bookings_total")
+    assert same_bag(rows_of(got, want.columns), rows_of(want))
+
+
 def test_refreshing_twice_changes_no_mart(spark, odd_dir, scratch):
     wh = Warehouse(spark, f"{scratch}/warehouse")
     jobs.seed_raw_from_feeds(spark, wh, odd_dir)
