@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from larkspur.operators import timeline
 from larkspur.operators.merge import upsert
 from larkspur.operators.timeline import replay_timeline
 from larkspur.plans import analytics, bookings, marts, models, weekly
@@ -72,3 +73,16 @@ def test_weekly_loads_are_replayed_with_one_shuffle(spark, small_dir):
 def test_staged_bookings_after_each_load_need_no_further_shuffle(spark, small_dir):
     """One for the bookings with an id, one for the few without."""
     assert shuffles(weekly.staged_bookings_timeline(feed_rows(spark, small_dir, RAW_BOOKINGS))) == 2
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    """Twelve tasks for 1,200 rows that a task may have a hundred of; there are so few that Spark would use one."""
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100, raising=False)
+    feed = spark.range(1200).selectExpr("concat('k', id) k", "1 a", "1 updated_at", "1 load_no")
+    states = replay_timeline(feed, ["k", "a", "updated_at"], ["k"])
+    assert states.filter("k is not null").selectExpr("spark_partition_id() p").distinct().count() == 12
+
+
+def test_weekly_loads_are_replayed_with_one_sort(spark, small_dir):
+    states = replay_timeline(feed_rows(spark, small_dir, RAW_BOOKINGS), RAW_BOOKINGS.columns, RAW_BOOKINGS.keys)
+    assert states._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
