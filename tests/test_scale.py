@@ -86,3 +86,10 @@ def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
 def test_weekly_loads_are_replayed_with_one_sort(spark, small_dir):
     states = replay_timeline(feed_rows(spark, small_dir, RAW_BOOKINGS), RAW_BOOKINGS.columns, RAW_BOOKINGS.keys)
     assert states._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
+
+
+def test_repeated_values_after_each_load_are_found_with_one_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, 3), ("a", 2, None), ("b", 1, None), (None, 1, None), (None, 1, None)], "k string, _from int, _to int")
+    events = timeline.unique_events(rows, "k")
+    assert shuffles(events) == 1
+    assert {(n, r[0]) for n in (1, 2, 3) for r in events.filter(f"_k <= {n}").selectExpr("coalesce(sum(_d), 0)").collect()} == {(1, 0), (2, 1), (3, 0)}
